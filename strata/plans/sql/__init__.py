@@ -1,0 +1,19 @@
+"""DuckDB statements that state what a trip job returns, one ``<job name>.sql`` per job.
+
+They run over the same Parquet tables registered as views under their table
+names (``trips``, ``zones``, ``bases``, ``lineitem``, ``orders``, ...), and
+the tests compare each job with its statement.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Job name -> DuckDB SQL, read from the ``.sql`` files of this package."""
+    out = {}
+    for f in resources.files(__package__).iterdir():
+        if f.name.endswith(".sql"):
+            out[f.name[: -len(".sql")]] = f.read_text()
+    return out
