@@ -39,3 +39,17 @@ def order_index(names: Sequence[str], col: str = "column_name") -> Column:
     for i, n in reversed(list(enumerate(names))):
         expr = F.when(F.col(col) == F.lit(n), F.lit(i)).otherwise(expr)
     return expr
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a thinly split input over the cluster before heavy per-row work.
+
+    A small table stored as one Parquet row group is read by a single task;
+    repartitioning it round-robin lets every core share the work. An input
+    that already has at least ``min_partitions`` splits (the default
+    parallelism) is returned unchanged, so large tables pay no shuffle.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)

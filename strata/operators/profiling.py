@@ -21,7 +21,6 @@ from strata.functions import (
     corrected_kurtosis,
     corrected_skewness,
     null_if_nan,
-    pearson_r,
     skew_flag,
 )
 from strata.operators.common import params_row, rows_of_structs
@@ -40,47 +39,85 @@ def table_shape(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).cast("bigint").alias("rows"), F.lit(len(df.columns)).cast("int").alias("columns"))
 
 
-def column_overview(df: DataFrame, id_col: str, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def _as_text(df: DataFrame, c: str) -> Column:
+    """A value as text for distinct counting and display; -0.0 reads as 0.0 like in grouping."""
+    t = dict(df.dtypes)[c]
+    v = F.col(c)
+    if t in ("double", "float"):
+        v = F.when(v == 0, F.lit(0.0).cast(t)).otherwise(v)
+    return v.cast("string")
+
+
+def _distinct_counts(df: DataFrame, cols: Sequence[str]) -> dict[str, int]:
+    """Exact distinct non-null values per column: unpivot, group by (column, value), count per column.
+
+    Both steps are hash aggregates with map-side combining; nothing per
+    column ever sits in one task beyond its distinct values' partial counts.
+    """
+    if not cols:
+        return {}
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), _as_text(df, c).alias("value")) for c in cols])))
+    per_value = long.filter(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_c"))
+    return {r.column_name: int(r["count"]) for r in per_value.groupBy("column_name").count().collect()}
+
+
+def _distinct_estimates(df: DataFrame, cols: Sequence[str], rsd: float) -> dict[str, int]:
+    """HyperLogLog estimates per column, one sketch per column group of the unpivoted values.
+
+    Grouping the unpivoted values keeps one sketch per task and column; a
+    wide aggregate would carry every column's sketch in every row's buffer.
+    """
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), _as_text(df, c).alias("value")) for c in cols])))
+    est = long.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("_d"))
+    return {r.column_name: int(r._d) for r in est.collect()}
+
+
+def column_overview(df: DataFrame, id_col: str, approximate: bool = False, rsd: float = 0.01,
+                    exact_below: int = 1000) -> DataFrame:
     """Per column: type, nulls, null % (2 dp, half-even), distinct non-null values, sample value.
 
     The sample value is the column's non-null value on the row with the
-    lowest ``id_col``, as text, or 'ALL NULL'. With ``approximate`` the
-    distinct count is a HyperLogLog estimate, made exact in a second small
-    pass for columns whose estimate is low.
+    lowest ``id_col``, as text, or 'ALL NULL'. One wide pass counts nulls and
+    finds, per column, the lowest id holding a value; the at most one row per
+    column behind those ids is then fetched with a pushed-down id filter.
+    Distinct values are counted exactly by ``_distinct_counts``; with
+    ``approximate`` a HyperLogLog estimate (``_distinct_estimates``) is taken
+    instead, and recounted exactly for columns estimated below
+    ``exact_below`` values.
     """
+    spark = df.sparkSession
     types = dict(df.dtypes)
     cols = df.columns
+    ident = F.col(id_col)
     aggs = [F.count(F.lit(1)).alias("_n")]
     for i, c in enumerate(cols):
         v = F.col(c)
-        aggs.append(F.count_if(v.isNull()).alias(f"_z{i}"))
-        aggs.append(F.min_by(v.cast("string"), F.when(v.isNotNull(), F.col(id_col))).alias(f"_s{i}"))
-        if approximate:
-            aggs.append(F.approx_count_distinct(v, rsd).alias(f"_d{i}"))
-        else:
-            aggs.append(F.count_distinct(v).alias(f"_d{i}"))
-    wide = df.agg(*aggs)
+        aggs += [F.count_if(v.isNull()).alias(f"_z{i}"), F.min(F.when(v.isNotNull(), ident)).alias(f"_id{i}")]
+    wide = params_row(df.agg(*aggs))
     if approximate:
-        est = params_row(wide.select(*[f"_d{i}" for i in range(len(cols))]))
-        low = [i for i in range(len(cols)) if (est.get(f"_d{i}") or 0) <= 1000]
-        if low:
-            exact = params_row(df.agg(*[F.count_distinct(F.col(cols[i])).alias(f"_d{i}") for i in low]))
-            wide = wide.select(*[F.lit(exact[f"_d{i}"]).cast("bigint").alias(f"_d{i}") if i in low
-                                 else F.col(f"_d{i}") for i in range(len(cols))],
-                               *[c for c in wide.columns if not c.startswith("_d")])
-    dname = "distinct_estimate" if approximate else "distinct_values"
-    structs = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.lit(types[c]).alias("data_type"),
-            F.col(f"_z{i}").cast("bigint").alias("nulls"),
-            F.bround(F.try_divide(F.col(f"_z{i}") * 100.0, F.col("_n")), 2).alias("null_pct"),
-            F.col(f"_d{i}").cast("bigint").alias(dname),
-            F.coalesce(F.col(f"_s{i}"), F.lit("ALL NULL")).alias("sample_value"),
-        )
-        for i, c in enumerate(cols)
-    ]
-    out = rows_of_structs(wide, structs)
+        distinct = _distinct_estimates(df, cols, rsd)
+        distinct.update(_distinct_counts(df, [c for c in cols if distinct[c] <= exact_below]))
+    else:
+        distinct = _distinct_counts(df, cols)
+    ids = sorted({wide[f"_id{i}"] for i in range(len(cols)) if wide[f"_id{i}"] is not None})
+    samples = {}
+    if ids:
+        for r in df.filter(ident.isin(ids)).select(id_col, *[_as_text(df, c).alias(c) for c in cols]).collect():
+            samples[r[id_col]] = r
+    n = wide["_n"]
+    rows = []
+    for i, c in enumerate(cols):
+        nulls = int(wide[f"_z{i}"])
+        rid = wide[f"_id{i}"]
+        sample = samples[rid][c] if rid is not None and rid in samples else None
+        rows.append((c, types[c], nulls, nulls * 100.0 / n if n else None, distinct.get(c, 0),
+                     sample if sample is not None else "ALL NULL"))
+    name = "distinct_estimate" if approximate else "distinct_values"
+    out = spark.createDataFrame(rows, f"column_name string, data_type string, nulls bigint, _pct double, "
+                                      f"{name} bigint, sample_value string")
+    out = out.select("column_name", "data_type", "nulls", F.bround("_pct", 2).alias("null_pct"), name, "sample_value")
     return out.drop("sample_value") if approximate else out
 
 
@@ -201,33 +238,39 @@ def skew_kurtosis(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         for i, c in enumerate(cols)])
 
 
-def _pair_aggs(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, dict[tuple[int, int], str]]:
-    aggs, names = [], {}
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            name = f"_r{i}_{j}"
-            names[(i, j)] = name
-            aggs.append(pearson_r(_num(df, a), _num(df, cols[j]), same=(i == j)).alias(name))
-    return df.agg(*aggs), names
+def _pair_r(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Pearson r of every unordered pair (i <= j), as (col_a, col_b, i, j, r) rows.
+
+    Rows are unpivoted into one (pair, x, y) row per pair and aggregated per
+    pair: small generated code for any number of columns, one scan, and the
+    numerically stable ``regr_*`` moments.
+    """
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), _num(df, cols[i]).alias("x"), _num(df, cols[j]).alias("y"))
+        for i, j in pairs])))
+    x, y = F.col("x"), F.col("y")
+    sxx, syy = F.regr_sxx(y, x), F.regr_syy(y, x)
+    r = F.when(F.col("i") == F.col("j"), F.when(sxx > 0, F.lit(1.0))).otherwise(
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.regr_sxy(y, x), F.sqrt(sxx * syy)))))
+    names = df.sparkSession.createDataFrame(
+        [(i, j, cols[i], cols[j]) for i, j in pairs], "i int, j int, col_a string, col_b string")
+    return names.join(F.broadcast(long.groupBy("i", "j").agg(r.alias("r"))), ["i", "j"], "left")
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Pairwise-complete Pearson r for every ordered pair, in one aggregate."""
-    wide, names = _pair_aggs(df, cols)
-    structs = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            n = names[(min(i, j), max(i, j))]
-            structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(n).alias("r")))
-    return rows_of_structs(wide, structs)
+    """Pairwise-complete Pearson r for every ordered pair."""
+    half = _pair_r(df, cols)
+    mirror = half.filter(F.col("i") != F.col("j")).select(
+        F.col("j").alias("i"), F.col("i").alias("j"), F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r")
+    return half.unionByName(mirror).orderBy("i", "j").select("col_a", "col_b", "r")
 
 
 def high_correlations(df: DataFrame, cols: Sequence[str], threshold: float = 0.80) -> DataFrame:
     """Pairs a before b in column order whose |r| is strictly above ``threshold``."""
-    wide, names = _pair_aggs(df, cols)
-    structs = [F.struct(F.lit(a).alias("col_a"), F.lit(cols[j]).alias("col_b"), F.col(names[(i, j)]).alias("r"))
-               for i, a in enumerate(cols) for j in range(i + 1, len(cols))]
-    return rows_of_structs(wide, structs).filter(F.abs(F.col("r")) > F.lit(threshold))
+    half = _pair_r(df, cols)
+    return half.filter((F.col("i") < F.col("j")) & (F.abs(F.col("r")) > F.lit(threshold))).orderBy("i", "j").select(
+        "col_a", "col_b", "r")
 
 
 def iqr_outliers(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:

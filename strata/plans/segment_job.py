@@ -31,6 +31,7 @@ from strata.operators.clustering import (
     pca_fit,
     silhouette_multi,
 )
+from strata.operators.common import spread
 from strata.operators.evaluation import cluster_sizes, size_balance
 from strata.operators.sampling import sample_n
 from strata.operators.scaling import scaling_check
@@ -79,7 +80,7 @@ class SegmentJob:
         write_report(df, self.report_path(name))
 
     def raw(self) -> DataFrame:
-        return read_trips(self.spark, self.trips_path)
+        return spread(read_trips(self.spark, self.trips_path))
 
     def stored_model(self) -> ClusterModel:
         return load_model(self.spark, self.store.path("model"), expect_features=P.FEATURES)

@@ -20,6 +20,7 @@ from strata.operators import clustering as K
 from strata.operators import evaluation as E
 from strata.operators import features as FE
 from strata.operators import profiling as PR
+from strata.operators.common import spread
 from strata.operators.sampling import sample_n
 from strata.operators.scaling import scaling_check as scaled_check
 from strata.plans import trip_preset as P
@@ -69,7 +70,7 @@ def ensure_sweep(job: SegmentJob) -> SegmentJob:
 
 
 def _raw(spark, data_dir):
-    return read_trips(spark, table_path(data_dir, "trips"))
+    return spread(read_trips(spark, table_path(data_dir, "trips")))
 
 
 def _profiled(spark, data_dir):
@@ -171,7 +172,7 @@ def profile_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored trip record, schema checked, unchanged."""
-    return _raw(spark, data_dir)
+    return read_trips(spark, table_path(data_dir, "trips"))
 
 
 # stage 2: clean ----------------------------------------------------------------------
@@ -630,7 +631,7 @@ def base_license_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _embedding_rows(spark, data_dir, dims=64):
-    emb = read_table(spark, table_path(data_dir, "embeddings"))
+    emb = spread(read_table(spark, table_path(data_dir, "embeddings")))
     v = F.col("embedding")
     ok = (F.size(v) == dims) & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x))
     return emb.filter(v.isNotNull() & ok).select(
@@ -668,17 +669,17 @@ _LINE_MEASURES = ["l_quantity", "l_extendedprice", "l_discount", "l_tax"]
 
 def lineitem_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric summary of the line-item measures."""
-    return PR.numeric_summary(read_table(spark, table_path(data_dir, "lineitem")), _LINE_MEASURES)
+    return PR.numeric_summary(spread(read_table(spark, table_path(data_dir, "lineitem"))), _LINE_MEASURES)
 
 
 def orders_weekday_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per weekday of the order date, Monday to Sunday."""
-    return PR.volume_by_weekday(read_table(spark, table_path(data_dir, "orders")), "o_orderdate", "orders")
+    return PR.volume_by_weekday(spread(read_table(spark, table_path(data_dir, "orders"))), "o_orderdate", "orders")
 
 
 def lineitem_skew_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise correlations of the line-item measures with each first column's skewness and kurtosis."""
-    li = read_table(spark, table_path(data_dir, "lineitem"))
+    li = spread(read_table(spark, table_path(data_dir, "lineitem")))
     corr = PR.correlation_matrix(li, _LINE_MEASURES)
     moments = PR.skew_kurtosis(li, _LINE_MEASURES).select(
         F.col("column_name").alias("col_a"), F.col("skewness").alias("skew_a"), F.col("kurtosis").alias("kurt_a"))
