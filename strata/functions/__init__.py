@@ -2,6 +2,7 @@
 
 from strata.functions.columns import (
     bin_index,
+    clamp_unit,
     corrected_kurtosis,
     corrected_skewness,
     duration_minutes,

@@ -76,8 +76,12 @@ def pearson_r(a: str | Column, b: str | Column, same: bool = False) -> Column:
     sxx, syy = F.regr_sxx(y, x), F.regr_syy(y, x)
     if same:
         return F.when(sxx > 0, F.lit(1.0))
-    r = F.try_divide(F.regr_sxy(y, x), F.sqrt(sxx * syy))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    return clamp_unit(F.try_divide(F.regr_sxy(y, x), F.sqrt(sxx * syy)))
+
+
+def clamp_unit(r: Column) -> Column:
+    """Clamp to [-1, 1] against rounding, keeping NULL (``least``/``greatest`` would drop it)."""
+    return F.when(r > 1, F.lit(1.0)).when(r < -1, F.lit(-1.0)).otherwise(r)
 
 
 def md5_order_key(seed: int, id_col: str | Column) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import (
     bin_index,
+    clamp_unit,
     corrected_kurtosis,
     corrected_skewness,
     null_if_nan,
@@ -250,12 +251,14 @@ def _pair_r(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), _num(df, cols[i]).alias("x"), _num(df, cols[j]).alias("y"))
         for i, j in pairs])))
     x, y = F.col("x"), F.col("y")
-    sxx, syy = F.regr_sxx(y, x), F.regr_syy(y, x)
+    moments = long.groupBy("i", "j").agg(
+        F.regr_sxx(y, x).alias("_sxx"), F.regr_syy(y, x).alias("_syy"), F.regr_sxy(y, x).alias("_sxy"))
+    sxx, syy = F.col("_sxx"), F.col("_syy")
     r = F.when(F.col("i") == F.col("j"), F.when(sxx > 0, F.lit(1.0))).otherwise(
-        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.regr_sxy(y, x), F.sqrt(sxx * syy)))))
+        clamp_unit(F.try_divide(F.col("_sxy"), F.sqrt(sxx * syy))))
     names = df.sparkSession.createDataFrame(
         [(i, j, cols[i], cols[j]) for i, j in pairs], "i int, j int, col_a string, col_b string")
-    return names.join(F.broadcast(long.groupBy("i", "j").agg(r.alias("r"))), ["i", "j"], "left")
+    return names.join(F.broadcast(moments), ["i", "j"], "left").select("i", "j", "col_a", "col_b", r.alias("r"))
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:

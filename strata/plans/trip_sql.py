@@ -123,10 +123,11 @@ def _pairs_sql(source_cte: str, source: str, cols: list[str], where: str, select
 vals AS (SELECT * FROM long WHERE v IS NOT NULL AND NOT isnan(v)),
 pairs AS (SELECT a.name AS col_a, b.name AS col_b, a.pos AS pa, b.pos AS pb,
             CASE WHEN a.pos = b.pos THEN CASE WHEN regr_sxx(b.v, a.v) > 0 THEN 1.0 END
-                 ELSE greatest(-1.0, least(1.0, regr_sxy(b.v, a.v) / NULLIF(sqrt(regr_sxx(b.v, a.v) * regr_syy(b.v, a.v)), 0)))
+                 ELSE regr_sxy(b.v, a.v) / NULLIF(sqrt(regr_sxx(b.v, a.v) * regr_syy(b.v, a.v)), 0)
             END AS r
           FROM vals a JOIN vals b ON a.rid = b.rid GROUP BY a.name, b.name, a.pos, b.pos)
-SELECT {select} FROM pairs {where}"""
+SELECT {select} FROM (SELECT col_a, col_b, pa, pb,
+    CASE WHEN r > 1 THEN 1.0 WHEN r < -1 THEN -1.0 ELSE r END AS r FROM pairs) p {where}"""
 
 
 CORRELATION_MATRIX_SQL = _pairs_sql(_WITH_DURATION, "prof", P.PROFILE_NUMERIC, "", "col_a, col_b, CAST(r AS DOUBLE) AS r")
