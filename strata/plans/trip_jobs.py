@@ -684,3 +684,42 @@ def lineitem_skew_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     moments = PR.skew_kurtosis(li, _LINE_MEASURES).select(
         F.col("column_name").alias("col_a"), F.col("skewness").alias("skew_a"), F.col("kurtosis").alias("kurt_a"))
     return corr.join(moments, "col_a").select("col_a", "col_b", "r", "skew_a", "kurt_a")
+
+
+# streams -----------------------------------------------------------------------------
+
+
+def _stream_dir(spark, data_dir):
+    return trip_job(spark, data_dir).store.path("streams")
+
+
+def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the trip records as a stream (rules, dedupe, null drop; no caps), resumable."""
+    from strata.streaming.trips import stream_clean, trip_source
+    out = _stream_dir(spark, data_dir)
+    return stream_clean(spark, trip_source(spark, table_path(data_dir, "trips")), out)
+
+
+def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per calendar hour of pickup, counted as records arrive."""
+    from strata.streaming.trips import stream_hourly_volume as hourly, trip_source
+    return hourly(spark, trip_source(spark, table_path(data_dir, "trips")), _stream_dir(spark, data_dir))
+
+
+def stream_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records removed per cleaning rule, counted as records arrive."""
+    from strata.streaming.trips import stream_rule_audit as audit, trip_source
+    return audit(spark, trip_source(spark, table_path(data_dir, "trips")), _stream_dir(spark, data_dir))
+
+
+def stream_label_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment of every streamed clean trip from the caps, scaler and centres of the batch run."""
+    from strata.streaming.trips import stream_label
+    stream_clean_trips(spark, data_dir)
+    job = ensure(trip_job(spark, data_dir), "segments")
+    caps = {r.column_name: r.cap for r in spark.read.schema(
+        "column_name string, cap double, above bigint, pct_above double").option("header", True).csv(
+        job.report_path("cap_report")).collect()}
+    params = load_scaler(spark, job.store.path("scaler"))
+    out = _stream_dir(spark, data_dir)
+    return stream_label(spark, f"{out}/cleaned", out, caps, params, job.stored_model(), job.read("segments"))
