@@ -99,110 +99,169 @@ def nearest(x: np.ndarray, centers: np.ndarray, exact: bool = False) -> tuple[np
     return lab, d2[np.arange(x.shape[0]), lab]
 
 
-def _prepare(df: DataFrame, cols: Sequence[str], id_col: str) -> DataFrame:
-    """Complete rows only, spread over the cluster's parallelism and cached for the passes.
+def _prepare(df: DataFrame, cols: Sequence[str], id_col: str, rows_per_task: int = 20_000) -> DataFrame:
+    """Complete rows only, cached for the passes, in about ``rows_per_task`` rows per partition.
 
-    A hash repartition on the id gives every pass the same row placement, so
-    the partial sums are added in a repeatable way.
+    The number of partitions follows the row count (never more than the
+    default parallelism), so a fit on a bounded sample runs few tasks however
+    large the cluster is. A hash repartition on the id gives every pass the
+    same row placement, so the partial sums are added in a repeatable way.
     """
     spark = df.sparkSession
-    parts = max(1, spark.sparkContext.defaultParallelism)
     clean = df.select(id_col, *[F.col(c).cast("double").alias(c) for c in cols]).na.drop()
-    return clean.repartition(parts, id_col).persist()
+    n = clean.count()
+    parts = max(1, min(spark.sparkContext.defaultParallelism, math.ceil(n / rows_per_task)))
+    out = clean.repartition(parts, id_col).persist()
+    out.count()
+    return out
+
+
+def _combine(partial: DataFrame, keys: Sequence[str], aggs: Sequence[Column], partitions: int, width: int):
+    """Add up per-task partial rows: collected directly when there are few, else through a groupBy.
+
+    ``partitions * width`` bounds the partial rows; above ``_DIRECT_ROWS`` they
+    are combined by a shuffle so the driver only receives ``width`` rows.
+    """
+    if partitions * width <= _DIRECT_ROWS:
+        return partial.collect(), True
+    return partial.groupBy(*keys).agg(*aggs).collect(), False
+
+
+_DIRECT_ROWS = 200_000
+
+
+def _sq_dists(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Squared distances (m, n, k) from rows x (m, d) to n stacked centre sets (n, k, d)."""
+    n, k, d = centers.shape
+    flat = centers.reshape(n * k, d)
+    d2 = (x * x).sum(1)[:, None] - 2.0 * x @ flat.T + (flat * flat).sum(1)[None, :]
+    np.maximum(d2, 0.0, out=d2)
+    return d2.reshape(x.shape[0], n, k)
+
+
+def _by_k(cands: Sequence[Candidate]) -> dict[int, list[Candidate]]:
+    groups: dict[int, list[Candidate]] = {}
+    for c in cands:
+        groups.setdefault(c.centers.shape[0] if c.centers is not None else 0, []).append(c)
+    return groups
 
 
 def _seed_pass(data: DataFrame, cols: Sequence[str], id_col: str, cands: list[Candidate],
                step: int, seed: int) -> dict[int, np.ndarray]:
-    """Pick centre number ``step`` for each candidate still needing one."""
+    """Pick centre number ``step`` for every candidate still needing one, all in one pass."""
     todo = [c for c in cands if c.k > step]
-    cur = {c.cid: c.centers for c in todo}
+    cids = np.array([c.cid for c in todo])
+    streams = [_stream_id(seed, c.k, c.restart, step) for c in todo]
+    stacked = np.stack([c.centers for c in todo]) if step > 0 else None
     d = len(cols)
     schema = f"cid int, key double, {', '.join(f'c{i} double' for i in range(d))}"
 
     def run(batches):
-        best: dict[int, tuple[float, np.ndarray]] = {}
+        best_key = np.full(len(todo), np.inf)
+        best_row = np.zeros((len(todo), d))
         for b in batches:
             if b.num_rows == 0:
                 continue
             x = _matrix(b, cols)
             ids = b.column(id_col).to_numpy(zero_copy_only=False)
-            for c in todo:
-                u = uniform_draw(ids, _stream_id(seed, c.k, c.restart, step))
-                e = -np.log(u)
-                if step == 0:
-                    key = e
-                else:
-                    _, d2 = nearest(x, cur[c.cid])
-                    with np.errstate(divide="ignore"):
-                        key = np.where(d2 > 0, e / d2, np.inf)
-                i = int(np.argmin(key))
-                if np.isfinite(key[i]) and (c.cid not in best or key[i] < best[c.cid][0]):
-                    best[c.cid] = (float(key[i]), x[i].copy())
-        if best:
-            cols_out = {"cid": pa.array(list(best), pa.int32()),
-                        "key": pa.array([v[0] for v in best.values()], pa.float64())}
-            for j in range(d):
-                cols_out[f"c{j}"] = pa.array([float(v[1][j]) for v in best.values()], pa.float64())
-            yield pa.RecordBatch.from_pydict(cols_out)
-
-    picked = (
-        data.mapInArrow(run, schema)
-        .groupBy("cid")
-        .agg(F.min_by(F.struct(*[f"c{i}" for i in range(d)]), F.col("key")).alias("p"))
-        .collect()
-    )
-    return {r.cid: np.array(list(r.p), dtype=np.float64) for r in picked}
+            e = -np.log(np.column_stack([uniform_draw(ids, st) for st in streams]))
+            if stacked is None:
+                key = e
+            else:
+                d2 = _sq_dists(x, stacked).min(axis=2)
+                with np.errstate(divide="ignore"):
+                    key = np.where(d2 > 0, e / d2, np.inf)
+            i = key.argmin(axis=0)
+            k = key[i, np.arange(len(todo))]
+            better = k < best_key
+            best_key[better] = k[better]
+            best_row[better] = x[i[better]]
+        keep = np.isfinite(best_key)
+        out = {"cid": pa.array(cids[keep].astype(np.int32), pa.int32()),
+               "key": pa.array(best_key[keep], pa.float64())}
+        for j in range(d):
+            out[f"c{j}"] = pa.array(best_row[keep, j], pa.float64())
+        yield pa.RecordBatch.from_pydict(out)
+
+    rows, direct = _combine(data.mapInArrow(run, schema), ["cid"],
+                            [F.min_by(F.struct(*[f"c{i}" for i in range(d)]), F.col("key")).alias("p")],
+                            data.rdd.getNumPartitions(), len(todo))
+    if not direct:
+        return {r.cid: np.array(list(r.p), dtype=np.float64) for r in rows}
+    best: dict[int, tuple[float, np.ndarray]] = {}
+    for r in rows:
+        if r.cid not in best or r.key < best[r.cid][0]:
+            best[r.cid] = (r.key, np.array([r[f"c{i}"] for i in range(d)], dtype=np.float64))
+    return {cid: v[1] for cid, v in best.items()}
 
 
 def _lloyd_pass(data: DataFrame, cols: Sequence[str], cands: list[Candidate], exact: bool = False):
-    """Assign rows to each candidate's centres; return per (cid, cluster) count, sums and error."""
+    """Assign rows to each candidate's centres; return per (cid, cluster) count, sums and error.
+
+    Candidates with the same k are stacked, so one matrix product and one
+    argmin serve all of them; ``exact`` computes distances from differences
+    instead (exact ties go to the lower cluster).
+    """
     d = len(cols)
-    cur = [(c.cid, c.centers) for c in cands]
+    groups = [(k, np.array([c.cid for c in g]), np.stack([c.centers for c in g]))
+              for k, g in sorted(_by_k(cands).items())]
     schema = "cid int, cluster int, n bigint, sse double, " + ", ".join(f"s{i} double" for i in range(d))
 
     def run(batches):
-        acc = {cid: [np.zeros(cen.shape[0], np.int64), np.zeros(cen.shape[0]), np.zeros_like(cen)]
-               for cid, cen in cur}
+        acc = [(np.zeros(len(cid) * k, np.int64), np.zeros(len(cid) * k), np.zeros((len(cid) * k, d)))
+               for k, cid, _ in groups]
         for b in batches:
             if b.num_rows == 0:
                 continue
             x = _matrix(b, cols)
-            for cid, cen in cur:
-                lab, d2 = nearest(x, cen, exact=exact)
-                a = acc[cid]
-                k = cen.shape[0]
-                a[0] += np.bincount(lab, minlength=k)
-                a[1] += np.bincount(lab, weights=d2, minlength=k)
-                for j in range(d):
-                    a[2][:, j] += np.bincount(lab, weights=x[:, j], minlength=k)
-        rows = {"cid": [], "cluster": [], "n": [], "sse": []}
-        sums = [[] for _ in range(d)]
-        for cid, (n, sse, s) in acc.items():
-            for i in np.nonzero(n)[0]:
-                rows["cid"].append(cid)
-                rows["cluster"].append(int(i))
-                rows["n"].append(int(n[i]))
-                rows["sse"].append(float(sse[i]))
+            m = x.shape[0]
+            for (k, cid, cen), (n, sse, sums) in zip(groups, acc):
+                if exact:
+                    d2 = ((x[:, None, None, :] - cen[None]) ** 2).sum(axis=3)
+                else:
+                    d2 = _sq_dists(x, cen)
+                lab = d2.argmin(axis=2)
+                best = np.take_along_axis(d2, lab[:, :, None], axis=2)[:, :, 0]
+                flat = (lab + (np.arange(len(cid)) * k)[None, :]).ravel()
+                size = len(cid) * k
+                n += np.bincount(flat, minlength=size)
+                sse += np.bincount(flat, weights=best.ravel(), minlength=size)
                 for j in range(d):
-                    sums[j].append(float(s[i, j]))
-        out = {"cid": pa.array(rows["cid"], pa.int32()), "cluster": pa.array(rows["cluster"], pa.int32()),
-               "n": pa.array(rows["n"], pa.int64()), "sse": pa.array(rows["sse"], pa.float64())}
+                    sums[:, j] += np.bincount(flat, weights=np.repeat(x[:, j], len(cid)), minlength=size)
+        out = {"cid": [], "cluster": [], "n": [], "sse": []}
+        cols_out = [[] for _ in range(d)]
+        for (k, cid, _), (n, sse, sums) in zip(groups, acc):
+            nz = np.nonzero(n)[0]
+            out["cid"].append(cid[nz // k])
+            out["cluster"].append(nz % k)
+            out["n"].append(n[nz])
+            out["sse"].append(sse[nz])
+            for j in range(d):
+                cols_out[j].append(sums[nz, j])
+        cat = (lambda parts, dt: np.concatenate(parts).astype(dt) if parts else np.zeros(0, dt))
+        batch = {"cid": pa.array(cat(out["cid"], np.int32), pa.int32()),
+                 "cluster": pa.array(cat(out["cluster"], np.int32), pa.int32()),
+                 "n": pa.array(cat(out["n"], np.int64), pa.int64()),
+                 "sse": pa.array(cat(out["sse"], np.float64), pa.float64())}
         for j in range(d):
-            out[f"s{j}"] = pa.array(sums[j], pa.float64())
-        yield pa.RecordBatch.from_pydict(out)
-
-    agg = (
-        data.mapInArrow(run, schema)
-        .groupBy("cid", "cluster")
-        .agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"),
-             *[F.sum(f"s{j}").alias(f"s{j}") for j in range(d)])
-        .collect()
-    )
-    out: dict[int, dict[int, tuple[int, float, np.ndarray]]] = {}
-    for r in agg:
-        out.setdefault(r.cid, {})[r.cluster] = (
-            int(r.n), float(r.sse), np.array([r[f"s{j}"] for j in range(d)], dtype=np.float64))
-    return out
+            batch[f"s{j}"] = pa.array(cat(cols_out[j], np.float64), pa.float64())
+        yield pa.RecordBatch.from_pydict(batch)
+
+    width = sum(len(cid) * k for k, cid, _ in groups)
+    rows, _ = _combine(data.mapInArrow(run, schema), ["cid", "cluster"],
+                       [F.sum("n").alias("n"), F.sum("sse").alias("sse"),
+                        *[F.sum(f"s{j}").alias(f"s{j}") for j in range(d)]],
+                       data.rdd.getNumPartitions(), width)
+    result: dict[int, dict[int, tuple[int, float, np.ndarray]]] = {}
+    for r in rows:
+        got = result.setdefault(r.cid, {})
+        s_vec = np.array([r[f"s{j}"] for j in range(d)], dtype=np.float64)
+        if r.cluster in got:
+            n0, e0, s0 = got[r.cluster]
+            got[r.cluster] = (n0 + int(r.n), e0 + float(r.sse), s0 + s_vec)
+        else:
+            got[r.cluster] = (int(r.n), float(r.sse), s_vec)
+    return result
 
 
 def _update(c: Candidate, stats: dict[int, tuple[int, float, np.ndarray]], decimals: int | None):
@@ -568,3 +627,27 @@ def pca_project(df: DataFrame, cols: Sequence[str], means: np.ndarray, pc: np.nd
             e = e + t
         exprs.append(e.alias(f"pc{j + 1}"))
     return df.select(*keep, *exprs)
+
+
+# Sweep reports -----------------------------------------------------------------------
+
+
+def assemble(df: DataFrame, cols: Sequence[str], out: str = "features", keep: Sequence[str] = ()) -> DataFrame:
+    """The feature columns as one MLlib vector column, in column order."""
+    from pyspark.ml.feature import VectorAssembler
+
+    return VectorAssembler(inputCols=list(cols), outputCol=out).transform(df).select(*keep, out)
+
+
+def inertia_delta(sweep: DataFrame) -> DataFrame:
+    """Inertia of the next smaller k minus this one; NULL for the smallest k."""
+    from pyspark.sql import Window
+
+    return sweep.withColumn("delta", F.lag("inertia").over(Window.orderBy("k")) - F.col("inertia"))
+
+
+def best_k(sweep: DataFrame, chosen_k: int) -> DataFrame:
+    """The k with the highest silhouette (smaller k on ties) beside the k actually used."""
+    top = sweep.orderBy(F.desc_nulls_last("silhouette"), F.asc("k")).limit(1)
+    return top.select(F.col("k").cast("int").alias("best_k"), F.col("silhouette").alias("best_silhouette"),
+                      F.lit(chosen_k).cast("int").alias("chosen_k"))

@@ -81,3 +81,13 @@ def scaling_check(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         for i, c in enumerate(cols)
     ]
     return rows_of_structs(wide, structs)
+
+
+def standard_scale(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """(x - mean) / population std of each column (a constant column becomes 0)."""
+    return apply_scaler(df, fit_scaler(df, cols, [], order=list(cols)), keep=keep)
+
+
+def minmax_scale(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """(x - min) / (max - min) of each column from the observed range (a constant column becomes 0)."""
+    return apply_scaler(df, fit_scaler(df, [], cols, order=list(cols)), keep=keep)

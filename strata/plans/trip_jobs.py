@@ -396,16 +396,12 @@ def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inertia_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop in inertia from the next smaller k."""
-    sweep = k_sweep(spark, data_dir)
-    return sweep.withColumn("delta", F.lag("inertia").over(Window.orderBy("k")) - F.col("inertia"))
+    return K.inertia_delta(k_sweep(spark, data_dir))
 
 
 def best_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The k with the top silhouette beside the k the job uses."""
-    sweep = k_sweep(spark, data_dir)
-    top = sweep.orderBy(F.desc_nulls_last("silhouette"), F.asc("k")).limit(1)
-    return top.select(F.col("k").cast("int").alias("best_k"), F.col("silhouette").alias("best_silhouette"),
-                      F.lit(P.FINAL_K).cast("int").alias("chosen_k"))
+    return K.best_k(k_sweep(spark, data_dir), P.FINAL_K)
 
 
 def kmeans_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
