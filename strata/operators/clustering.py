@@ -19,11 +19,12 @@ Assignment of rows to a fitted model is pure Spark SQL: the distance to
 each centre is plain arithmetic and ``array_min`` over (distance, cluster)
 structs picks the nearest centre, ties to the lower cluster.
 
-The silhouette pairs blocks of rows: rows are hashed into B blocks, each
-(left block, right block) pair meets in one task that adds up distances
-from every left row to each cluster of the right block, and the partial
-sums are added per row afterwards. No task ever holds more than two
-blocks, and no pair of rows is emitted as a row.
+The silhouette pairs blocks of rows: rows are hashed into small left
+blocks and large right blocks, each (left block, right block) pair meets in
+one task that adds up distances from every left row to each cluster of the
+right block, and the partial sums are added per row when there is more than
+one right block. No task ever holds more than two blocks, and no pair of
+rows is emitted as a row.
 """
 
 from __future__ import annotations
@@ -474,100 +475,130 @@ def cluster_centers(model: ClusterModel, spark: SparkSession, sizes: Sequence[in
 # Silhouette -------------------------------------------------------------------------
 
 
+def _cluster_sums(xl: np.ndarray, xr: np.ndarray, labels_r: dict[str, np.ndarray], offsets: dict[str, int],
+                  kmax: dict[str, int], total: int, chunk: int = 1024) -> np.ndarray:
+    """Per left row, the summed Euclidean distance to the right rows of each cluster of each labelling."""
+    onehots = {}
+    for lc, lab in labels_r.items():
+        oh = np.zeros((len(xr), kmax[lc]))
+        oh[np.arange(len(xr)), lab] = 1.0
+        onehots[lc] = oh
+    rr = (xr * xr).sum(1)[None, :]
+    out = np.zeros((len(xl), total))
+    for start in range(0, len(xl), chunk):
+        part = xl[start:start + chunk]
+        d2 = (part * part).sum(1)[:, None] - 2.0 * part @ xr.T + rr
+        dist = np.sqrt(np.maximum(d2, 0.0))
+        for lc, oh in onehots.items():
+            out[start:start + chunk, offsets[lc]:offsets[lc] + kmax[lc]] = dist @ oh
+    return out
+
+
+def _scores(sums: np.ndarray, own: dict[str, np.ndarray], sizes: dict[str, np.ndarray],
+            offsets: dict[str, int], kmax: dict[str, int]) -> dict[str, np.ndarray]:
+    """Silhouette of each row from its per-cluster distance sums; 0 for a row alone in its cluster."""
+    out = {}
+    rows = np.arange(sums.shape[0])
+    for lc, lab in own.items():
+        sz = sizes[lc]
+        s = sums[:, offsets[lc]:offsets[lc] + kmax[lc]]
+        own_n = sz[lab]
+        a = np.where(own_n > 1, s[rows, lab] / np.maximum(own_n - 1, 1), 0.0)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            mean_other = np.where(sz[None, :] > 0, s / sz[None, :], np.inf)
+        mean_other[rows, lab] = np.inf
+        b = mean_other.min(axis=1)
+        m = np.maximum(a, b)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            out[lc] = np.where((own_n > 1) & (m > 0), (b - a) / m, 0.0)
+    return out
+
+
 def silhouette_multi(df: DataFrame, cols: Sequence[str], label_cols: Sequence[str], id_col: str,
-                     block_rows: int = 4096) -> dict[str, tuple[int, int, float | None]]:
+                     left_rows: int = 2048, right_rows: int = 32768) -> dict[str, tuple[int, int, float | None]]:
     """Mean Euclidean silhouette of each labelling in ``label_cols`` over all rows of ``df``.
 
-    Returns per label column (rows, clusters, silhouette). A row alone in its
-    cluster scores 0; the silhouette is None unless 2 <= clusters <= rows - 1.
+    Rows are hashed into left blocks of about ``left_rows`` and right blocks
+    of at most about ``right_rows``; each (left, right) block pair meets in
+    one task. With a single right block each task scores its left rows
+    directly; otherwise per-row partial sums are added up across right
+    blocks first. Returns per label column (rows, clusters, silhouette); a
+    row alone in its cluster scores 0, and the silhouette is None unless
+    2 <= clusters <= rows - 1.
     """
-    spark = df.sparkSession
+    import pandas as pd
+
     base = df.select(id_col, *[F.col(c).cast("double").alias(c) for c in cols],
                      *[F.col(c).cast("int").alias(c) for c in label_cols]).na.drop()
     base = base.persist()
     try:
         n = base.count()
-        sizes: dict[str, dict[int, int]] = {c: {} for c in label_cols}
+        counts: dict[str, dict[int, int]] = {c: {} for c in label_cols}
         stacked = base.select(F.inline(F.array(*[
             F.struct(F.lit(lc).alias("lc"), F.col(lc).alias("label")) for lc in label_cols])))
         for r in stacked.groupBy("lc", "label").count().collect():
             if r.label < 0:
                 raise ValueError(f"cluster labels must be non-negative integers, got {r.label}")
-            sizes[r.lc][int(r.label)] = int(r["count"])
+            counts[r.lc][int(r.label)] = int(r["count"])
         result: dict[str, tuple[int, int, float | None]] = {}
-        valid = [lc for lc in label_cols if 2 <= len(sizes[lc]) <= n - 1]
+        valid = [lc for lc in label_cols if 2 <= len(counts[lc]) <= n - 1]
         for lc in label_cols:
             if lc not in valid:
-                result[lc] = (n, len(sizes[lc]), None)
+                result[lc] = (n, len(counts[lc]), None)
         if not valid:
             return result
-        blocks = max(1, math.ceil(n / block_rows))
-        keyed = base.withColumn("_b", F.pmod(F.xxhash64(F.col(id_col)), F.lit(blocks)).cast("int"))
-        every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-        left = keyed.select(F.col("_b").alias("lb"), every.alias("rb"), id_col, *cols, *valid)
-        right = keyed.select(every.alias("lb"), F.col("_b").alias("rb"),
-                             *[F.col(c).alias(f"r_{c}") for c in [*cols, *valid]])
-        offsets, total = {}, 0
-        kmax = {}
+        parallel = df.sparkSession.sparkContext.defaultParallelism
+        n_left = max(2 * parallel, math.ceil(n / left_rows))
+        n_right = max(1, math.ceil(n / right_rows))
+        offsets, kmax, total = {}, {}, 0
         for lc in valid:
-            kmax[lc] = max(sizes[lc]) + 1
+            kmax[lc] = max(counts[lc]) + 1
             offsets[lc] = total
             total += kmax[lc]
-        d = len(cols)
+        sizes = {lc: np.array([counts[lc].get(i, 0) for i in range(kmax[lc])], dtype=np.float64) for lc in valid}
+        h = F.xxhash64(F.col(id_col))
+        keyed = base.withColumn("_lb", F.pmod(h, F.lit(n_left)).cast("int")).withColumn(
+            "_rb", F.pmod(F.xxhash64(h), F.lit(n_right)).cast("int"))
+        left = keyed.select(F.col("_lb").alias("lb"), F.explode(F.sequence(F.lit(0), F.lit(n_right - 1))).alias("rb"),
+                            id_col, *cols, *valid)
+        right = keyed.select(F.explode(F.sequence(F.lit(0), F.lit(n_left - 1))).alias("lb"), F.col("_rb").alias("rb"),
+                             *[F.col(c).alias(f"r_{c}") for c in [*cols, *valid]])
+        grouped = left.groupBy("lb", "rb").cogroup(right.groupBy("lb", "rb"))
+        final = n_right == 1
 
         def pair(lpdf, rpdf):
-            import pandas as pd
-
             if len(lpdf) == 0 or len(rpdf) == 0:
+                if final:
+                    return pd.DataFrame({lc: pd.Series([], dtype="float64") for lc in valid})
                 return pd.DataFrame({id_col: pd.Series([], dtype="int64"), "sums": pd.Series([], dtype=object)})
             xl = lpdf[list(cols)].to_numpy(np.float64)
             xr = rpdf[[f"r_{c}" for c in cols]].to_numpy(np.float64)
-            d2 = (xl * xl).sum(1)[:, None] - 2.0 * xl @ xr.T + (xr * xr).sum(1)[None, :]
-            dist = np.sqrt(np.maximum(d2, 0.0))
-            out = np.zeros((len(xl), total))
-            for lc in valid:
-                lab = rpdf[f"r_{lc}"].to_numpy(np.int64)
-                onehot = np.zeros((len(xr), kmax[lc]))
-                onehot[np.arange(len(xr)), lab] = 1.0
-                out[:, offsets[lc]:offsets[lc] + kmax[lc]] = dist @ onehot
-            return pd.DataFrame({id_col: lpdf[id_col].to_numpy(), "sums": list(out)})
-
-        partial = left.groupBy("lb", "rb").cogroup(right.groupBy("lb", "rb")).applyInPandas(
-            pair, f"{id_col} bigint, sums array<double>")
-        width = F.lit(total)
-        summed = partial.groupBy(id_col).agg(
-            F.aggregate(F.collect_list("sums"), F.array_repeat(F.lit(0.0), width),
-                        lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b)).alias("sums"))
-        own = base.select(id_col, *valid)
-        joined = summed.join(own, on=id_col, how="inner")
-        size_arr = {lc: [sizes[lc].get(i, 0) for i in range(kmax[lc])] for lc in valid}
-
-        def score(batches):
-            for pdf in batches:
-                sums = np.vstack(pdf["sums"].to_numpy()) if len(pdf) else np.zeros((0, total))
-                out = {}
-                for lc in valid:
-                    sz = np.array(size_arr[lc], dtype=np.float64)
-                    s = sums[:, offsets[lc]:offsets[lc] + kmax[lc]]
-                    lab = pdf[lc].to_numpy(np.int64)
-                    own_n = sz[lab]
-                    a = np.where(own_n > 1, s[np.arange(len(lab)), lab] / np.maximum(own_n - 1, 1), 0.0)
-                    with np.errstate(divide="ignore", invalid="ignore"):
-                        mean_other = np.where(sz[None, :] > 0, s / sz[None, :], np.inf)
-                    mean_other[np.arange(len(lab)), lab] = np.inf
-                    b = mean_other.min(axis=1)
-                    m = np.maximum(a, b)
-                    with np.errstate(divide="ignore", invalid="ignore"):
-                        sil = np.where((own_n > 1) & (m > 0), (b - a) / m, 0.0)
-                    out[lc] = sil
-                import pandas as pd
-
-                yield pd.DataFrame({lc: out[lc] for lc in valid})
-
-        scores = joined.mapInPandas(score, ", ".join(f"`{lc}` double" for lc in valid))
+            sums = _cluster_sums(xl, xr, {lc: rpdf[f"r_{lc}"].to_numpy(np.int64) for lc in valid},
+                                 offsets, kmax, total)
+            if final:
+                own = {lc: lpdf[lc].to_numpy(np.int64) for lc in valid}
+                return pd.DataFrame(_scores(sums, own, sizes, offsets, kmax))
+            return pd.DataFrame({id_col: lpdf[id_col].to_numpy(), "sums": list(sums)})
+
+        if final:
+            scores = grouped.applyInPandas(pair, ", ".join(f"`{lc}` double" for lc in valid))
+        else:
+            partial = grouped.applyInPandas(pair, f"{id_col} bigint, sums array<double>")
+            summed = partial.groupBy(id_col).agg(
+                F.aggregate(F.collect_list("sums"), F.array_repeat(F.lit(0.0), F.lit(total)),
+                            lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b)).alias("sums"))
+            joined = summed.join(base.select(id_col, *valid), on=id_col, how="inner")
+
+            def score(batches):
+                for p in batches:
+                    sums = np.vstack(p["sums"].to_numpy()) if len(p) else np.zeros((0, total))
+                    own = {lc: p[lc].to_numpy(np.int64) for lc in valid}
+                    yield pd.DataFrame(_scores(sums, own, sizes, offsets, kmax))
+
+            scores = joined.mapInPandas(score, ", ".join(f"`{lc}` double" for lc in valid))
         means = scores.agg(*[F.avg(F.col(lc)).alias(lc) for lc in valid]).first()
         for lc in valid:
-            result[lc] = (n, len(sizes[lc]), float(means[lc]))
+            result[lc] = (n, len(counts[lc]), float(means[lc]))
         return result
     finally:
         base.unpersist()

@@ -48,8 +48,10 @@ def test_silhouette_matches_brute_force_with_singleton(spark):
     lab[5] = 3
     labelled = spark.createDataFrame([(i, *map(float, x[i]), int(lab[i])) for i in range(len(x))],
                                      "id bigint, f0 double, f1 double, f2 double, c int")
-    _, _, s = K.silhouette_multi(labelled, COLS, ["c"], "id", block_rows=37)["c"]
-    assert s == pytest.approx(brute_silhouette(x, lab), abs=1e-9)
+    want = brute_silhouette(x, lab)
+    _, _, one_block = K.silhouette_multi(labelled, COLS, ["c"], "id")["c"]
+    _, _, many_blocks = K.silhouette_multi(labelled, COLS, ["c"], "id", left_rows=13, right_rows=37)["c"]
+    assert one_block == pytest.approx(want, abs=1e-9) and many_blocks == pytest.approx(want, abs=1e-9)
 
 
 def test_silhouette_needs_two_to_n_minus_one_clusters(spark):
