@@ -9,5 +9,6 @@ from strata.functions.columns import (
     md5_order_key,
     null_if_nan,
     pearson_r,
+    round_half_even,
     skew_flag,
 )

@@ -25,6 +25,17 @@ def duration_minutes(start: str | Column, end: str | Column) -> Column:
     return F.timestamp_diff("MICROSECOND", col_of(start), col_of(end)) / F.lit(60_000_000.0)
 
 
+def round_half_even(c: str | Column, decimals: int) -> Column:
+    """Half-even rounding of the decimal value a double stands for.
+
+    Arithmetic on doubles leaves noise in the last bits, so a result that is a
+    decimal tie (11.905 as the midpoint of 11.90 and 11.91) may be stored a hair
+    above or below it and round either way. Rounding first to ``decimals + 7``
+    places removes that noise, and the tie is then broken to the even digit.
+    """
+    return F.bround(F.bround(col_of(c).cast("double"), decimals + 7), decimals)
+
+
 def corrected_skewness(c: str | Column) -> Column:
     """Sample-corrected skewness G1 = g1 * sqrt(n(n-1)) / (n-2).
 

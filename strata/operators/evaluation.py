@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions import round_half_even
 from strata.operators.profiling import box_stats
 
 
@@ -106,4 +107,4 @@ def segment_summary(profile: DataFrame, labels: DataFrame, sizes: DataFrame, mea
     joined = profile.join(labels.select(by, "segment_label"), by).join(sizes.select(by, "share_pct"), by)
     return joined.select(
         by, "segment_label", "share_pct",
-        *[F.bround(F.col(f"{c}_mean"), decimals).alias(c) for c in mean_cols]).orderBy(by)
+        *[round_half_even(f"{c}_mean", decimals).alias(c) for c in mean_cols]).orderBy(by)

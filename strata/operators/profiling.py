@@ -22,6 +22,7 @@ from strata.functions import (
     corrected_kurtosis,
     corrected_skewness,
     null_if_nan,
+    round_half_even,
     skew_flag,
 )
 from strata.operators.common import params_row, rows_of_structs
@@ -118,7 +119,7 @@ def column_overview(df: DataFrame, id_col: str, approximate: bool = False, rsd:
     name = "distinct_estimate" if approximate else "distinct_values"
     out = spark.createDataFrame(rows, f"column_name string, data_type string, nulls bigint, _pct double, "
                                       f"{name} bigint, sample_value string")
-    out = out.select("column_name", "data_type", "nulls", F.bround("_pct", 2).alias("null_pct"), name, "sample_value")
+    out = out.select("column_name", "data_type", "nulls", round_half_even("_pct", 2).alias("null_pct"), name, "sample_value")
     return out.drop("sample_value") if approximate else out
 
 
@@ -389,7 +390,7 @@ def describe(df: DataFrame, cols: Sequence[str], decimals: int = 2) -> DataFrame
     wide = df.agg(*aggs)
 
     def r(e):
-        return F.bround(e.cast("double"), decimals)
+        return round_half_even(e, decimals)
 
     return rows_of_structs(wide, [
         F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").cast("bigint").alias("count"),

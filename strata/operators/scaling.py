@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions import round_half_even
 from strata.operators.common import params_row, rows_of_structs
 from strata.sources.models import ScalerParams
 
@@ -73,8 +74,8 @@ def scaling_check(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     structs = [
         F.struct(
             F.lit(c).alias("column_name"),
-            F.bround(F.col(f"_m{i}"), 4).alias("mean"),
-            F.bround(F.col(f"_s{i}"), 4).alias("std"),
+            round_half_even(f"_m{i}", 4).alias("mean"),
+            round_half_even(f"_s{i}", 4).alias("std"),
             F.col(f"_n{i}").alias("nulls"),
             F.when(total_nulls == 0, F.lit("OK")).otherwise(F.lit("NULLS")).alias("status"),
         )

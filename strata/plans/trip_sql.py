@@ -95,6 +95,19 @@ def _quantiles(source: str, cols: list[str]) -> str:
 vals AS (SELECT * FROM long WHERE v IS NOT NULL AND NOT isnan(v))"""
 
 
+def _half_even(expr: str, decimals: int) -> str:
+    """Half-even rounding of the decimal value: float noise is rounded away first, so decimal ties stay ties."""
+    return f"round_even(round({expr}, {decimals + 7}), {decimals})"
+
+
+def _r2(expr: str) -> str:
+    return _half_even(expr, 2)
+
+
+def _r4(expr: str) -> str:
+    return _half_even(expr, 4)
+
+
 # stage 1 ------------------------------------------------------------------------------
 
 TABLE_SHAPE_SQL = "SELECT CAST(count(*) AS BIGINT) AS rows, CAST(25 AS INTEGER) AS columns FROM trips"
@@ -268,10 +281,10 @@ CLEAN_TRIPS_SQL = f"WITH {_CLEANED}\nSELECT * FROM cleaned"
 CLEAN_TRIPS_INLINE_SQL = f"WITH {_cleaning_ctes('inline')}\nSELECT * FROM cleaned"
 
 DESCRIBE_CLEANED_SQL = f"""WITH {_CLEANED}, {_quantiles('cleaned', P.DESCRIBE_COLS)}
-SELECT column_name, CAST(count(v) AS BIGINT) AS count, round_even(avg(v), 2) AS mean,
-       round_even(CASE WHEN count(v) >= 2 THEN stddev_samp(v) END, 2) AS std, round_even(min(v), 2) AS min,
-       round_even(quantile_cont(v, 0.25), 2) AS q25, round_even(quantile_cont(v, 0.5), 2) AS q50,
-       round_even(quantile_cont(v, 0.75), 2) AS q75, round_even(max(v), 2) AS max
+SELECT column_name, CAST(count(v) AS BIGINT) AS count, {_r2('avg(v)')} AS mean,
+       {_r2('CASE WHEN count(v) >= 2 THEN stddev_samp(v) END')} AS std, {_r2('min(v)')} AS min,
+       {_r2('quantile_cont(v, 0.25)')} AS q25, {_r2('quantile_cont(v, 0.5)')} AS q50,
+       {_r2('quantile_cont(v, 0.75)')} AS q75, {_r2('max(v)')} AS max
 FROM vals GROUP BY column_name"""
 
 CLEANING_HISTOGRAMS_SQL = _histogram_sql(_CLEANED, "cleaned", P.CLEANED_HISTOGRAM_COLS, P.HIST_BINS, None,
@@ -306,7 +319,7 @@ SCALER_PARAMS_SQL = f"WITH {_CLEANED}, {_FEATURES}, {_SAMPLE}, {_SCALE_FIT}\n" +
     + [f"SELECT '{c}' AS column_name, 'minmax' AS method, lo_{c} AS center, w_{c} AS scale FROM fit" for c in P.MINMAX])
 
 SCALING_CHECK_SQL = f"WITH {_CLEANED}, {_FEATURES}, {_SAMPLE}, {_SCALE_FIT}, {_SCALED},\nchk AS (" + _union(
-    [f"SELECT '{c}' AS column_name, round_even(avg({c}), 4) + 0.0 AS mean, round_even(stddev_samp({c}), 4) AS std, "
+    [f"SELECT '{c}' AS column_name, {_r4(f'avg({c})')} + 0.0 AS mean, {_r4(f'stddev_samp({c})')} AS std, "
      f"CAST(count_if({c} IS NULL) AS BIGINT) AS nulls FROM scaled" for c in P.FEATURES]) + """)
 SELECT column_name, mean, std, nulls, CASE WHEN sum(nulls) OVER () = 0 THEN 'OK' ELSE 'NULLS' END AS status FROM chk"""
 

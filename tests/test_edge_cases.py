@@ -134,3 +134,14 @@ def test_segment_rules(spark):
         "is_airport_trip_mean double, is_congestion_zone_mean double")
     got = {r.cluster: r.segment_label for r in label_segments(prof, P.SEGMENT_RULES, P.DEFAULT_SEGMENT).collect()}
     assert got == {r[0]: r[5] for r in PUBLISHED}
+
+
+def test_decimal_ties_round_to_even(spark):
+    # Each quartile below is the midpoint of two neighbours, a decimal tie that
+    # interpolation in doubles leaves a hair above or below.
+    rows = PR.describe(frame(spark, "x", [11.9, 11.91, 20.0, 30.0, 40.0, 50.0, 60.0]), ["x"]).first()
+    assert rows.q25 == 15.96 and rows.q50 == 30.0
+    tie_low = PR.describe(frame(spark, "x", [11.9, 11.91]), ["x"]).first()
+    tie_high = PR.describe(frame(spark, "x", [1.21, 1.22]), ["x"]).first()
+    assert tie_low.q50 == 11.9 and tie_high.q50 == 1.22
+    assert tie_low.mean == 11.9 and tie_high.mean == 1.22
