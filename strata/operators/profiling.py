@@ -225,32 +225,53 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 60, trim_q: float
     return out
 
 
+def _values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Each row's measures as one ``array<double>`` (NaN read as NULL), each computed once.
+
+    Long forms are built from this array by exploding an index and looking
+    values up, so the generated code stays small however many columns (or
+    pairs of columns) are summarised.
+    """
+    return df.select(F.array(*[_num(df, c) for c in cols]).alias("_v"))
+
+
+def _named(idx: Column, cols: Sequence[str]) -> Column:
+    """The name of the column at 0-based position ``idx``."""
+    return F.element_at(F.array(*[F.lit(c) for c in cols]), idx + 1)
+
+
 def skew_kurtosis(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """n, corrected skewness and excess kurtosis, and a three-level skew flag per column."""
-    aggs = []
-    for i, c in enumerate(cols):
-        v = _num(df, c)
-        aggs += [F.count(v).alias(f"_n{i}"), corrected_skewness(v).alias(f"_s{i}"),
-                 corrected_kurtosis(v).alias(f"_k{i}")]
-    wide = df.agg(*aggs)
-    return rows_of_structs(wide, [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").cast("bigint").alias("n"),
-                 F.col(f"_s{i}").alias("skewness"), F.col(f"_k{i}").alias("kurtosis"),
-                 skew_flag(F.col(f"_s{i}")).alias("skew_flag"))
-        for i, c in enumerate(cols)])
+    """n, corrected skewness and excess kurtosis, and a three-level skew flag per column.
+
+    One (column, value) row per measure, grouped by column: each task combines
+    its rows into one partial state per column before the shuffle.
+    """
+    v = F.col("v")
+    long = _values(df, cols).select(F.posexplode("_v").alias("i", "v"))
+    moments = long.groupBy("i").agg(F.count(v).alias("n"), corrected_skewness(v).alias("skewness"),
+                                    corrected_kurtosis(v).alias("kurtosis"))
+    every = df.sparkSession.range(len(cols)).select(F.col("id").cast("int").alias("i"))
+    return every.join(F.broadcast(moments), "i", "left").orderBy("i").select(
+        _named(F.col("i"), cols).alias("column_name"), F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+        "skewness", "kurtosis", skew_flag(F.col("skewness")).alias("skew_flag"))
 
 
 def _pair_r(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r of every unordered pair (i <= j), as (col_a, col_b, i, j, r) rows.
 
-    Rows are unpivoted into one (pair, x, y) row per pair and aggregated per
-    pair: small generated code for any number of columns, one scan, and the
-    numerically stable ``regr_*`` moments.
+    Each row's values are exploded into one (pair, x, y) row per pair and
+    aggregated per pair with the numerically stable ``regr_*`` moments, which
+    skip rows where either side is NULL. One scan; each task emits one
+    partial state per pair.
     """
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    long = df.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), _num(df, cols[i]).alias("x"), _num(df, cols[j]).alias("y"))
-        for i, j in pairs])))
+    first = F.array(*[F.lit(i) for i, _ in pairs])
+    second = F.array(*[F.lit(j) for _, j in pairs])
+    p = F.col("p")
+    long = _values(df, cols).select("_v", F.explode(F.sequence(F.lit(1), F.lit(len(pairs)))).alias("p")).select(
+        F.element_at(first, p).alias("i"), F.element_at(second, p).alias("j"),
+        F.element_at("_v", F.element_at(first, p) + 1).alias("x"),
+        F.element_at("_v", F.element_at(second, p) + 1).alias("y"))
     x, y = F.col("x"), F.col("y")
     moments = long.groupBy("i", "j").agg(
         F.regr_sxx(y, x).alias("_sxx"), F.regr_syy(y, x).alias("_syy"), F.regr_sxy(y, x).alias("_sxy"))
