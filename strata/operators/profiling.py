@@ -158,15 +158,10 @@ def numeric_summary(df: DataFrame, cols: Sequence[str], approximate: bool = Fals
 
 
 def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list[float | None]]:
-    """Exact interpolated quantiles of each column, fetched as parameters."""
-    row = params_row(df.agg(*[
-        F.percentile(_num(df, c), F.array(*[F.lit(float(p)) for p in probs])).alias(f"_q{i}")
-        for i, c in enumerate(cols)]))
-    out = {}
-    for i, c in enumerate(cols):
-        q = row.get(f"_q{i}")
-        out[c] = list(q) if q is not None else [None] * len(probs)
-    return out
+    """Exact interpolated quantiles of each column, fetched as parameters (one row per column)."""
+    got = {int(r.i): list(r.q) for r in _long(df, cols).groupBy("i").agg(
+        F.percentile("v", F.array(*[F.lit(float(p)) for p in probs])).alias("q")).collect()}
+    return {c: got.get(i, [None] * len(probs)) for i, c in enumerate(cols)}
 
 
 def histogram(df: DataFrame, cols: Sequence[str], bins: int = 60, trim_q: float | None = None,
@@ -175,36 +170,33 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 60, trim_q: float
 
     With ``trim_q`` values above the column's interpolated ``trim_q`` quantile
     are removed first. A constant column gets the range widened by 0.5 each
-    side. Counting is one unpivot and one grouped count; the bounds are
-    literals fitted by one aggregate.
+    side. The bounds are fitted by one grouped aggregate and become literals;
+    counting is one grouped count over the (column, value) long form.
     """
     spark = df.sparkSession
-    vals = {c: _num(df, c) for c in cols}
+    i, v = F.col("i"), F.col("v")
+    long = _long(df, cols)
     if trim_q is not None:
         caps = quantiles(df, cols, [trim_q])
-        vals = {c: F.when(v <= F.lit(caps[c][0]), v) if caps[c][0] is not None else F.lit(None).cast("double")
-                for c, v in vals.items()}
-    bound_aggs = []
-    for i, c in enumerate(cols):
-        bound_aggs += [F.min(vals[c]).alias(f"_lo{i}"), F.max(vals[c]).alias(f"_hi{i}")]
+        cap = F.element_at(F.array(*[F.lit(caps[c][0]).cast("double") for c in cols]), i + 1)
+        long = long.select("i", F.when(v <= cap, v).alias("v")).filter(v.isNotNull())
+    aggs = [F.min(v).alias("lo"), F.max(v).alias("hi")]
     if with_median:
-        bound_aggs += [F.percentile(vals[c], F.lit(0.5)).alias(f"_med{i}") for i, c in enumerate(cols)]
-    b = params_row(df.agg(*bound_aggs))
+        aggs.append(F.percentile(v, F.lit(0.5)).alias("med"))
+    b = {int(r.i): r for r in long.groupBy("i").agg(*aggs).collect()}
     edges = {}
-    for i, c in enumerate(cols):
-        lo, hi = b.get(f"_lo{i}"), b.get(f"_hi{i}")
-        if lo is None:
+    for k, c in enumerate(cols):
+        if k not in b:
             continue
+        lo, hi = float(b[k].lo), float(b[k].hi)
         if lo == hi:
             lo, hi = lo - 0.5, hi + 0.5
-        edges[c] = (float(lo), float(hi), (float(hi) - float(lo)) / bins)
-    structs = []
-    for c, (lo, hi, w) in edges.items():
-        idx = F.when(vals[c].isNotNull(), bin_index(vals[c], F.lit(lo), F.lit(w), bins))
-        structs.append(F.struct(F.lit(c).alias("column_name"), idx.alias("bin")))
-    if structs:
-        counts = (df.select(F.inline(F.array(*structs))).filter(F.col("bin").isNotNull())
-                  .groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count")))
+        edges[c] = (lo, hi, (hi - lo) / bins)
+    if edges:
+        lo_at = F.element_at(F.array(*[F.lit(edges[c][0] if c in edges else None).cast("double") for c in cols]), i + 1)
+        w_at = F.element_at(F.array(*[F.lit(edges[c][2] if c in edges else None).cast("double") for c in cols]), i + 1)
+        counts = long.select(_named(i, cols).alias("column_name"), bin_index(v, lo_at, w_at, bins).alias("bin")).groupBy(
+            "column_name", "bin").agg(F.count(F.lit(1)).alias("count"))
     else:
         counts = spark.createDataFrame([], "column_name string, bin int, count bigint")
     frame_rows = []
@@ -220,7 +212,8 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 60, trim_q: float
         "column_name", "bin", "bin_lo", "bin_hi", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
     if with_median:
         meds = spark.createDataFrame(
-            [(c, b.get(f"_med{i}")) for i, c in enumerate(cols)], "column_name string, median double")
+            [(c, float(b[k].med) if k in b and b[k].med is not None else None) for k, c in enumerate(cols)],
+            "column_name string, median double")
         out = out.join(F.broadcast(meds), "column_name", "left")
     return out
 
@@ -235,6 +228,12 @@ def _values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(F.array(*[_num(df, c) for c in cols]).alias("_v"))
 
 
+def _long(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Non-null (i, v) rows: the 0-based column position and value of each measure of each row."""
+    return df.select(*keep, F.array(*[_num(df, c) for c in cols]).alias("_v")).select(
+        *keep, F.posexplode("_v").alias("i", "v")).filter(F.col("v").isNotNull())
+
+
 def _named(idx: Column, cols: Sequence[str]) -> Column:
     """The name of the column at 0-based position ``idx``."""
     return F.element_at(F.array(*[F.lit(c) for c in cols]), idx + 1)
@@ -331,10 +330,8 @@ def box_stats(df: DataFrame, cols: Sequence[str], by: str | None = None, max_gro
     Grouped by ``by`` when given: the per-group quartiles (one row per group,
     checked to be at most ``max_groups``) are broadcast back to the rows.
     """
-    long = df.select(*([F.col(by)] if by else []),
-                     F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), _num(df, c).alias("v"))
-                                        for c in cols])))
-    long = long.filter(F.col("v").isNotNull())
+    keep = [by] if by else []
+    long = _long(df, cols, keep).select(*keep, _named(F.col("i"), cols).alias("column_name"), "v")
     keys = ([by] if by else []) + ["column_name"]
     quart = long.groupBy(*keys).agg(
         F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q")).select(
