@@ -528,8 +528,13 @@ def silhouette_multi(df: DataFrame, cols: Sequence[str], label_cols: Sequence[st
     """
     import pandas as pd
 
+    parallel = df.sparkSession.sparkContext.defaultParallelism
     base = df.select(id_col, *[F.col(c).cast("double").alias(c) for c in cols],
                      *[F.col(c).cast("int").alias(c) for c in label_cols]).na.drop()
+    if base.rdd.getNumPartitions() < parallel:
+        # a sample ranked by a window arrives in one partition; spread it so
+        # the block copies below are made by every core, not one task
+        base = base.repartition(parallel)
     base = base.persist()
     try:
         n = base.count()
@@ -547,7 +552,6 @@ def silhouette_multi(df: DataFrame, cols: Sequence[str], label_cols: Sequence[st
                 result[lc] = (n, len(counts[lc]), None)
         if not valid:
             return result
-        parallel = df.sparkSession.sparkContext.defaultParallelism
         n_left = max(2 * parallel, math.ceil(n / left_rows))
         n_right = max(1, math.ceil(n / right_rows))
         offsets, kmax, total = {}, {}, 0
