@@ -16,7 +16,8 @@ on a cluster); reports go to ``out_dir/reports`` as CSV.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +55,7 @@ class SegmentJob:
                  sample_size: int = P.SAMPLE_N, seed: int = P.SEED, k: int = P.FINAL_K,
                  restarts: int = P.FINAL_RESTARTS, sweep_ks: Iterable[int] = P.SWEEP_KS,
                  sweep_restarts: int = P.SWEEP_RESTARTS, silhouette_size: int = P.SILHOUETTE_N,
-                 max_iter: int = 300, sweep: bool = True):
+                 max_iter: int = 300, sweep: bool = True, report_threads: int = 4):
         self.spark = spark
         self.trips_path = trips_path
         self.store = StageStore(spark, out_dir)
@@ -68,6 +69,7 @@ class SegmentJob:
         self.silhouette_size = silhouette_size
         self.max_iter = max_iter
         self.sweep = sweep
+        self.report_threads = report_threads
 
     # stored tables ------------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
@@ -79,6 +81,18 @@ class SegmentJob:
     def _report(self, name: str, df: DataFrame) -> None:
         write_report(df, self.report_path(name))
 
+    def _reports(self, reports: dict[str, Callable[[], DataFrame]]) -> None:
+        """Build and write independent reports from a few driver threads.
+
+        Each report is its own small Spark job over the same input; submitting
+        them concurrently lets the driver plan one while the executors run
+        another, and Spark's scheduler shares the executors between them.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, self.report_threads)) as pool:
+            done = [pool.submit(lambda n=n, f=f: self._report(n, f())) for n, f in reports.items()]
+            for d in done:
+                d.result()
+
     def raw(self) -> DataFrame:
         return spread(read_trips(self.spark, self.trips_path))
 
@@ -109,31 +123,37 @@ class SegmentJob:
         """Stage 1: shape, overview, distributions, skew, correlations, outliers, top values, volumes."""
         raw = self.raw()
         prof = T.with_duration(raw)
-        self._report("table_shape", PR.table_shape(raw))
-        self._report("column_overview", PR.column_overview(raw, P.ID))
-        self._report("numeric_summary", PR.numeric_summary(prof, P.PROFILE_NUMERIC))
-        self._report("trimmed_histogram", PR.histogram(prof, P.PROFILE_NUMERIC, P.HIST_BINS, trim_q=0.99))
-        self._report("skew_kurtosis", PR.skew_kurtosis(prof, P.PROFILE_NUMERIC))
-        self._report("correlation_matrix", PR.correlation_matrix(prof, P.PROFILE_NUMERIC))
-        self._report("high_correlations", PR.high_correlations(prof, P.PROFILE_NUMERIC))
-        self._report("iqr_outliers", PR.iqr_outliers(prof, P.PROFILE_NUMERIC))
-        self._report("box_stats", PR.box_stats(prof, P.PROFILE_NUMERIC))
-        self._report("top_values", PR.top_values(raw, P.PROFILE_CATEGORICAL))
-        self._report("volume_by_hour", PR.volume_by_hour(raw, P.PICKUP))
-        self._report("volume_by_weekday", PR.volume_by_weekday(raw, P.PICKUP))
-        self._report("busiest_hours", PR.busiest_hours(raw, P.PICKUP))
+        if raw.storageLevel.useMemory or raw.storageLevel.useDisk:
+            raw.count()  # fill the spread copy once, before the reports share it
+        self._reports({
+            "table_shape": lambda: PR.table_shape(raw),
+            "column_overview": lambda: PR.column_overview(raw, P.ID),
+            "numeric_summary": lambda: PR.numeric_summary(prof, P.PROFILE_NUMERIC),
+            "trimmed_histogram": lambda: PR.histogram(prof, P.PROFILE_NUMERIC, P.HIST_BINS, trim_q=0.99),
+            "skew_kurtosis": lambda: PR.skew_kurtosis(prof, P.PROFILE_NUMERIC),
+            "correlation_matrix": lambda: PR.correlation_matrix(prof, P.PROFILE_NUMERIC),
+            "high_correlations": lambda: PR.high_correlations(prof, P.PROFILE_NUMERIC),
+            "iqr_outliers": lambda: PR.iqr_outliers(prof, P.PROFILE_NUMERIC),
+            "box_stats": lambda: PR.box_stats(prof, P.PROFILE_NUMERIC),
+            "top_values": lambda: PR.top_values(raw, P.PROFILE_CATEGORICAL),
+            "volume_by_hour": lambda: PR.volume_by_hour(raw, P.PICKUP),
+            "volume_by_weekday": lambda: PR.volume_by_weekday(raw, P.PICKUP),
+            "busiest_hours": lambda: PR.busiest_hours(raw, P.PICKUP),
+        })
 
     def clean(self) -> None:
         """Stage 2: store the cleaned table and the cleaning reports."""
         raw = self.raw()
         res = T.clean_trips(raw, self.variant)
         write_stage(res.cleaned, self.store.path("cleaned"))
-        self._report("rule_audit", C.rule_audit(T.with_duration(raw), P.RULES))
-        self._report("cleaning_totals", C.cleaning_totals(
-            T.with_duration(C.drop_columns(raw, P.RAW_DROP)), P.RULES, P.DEDUPE_KEY))
-        self._report("cap_report", C.cap_report(res.deduped, res.caps))
-        self._report("nonzero_report", C.nonzero_report(res.capped, P.NONZERO))
-        self._report("null_report", C.null_report(res.capped))
+        self._reports({
+            "rule_audit": lambda: C.rule_audit(T.with_duration(raw), P.RULES),
+            "cleaning_totals": lambda: C.cleaning_totals(
+                T.with_duration(C.drop_columns(raw, P.RAW_DROP)), P.RULES, P.DEDUPE_KEY),
+            "cap_report": lambda: C.cap_report(res.deduped, res.caps),
+            "nonzero_report": lambda: C.nonzero_report(res.capped, P.NONZERO),
+            "null_report": lambda: C.null_report(res.capped),
+        })
 
     def features(self) -> None:
         """Stage 3: store the seven features of every cleaned trip."""
@@ -150,8 +170,8 @@ class SegmentJob:
         write_stage(T.scale(sample, params), self.store.path("scaled"))
         self._report("scaling_check", scaling_check(self.read("scaled"), P.FEATURES))
 
-    def fit(self, with_sweep: bool) -> tuple[ClusterModel, DataFrame | None]:
-        """Final K-Means (and optionally the sweep over k) in one batch of candidates."""
+    def fit(self, with_sweep: bool) -> tuple[ClusterModel, dict | None]:
+        """Final K-Means and, with the sweep, the best restart per swept k, in one batch of candidates."""
         scaled = self.read("scaled")
         plan = {self.k: self.restarts}
         if with_sweep:
@@ -160,28 +180,32 @@ class SegmentJob:
         cands = kmeans_candidates(scaled, P.FEATURES, P.ID, plan, self.seed, self.max_iter, refine=[self.k])
         final = [c for c in cands if c.refined][0]
         model = ClusterModel(centers=final.centers, features=list(P.FEATURES), inertia=final.inertia)
-        sweep = None
+        best = None
         if with_sweep:
-            plain = [c for c in cands if not c.refined and c.restart < self.sweep_restarts]
-            best = best_per_k(plain)
-            sub = sample_n(scaled, self.silhouette_size, P.ID, self.seed).drop("sample_rank")
-            labelled = assign_many(sub, P.FEATURES, {f"k{k}": best[k].centers for k in self.sweep_ks},
-                                   keep=[P.ID, *P.FEATURES])
-            sil = silhouette_multi(labelled, P.FEATURES, [f"k{k}" for k in self.sweep_ks], P.ID)
-            rows = [(k, float(best[k].inertia), sil[f"k{k}"][2]) for k in self.sweep_ks]
-            sweep = self.spark.createDataFrame(rows, SWEEP_SCHEMA)
-        return model, sweep
+            best = best_per_k([c for c in cands if not c.refined and c.restart < self.sweep_restarts])
+        return model, best
 
     def model_stage(self, with_sweep: bool | None = None) -> None:
-        """Stage 5 body: store sweep CSV, model and labels, and the model reports."""
+        """Stage 5 body: store sweep CSV, model and labels, and the model reports.
+
+        The swept k's and the final labels are scored on the same seeded
+        subsample in one silhouette pass.
+        """
         with_sweep = self.sweep if with_sweep is None else with_sweep
-        model, sweep = self.fit(with_sweep)
-        if sweep is not None:
-            write_report(sweep, self.store.path("sweep"))
+        model, best = self.fit(with_sweep)
         save_model(self.spark, model, self.store.path("model"))
         scaled = self.read("scaled")
         write_stage(T.label_rows(scaled, model), self.store.path("labels"))
         labels = self.read("labels")
+        if with_sweep:
+            sub = sample_n(scaled.join(labels, P.ID), self.silhouette_size, P.ID, self.seed)
+            labelled = assign_many(sub, P.FEATURES, {f"k{k}": best[k].centers for k in self.sweep_ks},
+                                   keep=[P.ID, *P.FEATURES, "cluster"])
+            sil = silhouette_multi(labelled, P.FEATURES, [*[f"k{k}" for k in self.sweep_ks], "cluster"], P.ID)
+            rows = [(k, float(best[k].inertia), sil[f"k{k}"][2]) for k in self.sweep_ks]
+            write_report(self.spark.createDataFrame(rows, SWEEP_SCHEMA), self.store.path("sweep"))
+            self._report("final_silhouette", self.spark.createDataFrame(
+                [sil["cluster"]], "sample_rows bigint, clusters int, silhouette double"))
         assigned = kmeans_assign(scaled, model, keep=[P.ID])
         self._report("final_inertia", assigned.agg(F.lit(model.k).alias("k"),
                                                    F.sum(F.col("distance") ** 2).alias("inertia")))
@@ -189,11 +213,6 @@ class SegmentJob:
         _, pc, ratios = pca_fit(scaled, P.FEATURES, 2)
         self._report("pca_variance", self.spark.createDataFrame(
             [(i + 1, r) for i, r in enumerate(ratios)], "component int, variance_ratio double"))
-        if with_sweep:
-            sub = sample_n(scaled.join(labels, P.ID), self.silhouette_size, P.ID, self.seed)
-            n, k, s = silhouette_multi(sub, P.FEATURES, ["cluster"], P.ID)["cluster"]
-            self._report("final_silhouette", self.spark.createDataFrame(
-                [(n, k, s)], "sample_rows bigint, clusters int, silhouette double"))
 
     def evaluate(self) -> None:
         """Stage 6: profile, size and name the clusters of the stored labels."""
