@@ -381,12 +381,17 @@ def inertia(spark: SparkSession, data_dir: str) -> DataFrame:
 def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Euclidean silhouette of the final labels over the seeded 20,000-trip subsample."""
     job = _model_job(spark, data_dir)
-    rows = job.read("scaled").join(job.read("labels"), P.ID)
-    sub = sample_n(rows, P.SILHOUETTE_N, P.ID, P.SEED)
-    n, k, s = K.silhouette(sub, P.FEATURES, "cluster", P.ID)
+    schema = "sample_rows bigint, clusters int, silhouette double"
+    if job.store.has("reports/final_silhouette"):
+        # the model stage scores these labels on this subsample when it runs the sweep
+        stored = spark.read.schema(schema).option("header", True).csv(job.report_path("final_silhouette")).first()
+        n, k, s = stored.sample_rows, stored.clusters, stored.silhouette
+    else:
+        rows = job.read("scaled").join(job.read("labels"), P.ID)
+        n, k, s = K.silhouette(sample_n(rows, P.SILHOUETTE_N, P.ID, P.SEED), P.FEATURES, "cluster", P.ID)
     if s is None:
         raise ValueError(f"silhouette needs 2 to n - 1 clusters; got {k} clusters on {n} rows")
-    return spark.createDataFrame([(n, k, s)], "sample_rows bigint, clusters int, silhouette double")
+    return spark.createDataFrame([(n, k, s)], schema)
 
 
 def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

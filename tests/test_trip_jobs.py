@@ -7,6 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators import clustering as K
+from strata.operators.sampling import sample_n
 from strata.plans import trip_jobs as J
 from strata.plans import trip_preset as P
 from tests.conftest import data_root
@@ -83,6 +85,15 @@ def test_silhouette_score_range(spark, d):
     assert r.clusters == 7 and -1 <= r.silhouette <= 1 and r.sample_rows == min(20000, r.sample_rows)
 
 
+def test_stored_silhouette_equals_a_fresh_one(spark, d):
+    job = J.ensure_sweep(J.trip_job(spark, d))
+    assert job.store.has("reports/final_silhouette")
+    stored = J.silhouette_score(spark, d).first()
+    rows = job.read("scaled").join(job.read("labels"), P.ID)
+    n, k, s = K.silhouette(sample_n(rows, P.SILHOUETTE_N, P.ID, P.SEED), P.FEATURES, "cluster", P.ID)
+    assert (stored.sample_rows, stored.clusters) == (n, k) and stored.silhouette == pytest.approx(s, abs=1e-12)
+
+
 def test_pca_laws(spark, d):
     var = pdf(J.pca_variance(spark, d)).sort_values("component")
     assert var.variance_ratio.is_monotonic_decreasing and var.variance_ratio.between(0, 1).all()
