@@ -557,6 +557,22 @@ def segment_hourly_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "hour_share_pct", F.col("trips") * 100.0 / F.sum("trips").over(Window.partitionBy("hour_of_day")))
 
 
+def drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup day and segment with each segment's share of the day.
+
+    Shows whether the segment mix holds steady through the period or drifts,
+    e.g. on weekends or holidays. Labelled trips meet their pickup time by
+    trip_id (a unique key, so the join has no hot key); the window runs over
+    the (day, segment) counts only.
+    """
+    job, labelled = _labelled(spark, data_dir)
+    days = job.read("cleaned").select(P.ID, F.to_date(P.PICKUP).alias("pickup_date"))
+    counts = (labelled.join(days, P.ID).groupBy("pickup_date", "cluster", "segment_label")
+              .agg(F.count(F.lit(1)).cast("bigint").alias("trips")))
+    return counts.withColumn(
+        "day_share_pct", F.col("trips") * 100.0 / F.sum("trips").over(Window.partitionBy("pickup_date")))
+
+
 def _lookup(spark, data_dir, name, max_rows=1_000_000):
     """A lookup table small enough to broadcast; its size is checked, not assumed."""
     df = read_table(spark, table_path(data_dir, name))

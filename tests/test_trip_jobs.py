@@ -165,3 +165,15 @@ def test_embedding_jobs(spark, d):
     assert set(km.cluster) == set(range(10))
     var = pdf(J.embedding_pca_variance(spark, d))
     assert len(var) == 2 and var.cumulative.iloc[-1] <= 1 + 1e-12
+
+
+def test_drift_by_day_covers_every_labelled_trip(spark, d):
+    drift = pdf(J.drift_by_day(spark, d))
+    labelled = J.label_all_trips(spark, d)
+    assert drift.trips.sum() == labelled.count()
+    per_day = drift.groupby("pickup_date").day_share_pct.sum()
+    assert np.allclose(per_day.to_numpy(), 100.0)
+    cleaned_days = {r[0] for r in J._cleaned(spark, d).select(F.to_date(P.PICKUP)).distinct().collect()}
+    assert set(drift.pickup_date) == cleaned_days
+    sizes = pdf(J.full_segment_sizes(spark, d)).set_index("cluster").trips
+    assert (drift.groupby("cluster").trips.sum() == sizes.reindex(drift.groupby("cluster").trips.sum().index)).all()
