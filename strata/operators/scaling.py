@@ -92,3 +92,11 @@ def standard_scale(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ())
 def minmax_scale(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """(x - min) / (max - min) of each column from the observed range (a constant column becomes 0)."""
     return apply_scaler(df, fit_scaler(df, [], cols, order=list(cols)), keep=keep)
+
+
+def invert_scaler(df: DataFrame, params: ScalerParams, keep: Sequence[str] = ()) -> DataFrame:
+    """x * scale + center for fitted columns, the inverse of ``apply_scaler``; other columns unchanged."""
+    fitted = {c: (center, scale) for c, _, center, scale in params.rows}
+    exprs = [(F.col(c) * F.lit(fitted[c][1]) + F.lit(fitted[c][0])).alias(c) if c in fitted else F.col(c)
+             for c in params.order]
+    return df.select(*keep, *exprs)

@@ -20,8 +20,9 @@ from strata.operators import clustering as K
 from strata.operators import evaluation as E
 from strata.operators import features as FE
 from strata.operators import profiling as PR
-from strata.operators.common import spread
+from strata.operators.common import order_index, spread
 from strata.operators.sampling import sample_n
+from strata.operators.scaling import invert_scaler
 from strata.operators.scaling import scaling_check as scaled_check
 from strata.plans import trip_preset as P
 from strata.plans import trips as T
@@ -557,6 +558,32 @@ def segment_hourly_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "hour_share_pct", F.col("trips") * 100.0 / F.sum("trips").over(Window.partitionBy("hour_of_day")))
 
 
+def segment_centres_original_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each final centre in the units of the trips, beside its segment's mean, per measure.
+
+    Centres are mapped back through the stored scaler and, for the log
+    features, ``expm1``. For the flags and the hour the centre is the mean of
+    the segment's rows; for miles, fare and duration it is the back-transformed
+    mean of log values, which sits below the plain mean when a segment's
+    values are spread out.
+    """
+    job = ensure(trip_job(spark, data_dir), "segments")
+    model = job.stored_model()
+    params = load_scaler(spark, job.store.path("scaler"))
+    centres = spark.createDataFrame(
+        [(i, *[float(v) for v in model.centers[i]]) for i in range(model.k)],
+        "cluster int, " + ", ".join(f"`{f}` double" for f in model.features))
+    unscaled = invert_scaler(centres, params, keep=["cluster"])
+    at = [F.struct(F.lit(c).alias("measure"),
+                   (F.expm1(F.col(f"log_{c}")) if c in P.LOG_COLS else F.col(c)).alias("centre"))
+          for c in P.PROFILE_COLS]
+    means = [F.struct(F.lit(c).alias("measure"), F.col(f"{c}_mean").alias("row_mean")) for c in P.PROFILE_COLS]
+    segs = job.read("segments").select("cluster", "segment_label", F.inline(F.array(*means)))
+    return (unscaled.select("cluster", F.inline(F.array(*at))).join(segs, ["cluster", "measure"])
+            .orderBy("cluster", order_index(P.PROFILE_COLS, "measure"))
+            .select("cluster", "segment_label", "measure", "centre", "row_mean"))
+
+
 def drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per pickup day and segment with each segment's share of the day.
 

@@ -10,7 +10,7 @@ from strata.operators import cleaning as C
 from strata.operators import features as FE
 from strata.operators import profiling as PR
 from strata.operators.evaluation import label_segments
-from strata.operators.scaling import apply_scaler, fit_scaler
+from strata.operators.scaling import apply_scaler, fit_scaler, invert_scaler
 from strata.plans import trip_preset as P
 
 SEVEN = [1.0, 2.0, 2.0, 3.0, 5.0, 8.0, 40.0]
@@ -145,3 +145,12 @@ def test_decimal_ties_round_to_even(spark):
     tie_high = PR.describe(frame(spark, "x", [1.21, 1.22]), ["x"]).first()
     assert tie_low.q50 == 11.9 and tie_high.q50 == 1.22
     assert tie_low.mean == 11.9 and tie_high.mean == 1.22
+
+
+def test_invert_scaler_round_trip(spark):
+    rows = [(0, 1.0, 5.0, 1), (1, 2.0, 5.0, 0), (2, 40.0, 5.0, 1), (3, -3.5, 5.0, None)]
+    df = spark.createDataFrame(rows, "id bigint, a double, b double, f int")
+    params = fit_scaler(df, ["a"], ["b"], order=["a", "b", "f"])
+    back = invert_scaler(apply_scaler(df, params, keep=["id"]), params, keep=["id"]).orderBy("id").collect()
+    assert [r.a for r in back] == pytest.approx([r[1] for r in rows], abs=1e-12)
+    assert [r.b for r in back] == [5.0] * 4 and [r.f for r in back] == [r[3] for r in rows]

@@ -177,3 +177,13 @@ def test_drift_by_day_covers_every_labelled_trip(spark, d):
     assert set(drift.pickup_date) == cleaned_days
     sizes = pdf(J.full_segment_sizes(spark, d)).set_index("cluster").trips
     assert (drift.groupby("cluster").trips.sum() == sizes.reindex(drift.groupby("cluster").trips.sum().index)).all()
+
+
+def test_centres_in_original_units(spark, d):
+    got = pdf(J.segment_centres_original_units(spark, d))
+    assert len(got) == 7 * len(P.PROFILE_COLS)
+    linear = got[~got.measure.isin(P.LOG_COLS)]
+    # refined centres are the means of their rows, and unscaling is linear outside the log features
+    assert np.allclose(linear.centre, linear.row_mean, rtol=1e-9, atol=1e-9)
+    logged = got[got.measure.isin(P.LOG_COLS)]
+    assert (logged.centre <= logged.row_mean * (1 + 1e-9) + 1e-9).all() and (logged.centre > 0).all()
