@@ -58,10 +58,14 @@ def _distinct_counts(df: DataFrame, cols: Sequence[str]) -> dict[str, int]:
     """
     if not cols:
         return {}
-    long = df.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), _as_text(df, c).alias("value")) for c in cols])))
-    per_value = long.filter(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_c"))
-    return {r.column_name: int(r["count"]) for r in per_value.groupBy("column_name").count().collect()}
+    per_value = _text_long(df, cols).groupBy("i", "value").agg(F.count(F.lit(1)).alias("_c"))
+    return {cols[r.i]: int(r["count"]) for r in per_value.groupBy("i").count().collect()}
+
+
+def _text_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Non-null (i, value) rows with each value as text: one array per row, exploded."""
+    return df.select(F.array(*[_as_text(df, c) for c in cols]).alias("_t")).select(
+        F.posexplode("_t").alias("i", "value")).filter(F.col("value").isNotNull())
 
 
 def _distinct_estimates(df: DataFrame, cols: Sequence[str], rsd: float) -> dict[str, int]:
@@ -70,10 +74,9 @@ def _distinct_estimates(df: DataFrame, cols: Sequence[str], rsd: float) -> dict[
     Grouping the unpivoted values keeps one sketch per task and column; a
     wide aggregate would carry every column's sketch in every row's buffer.
     """
-    long = df.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), _as_text(df, c).alias("value")) for c in cols])))
-    est = long.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("_d"))
-    return {r.column_name: int(r._d) for r in est.collect()}
+    est = _text_long(df, cols).groupBy("i").agg(F.approx_count_distinct("value", rsd).alias("_d"))
+    got = {cols[r.i]: int(r._d) for r in est.collect()}
+    return {c: got.get(c, 0) for c in cols}
 
 
 def column_overview(df: DataFrame, id_col: str, approximate: bool = False, rsd: float = 0.01,

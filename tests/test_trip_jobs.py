@@ -187,3 +187,15 @@ def test_centres_in_original_units(spark, d):
     assert np.allclose(linear.centre, linear.row_mean, rtol=1e-9, atol=1e-9)
     logged = got[got.measure.isin(P.LOG_COLS)]
     assert (logged.centre <= logged.row_mean * (1 + 1e-9) + 1e-9).all() and (logged.centre > 0).all()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_overview_counts_match_duckdb(spark, folder):
+    import duckdb
+
+    path = os.path.join(data_root(), folder, "trips.parquet")
+    got = {r.column_name: (r.nulls, r.distinct_values) for r in J.column_overview(spark, os.path.dirname(path)).collect()}
+    con = duckdb.connect()
+    for c, counts in got.items():
+        want = con.execute(f"SELECT count(*) - count(\"{c}\"), count(DISTINCT \"{c}\") FROM read_parquet('{path}')").fetchone()
+        assert counts == tuple(want), c
