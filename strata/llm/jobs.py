@@ -7,16 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.decontamination import find_leaks
 from strata.llm.packing import pack_documents
 from strata.llm.quality_rules import judge
-from strata.llm.storage import new_folder
+from strata.llm.storage import new_folder, ship_package
 from strata.llm.token_planes import read_tokens, write_tokens
+from strata.llm.toxicity import Decoder, character_model, held_out, learn_evidence, score_toxicity
 from strata.llm.web_archive import payload_chunks, read_archives, write_archives
 from strata.llm.web_text import extract_text
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Table ``name`` of the folder."""
+    """Table ``name`` of the folder, for jobs whose tasks need this package."""
+    ship_package(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -61,3 +64,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "n_stop_words", "n_lines",
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from four fifths of the labels and score every document."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    decoder = Decoder(character_model(docs))
+    evidence = learn_evidence(docs, labels.where(~held_out(F.col("doc_id"))), decoder)
+    return score_toxicity(docs, decoder, evidence).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and its edit distance."""
+    return find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

@@ -79,19 +79,20 @@ def text_counts(docs: DataFrame) -> DataFrame:
             lambda w, i: F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2)),
         ),
     })
-    # Sorting longs whose low bits hold the position brings equal windows together.
-    bits = F.length(F.bin(F.size("_windows")))
-    place = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
+    # Window hashes whose low bits give way to the position: sorting brings equal windows together.
+    place = F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(F.size("_windows")))) - 1
 
     def same(x: Column, y: Column) -> Column:
         def window(key: Column) -> Column:
             return F.get("_windows", key.bitwiseAND(F.col("_place")).cast("int"))
 
-        return F.coalesce((x.bitwiseXOR(y) <= F.col("_place")) & (x.bitwiseXOR(y) >= 0) & (window(x) == window(y)), F.lit(False))
+        return F.coalesce(x.bitwiseXOR(y).between(0, F.col("_place")) & (window(x) == window(y)), F.lit(False))
 
     return (
-        counted.withColumns({"_bits": bits, "_place": place})
-        .withColumn("_keys", F.sort_array(F.transform("_windows", lambda h, i: F.call_function("shiftleft", h, F.col("_bits")).bitwiseOR(i.cast("long")))))
+        counted.withColumn("_place", place)
+        .withColumn("_keys", F.sort_array(F.transform(
+            "_windows", lambda h, i: h.bitwiseAND(F.bitwise_not(F.col("_place"))).bitwiseOR(i.cast("long")),
+        )))
         .withColumn("_found", F.sort_array(F.transform(
             F.filter("_keys", lambda k, j: same(k, F.get("_keys", j + 1)) | same(k, F.get("_keys", j - 1))),
             lambda k: k.bitwiseAND(F.col("_place")).cast("int"),
@@ -100,7 +101,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
             F.transform("_found", lambda p, j: F.least(F.lit(3), F.coalesce(F.get("_found", j + 1), p + 3) - p)),
             F.lit(0).cast("long"), lambda total, n: total + n,
         ))
-        .drop("_words", "_lines", "_windows", "_bits", "_place", "_keys", "_found")
+        .drop("_words", "_lines", "_windows", "_place", "_keys", "_found")
     )
 
 

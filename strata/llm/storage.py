@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -38,3 +40,19 @@ def create_file(folder: str, stem: str, suffix: str):
     files, inner = file_system(path)
     files.create_dir(inner.rpartition("/")[0], recursive=True)
     return path, files.open_output_stream(inner)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Give the executors this package, once per application, so that it need not be installed there."""
+    context = spark.sparkContext
+    if context.applicationId not in _SHIPPED:
+        package = Path(__file__).resolve().parents[1]
+        path = f"{tempfile.mkdtemp(prefix='strata-')}/{package.name}-package.zip"
+        with zipfile.ZipFile(path, "w") as packed:
+            for file in sorted(package.rglob("*.py")):
+                packed.write(file, file.relative_to(package.parent))
+        context.addPyFile(path)
+        _SHIPPED.add(context.applicationId)

@@ -18,11 +18,15 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 # A fixed random 64-bit number for each byte value.
-_BYTE_CODES = np.random.default_rng(20).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BYTE_CODES = np.random.default_rng(20).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 SEPARATOR = np.zeros(256, bool)
 SEPARATOR[[32, 9, 10, 11, 12, 13]] = True
 
+# Everything but letters: ASCII letters, and all bytes of characters beyond ASCII, make up words.
+NOT_LETTER = np.ones(256, bool)
+NOT_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijective scrambling of 64-bit numbers, so that every output bit depends on every input bit."""
@@ -71,15 +75,18 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes."""
-        return span_hashes(_BYTE_CODES[self.data], self.start, self.end)
+        return span_hashes(BYTE_CODES[self.data], self.start, self.end)
+
 
+def split_words(texts: pa.Array, lower_ascii: bool = False, separator: np.ndarray = SEPARATOR) -> Words:
+    """Find the words of all texts of a batch; optionally with A-Z turned into a-z.
 
-def split_words(texts: pa.Array, lower_ascii: bool = False) -> Words:
-    """Find the words of all texts of a batch; optionally with A-Z turned into a-z."""
+    ``separator`` tells for each byte value whether it stands between words.
+    """
     data, at = text_bytes(texts)
     if lower_ascii:
         data = data + ((data >= 65) & (data <= 90)) * np.uint8(32)
-    inside = ~SEPARATOR[data]
+    inside = ~separator[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
