@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from strata.llm.decontamination import find_leaks
 from strata.llm.packing import pack_documents
-from strata.llm.quality_rules import judge
+from strata.llm.quality_rules import SPACE, judge
+from strata.llm.repeats import cut_repeats
 from strata.llm.storage import new_folder, ship_package
 from strata.llm.token_planes import read_tokens, write_tokens
 from strata.llm.toxicity import Decoder, character_model, held_out, learn_evidence, score_toxicity
@@ -79,3 +80,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and its edit distance."""
     return find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut passages of 20 words and more that occur earlier, and sum up what each document keeps."""
+    left = cut_repeats(table(spark, data_dir, "documents").select("doc_id", "text"))
+    text = F.btrim(F.coalesce("text", F.lit("")), F.lit(" \t\n\x0b\f\r"))
+    kept = F.sha2(F.regexp_replace(text, SPACE, " ").cast("binary"), 256)
+    return left.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
