@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.words import NOT_LETTER, span_hashes, split_words
+from strata.llm.words import NOT_LETTER, small_batches, span_hashes, split_words
 
 NOT_WORD = NOT_LETTER.copy()
 NOT_WORD[48:58] = False
@@ -145,7 +145,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rate: float = 0.2, block_c
 
     def search(pieces: Pieces):
         def run(batches):
-            for batch in batches:
+            for batch in small_batches(batches):
                 found = find_items(batch.column("text"), pieces)
                 doc_ids = batch.column("doc_id")
                 yield pa.RecordBatch.from_arrays(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.decontamination import find_leaks
+from strata.llm.near_duplicates import near_duplicates
 from strata.llm.packing import pack_documents
 from strata.llm.quality_rules import SPACE, judge
 from strata.llm.repeats import cut_repeats
@@ -88,3 +89,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     text = F.btrim(F.coalesce("text", F.lit("")), F.lit(" \t\n\x0b\f\r"))
     kept = F.sha2(F.regexp_replace(text, SPACE, " ").cast("binary"), 256)
     return left.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_duplicates(table(spark, data_dir, "documents"))

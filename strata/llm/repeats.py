@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.llm.storage import new_folder
-from strata.llm.words import Words, mix, ragged, span_hashes, split_words, text_bytes
+from strata.llm.words import Words, mix, ragged, small_batches, span_hashes, split_words, text_bytes
 
 #: Words of the shortest passage that counts as a repeat.
 WINDOW = 20
@@ -167,7 +167,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
 
     def group(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             words = split_words(batch.column("text"))
             hashes = words.hashes()
             key, first, count = groups(words, hashes)
@@ -199,7 +199,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     single = single.agg(F.collect_list(F.struct("start", "count")).alias("groups"))
 
     def split(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             words = split_words(batch.column("text"))
             row, start, count = listed(batch.column("groups"))
             at = ragged(words.first[row] + start, count)
@@ -247,7 +247,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     schema = T.StructType([*docs.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
 
     def cut(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch.column("text")
             left, n_words, n_removed = cut_texts(texts, *listed(batch.column("_cuts")))
             if texts.null_count:

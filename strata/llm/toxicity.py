@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.words import BYTE_CODES, NOT_LETTER, Words, span_hashes, split_words
+from strata.llm.words import BYTE_CODES, NOT_LETTER, Words, small_batches, span_hashes, split_words
 
 # What a written character may stand for, besides itself.
 LEET = {
@@ -44,7 +44,7 @@ def character_model(docs: DataFrame) -> np.ndarray:
 
     def count(batches):
         total = np.zeros(SIZE**3, np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             words = split_words(batch.column("text"))
             symbols = _SYMBOL[words.data[(words.data < 128) | (words.data >= 192)]]
             symbols = np.concatenate([[GAP, GAP], symbols, [GAP, GAP]])
@@ -194,7 +194,7 @@ def learn_evidence(
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def count_toxic(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             hashes, _ = once_per_text(*features(batch.column("text"), decoder))
             found, n = np.unique(hashes, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["feature", "n"])
@@ -210,7 +210,7 @@ def learn_evidence(
 
     def count_clean(batches):
         total = np.zeros(len(known.hashes), np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             hashes, rows = features(batch.column("text"), decoder)
             at, which = known.find(hashes)
             which, _ = once_per_text(which, rows[at])
@@ -239,7 +239,7 @@ def score_toxicity(docs: DataFrame, decoder: Decoder, evidence: Evidence, even:
     """
 
     def score(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             hashes, rows = features(batch.column("text"), decoder)
             at, which = evidence.find(hashes)
             which, row = once_per_text(which, rows[at])

@@ -7,6 +7,7 @@ found on the bytes of a whole Arrow batch without a Python step per text.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,6 +58,20 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches with a ``text`` column into ones of about ``size`` bytes of text, or a single text.
+
+    The numpy arrays made from a batch take several times its size.
+    """
+    for batch in batches:
+        at = text_bytes(batch.column("text"))[1]
+        row = 0
+        while row < batch.num_rows:
+            end = max(row + 1, int(np.searchsorted(at, at[row] + size, "right")) - 1)
+            yield batch.slice(row, end - row)
+            row = end
+
+
 @dataclass
 class Words:
     """Words of a batch of texts: byte positions, and the number of the first word of each text."""
