@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.decontamination import find_leaks
+from strata.llm.language import label_documents, learn_languages
 from strata.llm.near_duplicates import near_duplicates
 from strata.llm.packing import pack_documents
 from strata.llm.quality_rules import SPACE, judge
@@ -94,3 +95,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_duplicates(table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn languages from four fifths of the documents and predict them for all."""
+    docs = table(spark, data_dir, "documents")
+    model = learn_languages(docs.where(~held_out(F.col("doc_id"))))
+    return label_documents(docs, model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "mixed"
+    )

@@ -25,6 +25,10 @@ STOP_WORDS = (
     "le les et des du est dans au pour sur par une qui pas ne"
 ).split()
 
+COUNTS = (
+    "n_words", "word_chars", "n_symbols", "n_stop_words", "n_lines", "n_dup_lines", "n_repeat_words",
+)
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -88,7 +92,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
 
         return F.coalesce(x.bitwiseXOR(y).between(0, F.col("_place")) & (window(x) == window(y)), F.lit(False))
 
-    return (
+    counted = (
         counted.withColumn("_place", place)
         .withColumn("_keys", F.sort_array(F.transform(
             "_windows", lambda h, i: h.bitwiseAND(F.bitwise_not(F.col("_place"))).bitwiseOR(i.cast("long")),
@@ -101,8 +105,9 @@ def text_counts(docs: DataFrame) -> DataFrame:
             F.transform("_found", lambda p, j: F.least(F.lit(3), F.coalesce(F.get("_found", j + 1), p + 3) - p)),
             F.lit(0).cast("long"), lambda total, n: total + n,
         ))
-        .drop("_words", "_lines", "_windows", "_place", "_keys", "_found")
     )
+    # Passing through a generator keeps filters on the counts from computing them again.
+    return counted.select(*(c for c in docs.columns if c not in COUNTS), F.inline(F.array(F.struct(*COUNTS))))
 
 
 def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, least_words: int = 50) -> DataFrame:
