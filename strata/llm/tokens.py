@@ -27,7 +27,7 @@ class TokenEncoder:
     pieces remembered between batches.
     """
 
-    def __init__(self, path: str, end_id: int, keep: int = 1_200_000):
+    def __init__(self, path: str, end_id: int, keep: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.end = array("I", [end_id]).tobytes()
