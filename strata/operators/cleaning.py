@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,15 +110,15 @@ def rule_audit(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def dedupe(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     """Keep the row with the lowest ``order_by`` per key; NULL keys are equal.
 
-    Written as an aggregate of ``min(struct(order_by, ...))`` rather than a
-    window: the aggregate combines map-side, so a key holding a large share of
-    all rows shrinks to one row per task before the shuffle instead of landing
-    whole in one task.
+    Keys that occur more than once are found with a hash aggregate of the keys
+    alone. Only their rows are compared; all other rows pass unsorted.
     """
     rest = [c for c in df.columns if c not in keys and c != order_by]
-    picked = df.groupBy(*keys).agg(F.min(F.struct(order_by, *rest)).alias("_first"))
-    out = picked.select(*keys, "_first.*")
-    return out.select(*df.columns)
+    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")).filter("_copies > 1")
+    repeated = counted.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)])
+    copies = df.join(repeated, same, "left_semi").groupBy(*keys).agg(F.min(F.struct(order_by, *rest)).alias("_first"))
+    return df.join(repeated, same, "left_anti").unionByName(copies.select(*keys, "_first.*").select(*df.columns))
 
 
 def duplicate_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:

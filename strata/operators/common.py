@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,22 +39,3 @@ def order_index(names: Sequence[str], col: str = "column_name") -> Column:
     for i, n in reversed(list(enumerate(names))):
         expr = F.when(F.col(col) == F.lit(n), F.lit(i)).otherwise(expr)
     return expr
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a thinly split input over the cluster before heavy per-row work.
-
-    A small table stored as one Parquet row group is read by a single task;
-    repartitioning it round-robin lets every core share the work, and the
-    spread copy is kept (memory, then disk) for the further passes that
-    profiling and fitting make over it. Only inputs with fewer splits than
-    the default parallelism are spread, so the copy is bounded by that many
-    splits of ``spark.sql.files.maxPartitionBytes``; an input with enough
-    splits is returned unchanged and large tables pay no shuffle. Spark's
-    cache manager recognises the same read, so every job reading the table
-    in the session shares one copy.
-    """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want).persist(StorageLevel.MEMORY_AND_DISK)

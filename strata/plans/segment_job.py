@@ -32,7 +32,6 @@ from strata.operators.clustering import (
     pca_fit,
     silhouette_multi,
 )
-from strata.operators.common import spread
 from strata.operators.evaluation import cluster_sizes, size_balance
 from strata.operators.sampling import sample_n
 from strata.operators.scaling import scaling_check
@@ -94,7 +93,7 @@ class SegmentJob:
                 d.result()
 
     def raw(self) -> DataFrame:
-        return spread(read_trips(self.spark, self.trips_path))
+        return read_trips(self.spark, self.trips_path)
 
     def stored_model(self) -> ClusterModel:
         return load_model(self.spark, self.store.path("model"), expect_features=P.FEATURES)
@@ -123,8 +122,6 @@ class SegmentJob:
         """Stage 1: shape, overview, distributions, skew, correlations, outliers, top values, volumes."""
         raw = self.raw()
         prof = T.with_duration(raw)
-        if raw.storageLevel.useMemory or raw.storageLevel.useDisk:
-            raw.count()  # fill the spread copy once, before the reports share it
         self._reports({
             "table_shape": lambda: PR.table_shape(raw),
             "column_overview": lambda: PR.column_overview(raw, P.ID),
@@ -144,7 +141,8 @@ class SegmentJob:
     def clean(self) -> None:
         """Stage 2: store the cleaned table and the cleaning reports."""
         raw = self.raw()
-        res = T.clean_trips(raw, self.variant)
+        write_stage(T.deduplicated(raw, self.variant), self.store.path("deduped"))
+        res = T.finish_cleaning(self.read("deduped"), self.variant)
         write_stage(res.cleaned, self.store.path("cleaned"))
         self._reports({
             "rule_audit": lambda: C.rule_audit(T.with_duration(raw), P.RULES),

@@ -20,7 +20,7 @@ from strata.operators import clustering as K
 from strata.operators import evaluation as E
 from strata.operators import features as FE
 from strata.operators import profiling as PR
-from strata.operators.common import order_index, spread
+from strata.operators.common import order_index
 from strata.operators.sampling import sample_n
 from strata.operators.scaling import invert_scaler
 from strata.operators.scaling import scaling_check as scaled_check
@@ -28,8 +28,8 @@ from strata.plans import trip_preset as P
 from strata.plans import trips as T
 from strata.plans.segment_job import SegmentJob
 from strata.sources.models import load_model, load_scaler
-from strata.sources.store import file_signature, fingerprint, shared_dir
-from strata.sources.tables import read_table, read_trips, table_path, write_stage
+from strata.sources.store import fingerprint, shared_dir
+from strata.sources.tables import file_signature, read_table, read_trips, table_path, write_stage
 
 _STORE_VERSION = "1"
 
@@ -40,7 +40,7 @@ _STORE_VERSION = "1"
 def trip_job(spark: SparkSession, data_dir: str, variant: str = "script", **params) -> SegmentJob:
     """The segmentation job for ``<data_dir>/trips.parquet`` with its store in the checkpoint folder."""
     path = table_path(data_dir, "trips")
-    key = fingerprint(_STORE_VERSION, file_signature(path), variant, sorted(params.items()))
+    key = fingerprint(_STORE_VERSION, file_signature(spark, path), variant, sorted(params.items()))
     return SegmentJob(spark, path, f"{shared_dir(spark)}/strata-stages/{key}", variant=variant, **params)
 
 
@@ -71,7 +71,7 @@ def ensure_sweep(job: SegmentJob) -> SegmentJob:
 
 
 def _raw(spark, data_dir):
-    return spread(read_trips(spark, table_path(data_dir, "trips")))
+    return read_trips(spark, table_path(data_dir, "trips"))
 
 
 def _profiled(spark, data_dir):
@@ -306,6 +306,11 @@ def feature_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.feature_distribution(_features(spark, data_dir), P.FEATURES, 10, 50)
 
 
+def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample std, minimum, quartiles and maximum of the seven features, to three decimals."""
+    return PR.describe(_features(spark, data_dir), P.FEATURES, 3)
+
+
 def sample_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded sample of min(300000, rows) trips with their 1-based rank."""
     return sample_n(_raw(spark, data_dir).select(P.ID), P.SAMPLE_N, P.ID, P.SEED)
@@ -344,6 +349,11 @@ def scaled_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.unionByName(after).select("column_name", "stage", "bin", "bin_lo", "bin_hi", "count")
 
 
+def scaled_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scaled feature: value counts if at most ten values, else a fifty-bin histogram."""
+    return PR.feature_distribution(_stage(spark, data_dir, "scaled").read("scaled"), P.FEATURES, 10, 50)
+
+
 # stage 5: model ----------------------------------------------------------------------
 
 
@@ -517,9 +527,8 @@ def segment_trips_inline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_segment_trips(spark: SparkSession, data_dir: str, stages=(5, 6)) -> DataFrame:
-    """Rerun the chosen stages (default 5 and 6) on the stored output of an earlier run."""
-    job = ensure_sweep(ensure(trip_job(spark, data_dir), "labels"))
-    return job.run(stages)
+    """Rerun the chosen stages (default 5 and 6) on the stored output of an earlier run; fail without one."""
+    return trip_job(spark, data_dir).run(stages)
 
 
 # all cleaned trips -------------------------------------------------------------------
@@ -548,6 +557,30 @@ def full_segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("share_pct", F.col("trips") * 100.0 / F.sum("trips").over(Window.partitionBy(F.lit(1))))
 
 
+def segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fares, tips and driver pay per segment over all cleaned trips, as recorded before the caps."""
+    _, labelled = _labelled(spark, data_dir)
+    money = _raw(spark, data_dir).select(P.ID, "base_passenger_fare", "tips", "driver_pay")
+    totals = labelled.select(P.ID, "cluster", "segment_label").join(money, P.ID).groupBy("cluster", "segment_label").agg(
+        F.count(F.lit(1)).cast("bigint").alias("trips"), F.sum("base_passenger_fare").alias("fare_total"),
+        F.sum("tips").alias("tips_total"), F.sum("driver_pay").alias("driver_pay_total"))
+    all_fares = F.sum("fare_total").over(Window.partitionBy(F.lit(1)))
+    return totals.select(
+        "cluster", "segment_label", "trips", "fare_total",
+        F.try_divide(F.col("fare_total") * 100.0, all_fares).alias("fare_share_pct"),
+        (F.col("fare_total") / F.col("trips")).alias("fare_per_trip"), "tips_total", "driver_pay_total")
+
+
+def late_records(spark: SparkSession, data_dir: str, month: str = "2022-01-01") -> DataFrame:
+    """Records per licensee with a pickup before the month of the file; the records themselves are stored."""
+    raw = _raw(spark, data_dir)
+    late = F.col(P.PICKUP) < F.lit(month).cast("timestamp_ntz")
+    write_stage(raw.where(late), trip_job(spark, data_dir).store.path("late_records"))
+    counts = raw.groupBy("hvfhs_license_num").agg(
+        F.count(F.lit(1)).cast("bigint").alias("records"), F.count_if(late).cast("bigint").alias("late"))
+    return counts.withColumn("late_pct", F.col("late") * 100.0 / F.col("records"))
+
+
 def segment_hourly_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per pickup hour and segment with each segment's share of the hour."""
     job, labelled = _labelled(spark, data_dir)
@@ -675,7 +708,7 @@ def base_license_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _embedding_rows(spark, data_dir, dims=64):
-    emb = spread(read_table(spark, table_path(data_dir, "embeddings")))
+    emb = read_table(spark, table_path(data_dir, "embeddings"))
     v = F.col("embedding")
     ok = (F.size(v) == dims) & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x))
     return emb.filter(v.isNotNull() & ok).select(
@@ -713,17 +746,17 @@ _LINE_MEASURES = ["l_quantity", "l_extendedprice", "l_discount", "l_tax"]
 
 def lineitem_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric summary of the line-item measures."""
-    return PR.numeric_summary(spread(read_table(spark, table_path(data_dir, "lineitem"))), _LINE_MEASURES)
+    return PR.numeric_summary(read_table(spark, table_path(data_dir, "lineitem")), _LINE_MEASURES)
 
 
 def orders_weekday_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per weekday of the order date, Monday to Sunday."""
-    return PR.volume_by_weekday(spread(read_table(spark, table_path(data_dir, "orders"))), "o_orderdate", "orders")
+    return PR.volume_by_weekday(read_table(spark, table_path(data_dir, "orders")), "o_orderdate", "orders")
 
 
 def lineitem_skew_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise correlations of the line-item measures with each first column's skewness and kurtosis."""
-    li = spread(read_table(spark, table_path(data_dir, "lineitem")))
+    li = read_table(spark, table_path(data_dir, "lineitem"))
     corr = PR.correlation_matrix(li, _LINE_MEASURES)
     moments = PR.skew_kurtosis(li, _LINE_MEASURES).select(
         F.col("column_name").alias("col_a"), F.col("skewness").alias("skew_a"), F.col("kurtosis").alias("kurt_a"))

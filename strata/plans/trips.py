@@ -62,7 +62,11 @@ def clean_trips(raw: DataFrame, variant: str = "script") -> Cleaned:
     """
     if variant not in ("script", "inline"):
         raise ValueError(f"unknown cleaning variant {variant!r}")
-    deduped = deduplicated(raw, variant)
+    return finish_cleaning(deduplicated(raw, variant), variant)
+
+
+def finish_cleaning(deduped: DataFrame, variant: str) -> Cleaned:
+    """What follows the dedupe: caps and (script variant) the null drop."""
     caps = C.fit_caps(deduped, P.CAPPED, P.CAP_Q)
     capped = C.apply_caps(deduped, caps)
     cleaned = C.drop_incomplete(capped) if variant == "script" else capped

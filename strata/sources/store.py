@@ -9,7 +9,6 @@ that every executor and a restarted driver can read.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import SparkSession
 
@@ -35,19 +34,6 @@ def fingerprint(*parts: object) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
-def file_signature(path: str) -> str:
-    """Size and modification time of a local input, so a changed input gets a new store."""
-    if "://" in path or not os.path.exists(path):
-        return path
-    total, latest = 0, 0.0
-    for root, _, files in os.walk(path) if os.path.isdir(path) else [("", [], [path])]:
-        for f in files:
-            st = os.stat(os.path.join(root, f) if root else f)
-            total += st.st_size
-            latest = max(latest, st.st_mtime)
-    return f"{os.path.abspath(path)}:{total}:{latest}"
-
-
 class StageStore:
     """Named stage outputs under one root folder.
 
@@ -55,8 +41,6 @@ class StageStore:
     an earlier run left it there (a ``_SUCCESS`` marker or a stored model).
     """
 
-    STAGES = ("cleaned", "features", "scaled", "scaler", "sweep", "model", "labels")
-
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")

@@ -6,8 +6,6 @@ pushdown reach the scan; nothing here materialises data on the driver.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -46,18 +44,31 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's FileSystem and Path for a path or URI; a path without a scheme is on the default one."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Existence check through Hadoop's FileSystem, so object stores work too."""
-    if path.startswith("file:"):
-        return os.path.exists("/" + path[len("file:"):].lstrip("/"))
-    if "://" not in path:
-        return os.path.exists(path)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
+def file_signature(spark: SparkSession, path: str) -> str:
+    """The path with the number, total size and latest time stamp of its files, on any file system."""
+    fs, hpath = hadoop_path(spark, path)
+    if not fs.exists(hpath):
+        return path
+    files, number, size, latest = fs.listFiles(hpath, True), 0, 0, 0
+    while files.hasNext():
+        status = files.next()
+        number, size = number + 1, size + status.getLen()
+        latest = max(latest, status.getModificationTime())
+    return f"{fs.makeQualified(hpath).toString()}:{number}:{size}:{latest}"
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read one Parquet table; a missing path fails before any work."""
     if not path_exists(spark, path):
