@@ -6,11 +6,15 @@ truncated to 16 bits. Sketches of a union are the maxima of the registers, and
 two sketches agree in a register about as often as the sets are similar.
 
 Documents with equal sets are one class. Classes that agree in all registers
-of a band meet in a bucket. Nothing compares all pairs of a bucket: in each
-round its members are compared with a few of them, the pivots, while members
-of the same component need no comparison. The likelihood of the registers
-rules out most pairs, full sets confirm the rest, and rounds go on until every
-bucket is settled.
+of a band meet in a bucket. Nothing compares all pairs of a bucket: its members
+are compared with a pivot, and members of the same component need no
+comparison. The likelihood of the registers rules out most pairs, and full sets
+confirm the rest.
+
+Two such passes link nearly all copies. What keeps a bucket open after them is
+mostly texts that share a common passage but not enough else. Their classes meet
+anew in buckets of single shingles, the rarest of each set, where two similar
+sets cannot miss each other and a common passage brings nobody together.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.storage import new_folder
@@ -34,6 +38,8 @@ _FACTORS = np.random.default_rng(5).integers(0, 1 << 63, REGISTERS, dtype=np.uin
 #: Shingle hashes have 50 bits; the 14 bits above them number the texts of a block.
 _HASH = np.uint64((1 << 50) - 1)
 _TEXTS = 1 << 14
+#: Counters of shingle hashes, by which rare ones are told from common ones.
+_COUNTERS = 22
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -124,17 +130,106 @@ def describe_sets(docs: DataFrame) -> DataFrame:
 
 
 def buckets(classes: DataFrame) -> DataFrame:
-    """A row for each class (id, sketch) and band: bucket, id."""
+    """A row for each class (id, n_shingles, sketch) and band: bucket, id, size, follow."""
 
     def band(batches):
         for batch in batches:
             registers = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint16).reshape(-1, REGISTERS // BAND, BAND)
             packed = np.ascontiguousarray(registers).view(np.uint64)[:, :, 0]
             key = mix(mix(packed) + np.arange(REGISTERS // BAND, dtype=np.uint64)[None, :])
-            ids = batch.column("id").take(pa.array(np.repeat(np.arange(batch.num_rows), key.shape[1])))
-            yield pa.RecordBatch.from_arrays([pa.array(key.ravel().view(np.int64)), ids], ["bucket", "id"])
+            rows = batch.select(["id", "n_shingles"]).take(pa.array(np.repeat(np.arange(batch.num_rows), key.shape[1])))
+            yield pa.RecordBatch.from_arrays([pa.array(key.ravel().view(np.int64)), *rows.columns], ["bucket", "id", "size"])
 
-    return classes.select("id", "sketch").mapInArrow(band, "bucket long, id long")
+    found = classes.select("id", "n_shingles", "sketch").mapInArrow(band, "bucket long, id long, size long")
+    return found.withColumn("follow", F.col("size"))
+
+
+def shingle_levels(texts: DataFrame) -> np.ndarray:
+    """How common shingles are in ``texts``: 0 for a counter that saw one, else rising with the logarithm.
+
+    The table has a fixed size, whatever the number of texts; shingles that
+    share a counter count as equally common.
+    """
+
+    def tally(batches):
+        total = np.zeros(1 << _COUNTERS, np.int64)
+        for small in small_batches(batches):
+            for at in range(0, small.num_rows, _TEXTS):
+                keys, _ = shingle_sets(small.slice(at, _TEXTS).column("text"))
+                total += np.bincount(((keys & _HASH) >> np.uint64(50 - _COUNTERS)).astype(np.int64), minlength=len(total))
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["counter", "n"])
+
+    seen = texts.select("text").mapInArrow(tally, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    seen = seen.where("n > 1").select(F.col("counter").cast("int"), F.least(F.lit(255), F.floor(6 * F.log2("n"))).cast("short").alias("level"))
+    table, levels = seen.toArrow(), np.zeros(1 << _COUNTERS, np.uint8)
+    levels[table.column("counter").to_numpy()] = table.column("level").to_numpy()
+    return levels
+
+
+def rare_shingle_buckets(texts: DataFrame, percent: int) -> DataFrame:
+    """Buckets of single shingles in which any two similar sets of ``texts`` (id, text) meet: bucket, id, size, follow.
+
+    With shingles ordered from rare to common, the first one that two similar
+    sets share stands early in both: all that they share is among the shingles
+    that ``follow`` in each set, itself included.
+    """
+    levels = shingle_levels(texts)
+
+    def rare(batches):
+        for small in small_batches(batches):
+            for at in range(0, small.num_rows, _TEXTS):
+                batch = small.slice(at, _TEXTS)
+                keys, sizes = shingle_sets(batch.column("text"))
+                level = levels[((keys & _HASH) >> np.uint64(50 - _COUNTERS)).astype(np.int64)].astype(np.uint64)
+                keys = np.sort(keys & ~_HASH | level << np.uint64(42) | keys & np.uint64((1 << 42) - 1))
+                text = (keys >> np.uint64(50)).astype(np.int64)
+                follow = sizes[text] - np.arange(len(keys)) + (np.cumsum(sizes) - sizes)[text]
+                # Level 0 stands for shingles of a single text.
+                early = (100 * follow >= percent * sizes[text]) & (keys & _HASH >= np.uint64(1 << 42))
+                text, follow = text[early], follow[early]
+                bucket = (keys[early] & _HASH).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(bucket), batch.column("id").take(pa.array(text)), pa.array(sizes[text]), pa.array(follow)],
+                    ["bucket", "id", "size", "follow"],
+                )
+
+    return texts.select("id", "text").mapInArrow(rare, "bucket long, id long, size long, follow long")
+
+
+def labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """``members`` with the component of each id: itself where ``labels`` has none."""
+    return members.drop("component").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+
+def leads(percent: int) -> Column:
+    """Whether enough shingles follow for a similar set that is no smaller; of two similar sets the smaller leads."""
+    return (100 + percent) * F.col("follow") >= 2 * percent * F.col("size")
+
+
+def unsettled(members: DataFrame, percent: int) -> DataFrame:
+    """Members of the buckets where sets of different components are still to be compared."""
+    groups = members.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.max(leads(percent)).alias("open")
+    )
+    return members.join(groups.where("low < high and open").select("bucket"), "bucket")
+
+
+def choose_pivots(members: DataFrame, percent: int, most: int, seed: int) -> DataFrame:
+    """Up to ``most`` leading members of each bucket: bucket, pivot, and its component, size and followers."""
+    slot = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(most))
+    chosen = members.where(leads(percent)).groupBy("bucket", slot.alias("slot")).agg(
+        F.min("id").alias("pivot"),
+        *(F.min_by(of, "id").alias(name) for of, name in (("component", "other"), ("size", "n_other"), ("follow", "m_other"))),
+    )
+    return chosen.drop("slot")
+
+
+def pivot_pairs(members: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
+    """Members and pivots of different components that can share enough to be similar: id, pivot, bands."""
+    enough = (100 + percent) * F.least("follow", "m_other") >= percent * (F.col("size") + F.col("n_other"))
+    met = members.join(pivots, "bucket").where("component != other").where(enough)
+    return met.groupBy("id", "pivot").agg(F.count("*").alias("bands"))
 
 
 def plausible(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
@@ -219,48 +314,39 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     classes = stored(
         named.join(sets.withColumnRenamed("doc_id", "id"), ["id", "a", "b"]).dropDuplicates(["id", "a", "b"]), "classes"
     )
-    placed = buckets(classes)
-    shared = placed.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("bucket")
-    members = stored(placed.join(shared, "bucket"), "members-0")
+    members = stored(unsettled(buckets(classes).withColumn("component", F.col("id")), percent), "members")
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
     texts = stored(docs.select("doc_id", "text").join(wanted, "doc_id").withColumnRenamed("doc_id", "id"), "texts")
 
-    labels, links = None, None
-    for round_ in count():
-        if labels is None:
-            labelled = members.withColumn("component", F.col("id"))
-        else:
-            labelled = members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        several = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        unsettled = stored(labelled.join(several.where("low < high").select("bucket"), "bucket"), f"open-{round_}")
-        if unsettled.isEmpty():
-            break
-        # One pivot a bucket in the first two rounds, then twice as many in each.
-        slot = F.pmod(F.xxhash64("id", F.lit(round_)), F.lit(1 << max(0, round_ - 1)))
-        pivots = unsettled.groupBy("bucket", slot.alias("slot")).agg(F.min("id").alias("pivot")).select("bucket", "pivot")
-        own = unsettled.select(F.col("bucket"), F.col("id").alias("pivot"), F.col("component").alias("other"))
-        pairs = (
-            unsettled.join(pivots.join(own, ["bucket", "pivot"]), "bucket")
-            .where("component != other")
-            .groupBy("id", "pivot")
-            .agg(F.count("*").alias("bands"))
-        )
-        if round_ == 0:
-            # First only the likeliest pivot of each member: most others turn out to be in the same component.
-            best = pairs.groupBy("id").agg(F.max("bands").alias("bands"))
-            pairs = pairs.join(best, ["id", "bands"]).groupBy("id").agg(F.min("pivot").alias("pivot"))
-        else:
-            members = unsettled.select("bucket", "id").join(
-                pivots.withColumnRenamed("pivot", "id"), ["bucket", "id"], "left_anti"
-            )
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
         likely = plausible(pairs.select("id", "pivot"), classes, percent / 100)
-        found = stored(confirmed(likely, texts, percent), f"links-{round_}")
-        if not found.isEmpty():
-            links = found if links is None else links.unionAll(found)
-            labels = components(links, labels, f"{folder}/components-{round_}")
+        return stored(confirmed(likely, texts, percent), f"links-{name}")
+
+    # First only the likeliest pivot of each member: most others turn out to be in the same component.
+    pairs = pivot_pairs(members, choose_pivots(members, percent, 1, 0), percent)
+    links = linked(pairs.groupBy("id").agg(F.max_by("pivot", "bands").alias("pivot")), "likeliest")
+    labels = components(links, None, f"{folder}/components-likeliest")
+
+    members = stored(unsettled(labelled(members, labels), percent), "members-again")
+    pivots = choose_pivots(members, percent, 1, 1)
+    links = links.unionAll(linked(pivot_pairs(members, pivots, percent), "pivots"))
+    labels = components(links, labels, f"{folder}/components-pivots")
+
+    compared = pivots.select("bucket", F.col("pivot").alias("id"))
+    left = unsettled(labelled(members.join(compared, ["bucket", "id"], "left_anti"), labels), percent)
+    left = stored(texts.join(left.select("id").distinct(), "id"), "texts-left")
+    members = labelled(stored(rare_shingle_buckets(left, percent), "rare"), labels)
+    for round_ in count(1):
+        members = stored(unsettled(members, percent), f"rare-{round_}")
+        if members.isEmpty():
+            break
+        pivots = choose_pivots(members, percent, 8**round_, round_)
+        links = links.unionAll(linked(pivot_pairs(members, pivots, percent), f"rare-{round_}"))
+        members = members.join(pivots.select("bucket", F.col("pivot").alias("id")), ["bucket", "id"], "left_anti")
+    if round_ > 1:
+        labels = components(links, labels, f"{folder}/components")
 
-    if labels is not None:
-        named = named.join(labels, "id", "left").withColumn("id", F.coalesce("component", "id"))
+    named = named.join(labels, "id", "left").withColumn("id", F.coalesce("component", "id"))
     result = sets.select("doc_id", "n_shingles", "a", "b").join(named.select("a", "b", "id"), ["a", "b"], "left")
     component = F.coalesce("id", "doc_id")
     return result.select(
