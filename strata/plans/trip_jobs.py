@@ -581,6 +581,35 @@ def late_records(spark: SparkSession, data_dir: str, month: str = "2022-01-01")
     return counts.withColumn("late_pct", F.col("late") * 100.0 / F.col("records"))
 
 
+def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record that cleaning leaves out, with the first reason that applies.
+
+    A reason is a broken rule, a copy of an earlier record (``kept_trip_id``) or
+    a missing value. The whole records are stored with their reasons, so
+    that cleaned and rejected records add up to the delivery.
+    """
+    checked = _profiled(spark, data_dir).withColumn("_rule", C.first_broken_rule(P.RULES))
+    firsts = checked.where("_rule IS NULL").groupBy(*P.DEDUPE_KEY).agg(
+        F.min(P.ID).alias("_first"), F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+    firsts = firsts.select("_first", *[F.col(k).alias(f"_{k}") for k in P.DEDUPE_KEY])
+    same = F.col("_rule").isNull()
+    for k in P.DEDUPE_KEY:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    kept_id = F.when(F.col("_first") < F.col(P.ID), F.col("_first"))
+    complete = F.lit(True)
+    for column, kind in checked.select(*P.CLEANED_COLUMNS).dtypes:
+        complete = complete & F.col(column).isNotNull()
+        if kind == "double":
+            complete = complete & ~F.isnan(column)
+    reason = (F.when(F.col("_rule").isNotNull(), F.concat(F.lit("rule "), F.col("_rule").cast("string")))
+              .when(kept_id.isNotNull(), "duplicate").when(~complete, "null"))
+    rejected = checked.join(firsts, same, "left").select(
+        *[F.col(c) for c in checked.columns if c != "_rule"], reason.alias("reason"), kept_id.alias("kept_trip_id"))
+    job = trip_job(spark, data_dir)
+    write_stage(rejected.where("reason IS NOT NULL"), job.store.path("rejected_trips"))
+    return job.read("rejected_trips").select(P.ID, "reason", "kept_trip_id")
+
+
 def segment_hourly_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per pickup hour and segment with each segment's share of the hour."""
     job, labelled = _labelled(spark, data_dir)
@@ -633,13 +662,9 @@ def drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
         "day_share_pct", F.col("trips") * 100.0 / F.sum("trips").over(Window.partitionBy("pickup_date")))
 
 
-def _lookup(spark, data_dir, name, max_rows=1_000_000):
-    """A lookup table small enough to broadcast; its size is checked, not assumed."""
-    df = read_table(spark, table_path(data_dir, name))
-    n = df.count()
-    if n > max_rows:
-        raise ValueError(f"lookup {name} has {n} rows, above the broadcast bound {max_rows}")
-    return F.broadcast(df)
+def _lookup(spark, data_dir, name):
+    """A lookup table; Spark broadcasts it where its size allows."""
+    return read_table(spark, table_path(data_dir, name))
 
 
 def segment_borough_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -654,6 +679,27 @@ def segment_borough_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "borough_share_pct", F.col("trips") * 100.0 / F.sum("trips").over(Window.partitionBy("borough")))
 
 
+def zone_flag_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the congestion-zone and airport flags, inferred from fees, agree with the zones a trip touches."""
+    ends = _raw(spark, data_dir).select(P.ID, "PULocationID", "DOLocationID")
+    zones = _lookup(spark, data_dir, "zones")
+    for end in ("PULocationID", "DOLocationID"):
+        named = zones.select(F.col("location_id").alias(end), F.col("service_zone").alias(f"{end}_zone"))
+        ends = ends.join(named, end, "left")
+    flags = {"is_congestion_zone": "Core Zone", "is_airport_trip": "Airports"}
+    trips = engineer_features(spark, data_dir).select(P.ID, *flags).join(ends, P.ID)
+    counts = []
+    for flag, zone in flags.items():
+        on = F.col(flag) == 1
+        touches = F.coalesce(F.col("PULocationID_zone") == zone, F.lit(False)) | F.coalesce(
+            F.col("DOLocationID_zone") == zone, F.lit(False))
+        cases = {"both": on & touches, "flag_only": on & ~touches, "zone_only": ~on & touches, "neither": ~on & ~touches}
+        counts.append(F.struct(F.lit(flag).alias("flag"), *[F.count_if(c).alias(name) for name, c in cases.items()]))
+    rows = trips.agg(F.array(*counts).alias("checks")).select(F.inline("checks"))
+    agree, total = F.col("both") + F.col("neither"), F.col("both") + F.col("flag_only") + F.col("zone_only") + F.col("neither")
+    return rows.withColumn("agree_pct", F.try_divide(agree * 100.0, total))
+
+
 # lookups -----------------------------------------------------------------------------
 
 

@@ -40,15 +40,16 @@ _TYPES = {**dict(TRIP_SCHEMA), P.DURATION: "double"}
 CLEANED_SCHEMA = [(c, _TYPES[c]) for c in P.CLEANED_COLUMNS]
 
 
-def trip_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw trip files under ``path`` (a folder, or one file) as a stream, in arrival order."""
+def trip_source(spark: SparkSession, path: str, max_files_per_trigger: int = 200) -> DataFrame:
+    """Raw trip files under ``path`` (a folder, or one file) as a stream, in arrival order.
+
+    A backlog is worked off in batches of ``max_files_per_trigger`` files.
+    """
     if os.path.isfile(path):
         parent, name = os.path.split(path)
         path = f"{parent}/{{{name}}}"
     reader = spark.readStream.schema(schema_of(TRIP_SCHEMA))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
 
 
 def _run(stream_writer, checkpoint: str) -> None:
