@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from strata.llm.token_planes import binary_ids
-from strata.llm.tokens import token_encoder
+from strata.llm.tokens import BATCH_BYTES, token_encoder
 from strata.llm.words import small_batches
 
 
@@ -67,7 +67,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     def pack(batches):
         packer = LevelPacker(capacity)
         base = TaskContext.get().partitionId() << 33
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, BATCH_BYTES):
             if batch.num_rows == 0:
                 continue
             ids, at = token_encoder(tokenizer, end_id).encode(batch.column("text"))

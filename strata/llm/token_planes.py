@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.storage import create_file, file_system
-from strata.llm.tokens import token_encoder
+from strata.llm.tokens import BATCH_BYTES, token_encoder
 from strata.llm.words import small_batches
 
 MAGIC = b"IDPLANES"
@@ -154,7 +154,7 @@ def write_tokens(
 
     def write(batches):
         writer = None
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, BATCH_BYTES):
             if batch.num_rows == 0:
                 continue
             if writer is None:

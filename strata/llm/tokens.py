@@ -15,6 +15,10 @@ from strata.llm.words import SEPARATOR, ragged, text_bytes
 # White space beyond ASCII, which a tokenizer may join with a space before it.
 _WIDE_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
+_PORTION = 8192
+#: Bytes of text to encode at a time; the arrays made on the way take many times as much.
+BATCH_BYTES = 2 << 20
+
 
 class TokenEncoder:
     """Encodes Arrow batches of texts, each distinct piece of text only once.
@@ -35,8 +39,12 @@ class TokenEncoder:
         self.known: dict[str, bytes] = {}
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
+        # In portions: an encoding takes many times the memory of its ids.
+        found = []
+        for i in range(0, len(pieces), _PORTION):
+            encoded = self.tokenizer.encode_batch_fast(pieces[i : i + _PORTION], add_special_tokens=False)
+            found.extend(array("I", e.ids).tobytes() for e in encoded)
+        return found
 
     def _lookup(self, pieces: list[str]) -> list[bytes]:
         known = self.known
