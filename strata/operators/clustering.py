@@ -89,48 +89,27 @@ def _matrix(batch: pa.RecordBatch, cols: Sequence[str]) -> np.ndarray:
     ) if cols else np.zeros((batch.num_rows, 0))
 
 
-def nearest(x: np.ndarray, centers: np.ndarray, exact: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def nearest(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index of the nearest centre (ties to the lower index) and the squared distance."""
-    if exact or centers.shape[0] * x.shape[1] <= 64:
-        d2 = ((x[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
-    else:
-        d2 = (x * x).sum(1)[:, None] - 2.0 * x @ centers.T + (centers * centers).sum(1)[None, :]
-        np.maximum(d2, 0.0, out=d2)
+    d2 = ((x[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
     lab = np.argmin(d2, axis=1)
     return lab, d2[np.arange(x.shape[0]), lab]
 
 
-def _prepare(df: DataFrame, cols: Sequence[str], id_col: str, rows_per_task: int = 20_000) -> DataFrame:
+def _prepare(df: DataFrame, cols: Sequence[str], id_col: str, rows_per_task: int = 32_768) -> DataFrame:
     """Complete rows only, cached for the passes, in about ``rows_per_task`` rows per partition.
 
-    The number of partitions follows the row count (never more than the
-    default parallelism), so a fit on a bounded sample runs few tasks however
-    large the cluster is. A hash repartition on the id gives every pass the
+    The number of partitions follows the row count alone, so tasks keep their
+    size on any table and any cluster. A hash repartition on the id gives every pass the
     same row placement, so the partial sums are added in a repeatable way.
     """
-    spark = df.sparkSession
     clean = df.select(id_col, *[F.col(c).cast("double").alias(c) for c in cols]).na.drop()
-    n = clean.count()
-    parts = max(1, min(spark.sparkContext.defaultParallelism, math.ceil(n / rows_per_task)))
+    parts = max(1, math.ceil(clean.count() / rows_per_task))
     out = clean.repartition(parts, id_col).persist()
     out.count()
     return out
 
 
-def _combine(partial: DataFrame, keys: Sequence[str], aggs: Sequence[Column], partitions: int, width: int):
-    """Add up per-task partial rows: collected directly when there are few, else through a groupBy.
-
-    ``partitions * width`` bounds the partial rows; above ``_DIRECT_ROWS`` they
-    are combined by a shuffle so the driver only receives ``width`` rows.
-    """
-    if partitions * width <= _DIRECT_ROWS:
-        return partial.collect(), True
-    return partial.groupBy(*keys).agg(*aggs).collect(), False
-
-
-_DIRECT_ROWS = 200_000
-
-
 def _sq_dists(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """Squared distances (m, n, k) from rows x (m, d) to n stacked centre sets (n, k, d)."""
     n, k, d = centers.shape
@@ -184,16 +163,9 @@ def _seed_pass(data: DataFrame, cols: Sequence[str], id_col: str, cands: list[Ca
             out[f"c{j}"] = pa.array(best_row[keep, j], pa.float64())
         yield pa.RecordBatch.from_pydict(out)
 
-    rows, direct = _combine(data.mapInArrow(run, schema), ["cid"],
-                            [F.min_by(F.struct(*[f"c{i}" for i in range(d)]), F.col("key")).alias("p")],
-                            data.rdd.getNumPartitions(), len(todo))
-    if not direct:
-        return {r.cid: np.array(list(r.p), dtype=np.float64) for r in rows}
-    best: dict[int, tuple[float, np.ndarray]] = {}
-    for r in rows:
-        if r.cid not in best or r.key < best[r.cid][0]:
-            best[r.cid] = (r.key, np.array([r[f"c{i}"] for i in range(d)], dtype=np.float64))
-    return {cid: v[1] for cid, v in best.items()}
+    point = F.struct(*[f"c{i}" for i in range(d)])
+    rows = data.mapInArrow(run, schema).groupBy("cid").agg(F.min_by(point, "key").alias("p")).collect()
+    return {r.cid: np.array(list(r.p), dtype=np.float64) for r in rows}
 
 
 def _lloyd_pass(data: DataFrame, cols: Sequence[str], cands: list[Candidate], exact: bool = False):
@@ -248,20 +220,12 @@ def _lloyd_pass(data: DataFrame, cols: Sequence[str], cands: list[Candidate], ex
             batch[f"s{j}"] = pa.array(cat(cols_out[j], np.float64), pa.float64())
         yield pa.RecordBatch.from_pydict(batch)
 
-    width = sum(len(cid) * k for k, cid, _ in groups)
-    rows, _ = _combine(data.mapInArrow(run, schema), ["cid", "cluster"],
-                       [F.sum("n").alias("n"), F.sum("sse").alias("sse"),
-                        *[F.sum(f"s{j}").alias(f"s{j}") for j in range(d)]],
-                       data.rdd.getNumPartitions(), width)
+    totals = data.mapInArrow(run, schema).groupBy("cid", "cluster").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sse", *[f"s{j}" for j in range(d)])])
     result: dict[int, dict[int, tuple[int, float, np.ndarray]]] = {}
-    for r in rows:
-        got = result.setdefault(r.cid, {})
-        s_vec = np.array([r[f"s{j}"] for j in range(d)], dtype=np.float64)
-        if r.cluster in got:
-            n0, e0, s0 = got[r.cluster]
-            got[r.cluster] = (n0 + int(r.n), e0 + float(r.sse), s0 + s_vec)
-        else:
-            got[r.cluster] = (int(r.n), float(r.sse), s_vec)
+    for r in totals.collect():
+        sums = np.array([r[f"s{j}"] for j in range(d)], dtype=np.float64)
+        result.setdefault(r.cid, {})[r.cluster] = (int(r.n), float(r.sse), sums)
     return result
 
 
@@ -279,14 +243,15 @@ def _update(c: Candidate, stats: dict[int, tuple[int, float, np.ndarray]], decim
 
 def kmeans_candidates(df: DataFrame, cols: Sequence[str], id_col: str, restarts: Mapping[int, int],
                       seed: int = 42, max_iter: int = 300, tol: float = 1e-4,
-                      refine: Sequence[int] = ()) -> list[Candidate]:
+                      refine: Sequence[int] = (), settle_iter: int = 3000) -> list[Candidate]:
     """Fit ``restarts[k]`` k-means++ restarts for every k, all advanced in shared passes.
 
     A candidate stops when its total squared centre shift is at most ``tol``
     times the mean feature variance, or after ``max_iter`` steps. For each k
     in ``refine`` a copy of its least-inertia restart keeps stepping until no
     row changes cluster, so its centres are exactly the means of their rows;
-    that copy is returned with ``refined=True``. Inertia is measured against
+    that copy is returned with ``refined=True``. It has ``settle_iter`` steps
+    of its own; a copy that still moves after them is an error. Inertia is measured against
     the final centres.
     """
     data = _prepare(df, cols, id_col)
@@ -303,7 +268,7 @@ def kmeans_candidates(df: DataFrame, cols: Sequence[str], id_col: str, restarts:
                         raise ValueError(f"fewer than k = {c.k} distinct rows to start from")
                     p = picked[c.cid][None, :]
                     c.centers = p if c.centers is None else np.vstack([c.centers, p])
-        extra = _iterate(data, cols, cands, max_iter, tol_abs, refine)
+        extra = _iterate(data, cols, cands, max_iter, tol_abs, refine, settle_iter)
         _measure(data, cols, cands + extra)
         return cands + extra
     finally:
@@ -317,7 +282,7 @@ def _measure(data, cols, cands):
         c.inertia = float(sum(v[1] for v in final.get(c.cid, {}).values()))
 
 
-def _iterate(data, cols, cands, max_iter, tol_abs, refine=()):
+def _iterate(data, cols, cands, max_iter, tol_abs, refine, settle_iter):
     """Lloyd steps for all candidates in shared passes.
 
     As soon as every restart of a k in ``refine`` has converged, a copy of
@@ -327,7 +292,6 @@ def _iterate(data, cols, cands, max_iter, tol_abs, refine=()):
     waiting = {k: [c for c in cands if c.k == k] for k in refine}
     last_sse: dict[int, float] = {}
     extra: list[Candidate] = []
-    strict: set[int] = set()
     next_cid = max((c.cid for c in cands), default=-1) + 1
     active = [c for c in cands if not c.converged]
     while active:
@@ -338,17 +302,18 @@ def _iterate(data, cols, cands, max_iter, tol_abs, refine=()):
             c.centers = new
             c.iterations += 1
             last_sse[c.cid] = sse
-            if shift <= (1e-24 if c.cid in strict else tol_abs):
+            if shift <= (1e-24 if c.refined else tol_abs):
                 c.converged = True
-            elif c.iterations < max_iter:
+            elif c.refined and c.iterations >= settle_iter:
+                raise RuntimeError(f"k = {c.k}: rows still change cluster after {settle_iter} refining steps")
+            elif c.refined or c.iterations < max_iter:
                 still.append(c)
         for k, group in list(waiting.items()):
             if all(c.converged or c.iterations >= max_iter for c in group):
                 best = min(group, key=lambda c: (last_sse.get(c.cid, math.inf), c.restart))
                 twin = Candidate(cid=next_cid, k=k, restart=best.restart, centers=best.centers.copy(),
-                                 refined=True, iterations=best.iterations)
+                                 refined=True)
                 next_cid += 1
-                strict.add(twin.cid)
                 extra.append(twin)
                 still.append(twin)
                 del waiting[k]
@@ -416,7 +381,7 @@ def assign_many(df: DataFrame, cols: Sequence[str], models: Mapping[str, np.ndar
             x = _matrix(b, cols)
             out = {c: b.column(c) for c in keep}
             for n in names:
-                lab, _ = nearest(x, models[n], exact=True) if len(x) else (np.zeros(0, np.int64), None)
+                lab, _ = nearest(x, models[n]) if len(x) else (np.zeros(0, np.int64), None)
                 out[n] = pa.array(lab.astype(np.int32), pa.int32())
             yield pa.RecordBatch.from_pydict(out)
 
@@ -475,13 +440,13 @@ def cluster_centers(model: ClusterModel, spark: SparkSession, sizes: Sequence[in
 # Silhouette -------------------------------------------------------------------------
 
 
-def _cluster_sums(xl: np.ndarray, xr: np.ndarray, labels_r: dict[str, np.ndarray], offsets: dict[str, int],
+def _cluster_sums(xl: np.ndarray, xr: np.ndarray, copies_r: np.ndarray, labels_r: dict[str, np.ndarray], offsets: dict[str, int],
                   kmax: dict[str, int], total: int, chunk: int = 1024) -> np.ndarray:
     """Per left row, the summed Euclidean distance to the right rows of each cluster of each labelling."""
     onehots = {}
     for lc, lab in labels_r.items():
         oh = np.zeros((len(xr), kmax[lc]))
-        oh[np.arange(len(xr)), lab] = 1.0
+        oh[np.arange(len(xr)), lab] = copies_r
         onehots[lc] = oh
     rr = (xr * xr).sum(1)[None, :]
     out = np.zeros((len(xl), total))
@@ -515,95 +480,69 @@ def _scores(sums: np.ndarray, own: dict[str, np.ndarray], sizes: dict[str, np.nd
 
 
 def silhouette_multi(df: DataFrame, cols: Sequence[str], label_cols: Sequence[str], id_col: str,
-                     left_rows: int = 2048, right_rows: int = 32768) -> dict[str, tuple[int, int, float | None]]:
+                     block_rows: int = 4096) -> dict[str, tuple[int, int, float | None]]:
     """Mean Euclidean silhouette of each labelling in ``label_cols`` over all rows of ``df``.
 
-    Rows are hashed into left blocks of about ``left_rows`` and right blocks
-    of at most about ``right_rows``; each (left, right) block pair meets in
-    one task. With a single right block each task scores its left rows
-    directly; otherwise per-row partial sums are added up across right
-    blocks first. Returns per label column (rows, clusters, silhouette); a
-    row alone in its cluster scores 0, and the silhouette is None unless
-    2 <= clusters <= rows - 1.
+    Rows are hashed into blocks of about ``block_rows``; each pair of blocks
+    meets in one task, which sums distances per left row and cluster, and the
+    sums are added up over the right blocks. Work and copies depend on the
+    number of rows alone. Equal rows are taken once, with their count. Returns
+    per label column (rows, clusters, silhouette); a row alone in its cluster
+    scores 0, and the silhouette is None unless 2 <= clusters <= rows - 1.
     """
     import pandas as pd
 
-    parallel = df.sparkSession.sparkContext.defaultParallelism
     base = df.select(id_col, *[F.col(c).cast("double").alias(c) for c in cols],
                      *[F.col(c).cast("int").alias(c) for c in label_cols]).na.drop()
-    if base.rdd.getNumPartitions() < parallel:
-        # a sample ranked by a window arrives in one partition; spread it so
-        # the block copies below are made by every core, not one task
-        base = base.repartition(parallel)
-    base = base.persist()
+    base = base.groupBy(*base.columns).agg(F.count(F.lit(1)).alias("_copies")).persist()
     try:
-        n = base.count()
         counts: dict[str, dict[int, int]] = {c: {} for c in label_cols}
-        stacked = base.select(F.inline(F.array(*[
+        stacked = base.select("_copies", F.inline(F.array(*[
             F.struct(F.lit(lc).alias("lc"), F.col(lc).alias("label")) for lc in label_cols])))
-        for r in stacked.groupBy("lc", "label").count().collect():
+        for r in stacked.groupBy("lc", "label").agg(F.sum("_copies").alias("n")).collect():
             if r.label < 0:
                 raise ValueError(f"cluster labels must be non-negative integers, got {r.label}")
-            counts[r.lc][int(r.label)] = int(r["count"])
-        result: dict[str, tuple[int, int, float | None]] = {}
+            counts[r.lc][int(r.label)] = int(r.n)
+        n = sum(counts[label_cols[0]].values())
         valid = [lc for lc in label_cols if 2 <= len(counts[lc]) <= n - 1]
-        for lc in label_cols:
-            if lc not in valid:
-                result[lc] = (n, len(counts[lc]), None)
+        result: dict[str, tuple[int, int, float | None]] = {lc: (n, len(counts[lc]), None) for lc in label_cols}
         if not valid:
             return result
-        n_left = max(2 * parallel, math.ceil(n / left_rows))
-        n_right = max(1, math.ceil(n / right_rows))
         offsets, kmax, total = {}, {}, 0
         for lc in valid:
             kmax[lc] = max(counts[lc]) + 1
             offsets[lc] = total
             total += kmax[lc]
         sizes = {lc: np.array([counts[lc].get(i, 0) for i in range(kmax[lc])], dtype=np.float64) for lc in valid}
-        h = F.xxhash64(F.col(id_col))
-        keyed = base.withColumn("_lb", F.pmod(h, F.lit(n_left)).cast("int")).withColumn(
-            "_rb", F.pmod(F.xxhash64(h), F.lit(n_right)).cast("int"))
-        left = keyed.select(F.col("_lb").alias("lb"), F.explode(F.sequence(F.lit(0), F.lit(n_right - 1))).alias("rb"),
-                            id_col, *cols, *valid)
-        right = keyed.select(F.explode(F.sequence(F.lit(0), F.lit(n_left - 1))).alias("lb"), F.col("_rb").alias("rb"),
-                             *[F.col(c).alias(f"r_{c}") for c in [*cols, *valid]])
-        grouped = left.groupBy("lb", "rb").cogroup(right.groupBy("lb", "rb"))
-        final = n_right == 1
+        blocks = math.ceil(n / block_rows)
+        keyed = base.withColumn("_block", F.pmod(F.xxhash64(id_col), F.lit(blocks)).cast("int"))
+        every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+        own = [id_col, *cols, *valid, "_copies"]
+        left = keyed.select(F.col("_block").alias("lb"), every.alias("rb"), *own)
+        right = keyed.select(every.alias("lb"), F.col("_block").alias("rb"),
+                             *[F.col(c).alias(f"r_{c}") for c in [*cols, *valid, "_copies"]])
+        parts = [f"_s{i}" for i in range(total)]
 
         def pair(lpdf, rpdf):
-            if len(lpdf) == 0 or len(rpdf) == 0:
-                if final:
-                    return pd.DataFrame({lc: pd.Series([], dtype="float64") for lc in valid})
-                return pd.DataFrame({id_col: pd.Series([], dtype="int64"), "sums": pd.Series([], dtype=object)})
-            xl = lpdf[list(cols)].to_numpy(np.float64)
             xr = rpdf[[f"r_{c}" for c in cols]].to_numpy(np.float64)
-            sums = _cluster_sums(xl, xr, {lc: rpdf[f"r_{lc}"].to_numpy(np.int64) for lc in valid},
-                                 offsets, kmax, total)
-            if final:
-                own = {lc: lpdf[lc].to_numpy(np.int64) for lc in valid}
-                return pd.DataFrame(_scores(sums, own, sizes, offsets, kmax))
-            return pd.DataFrame({id_col: lpdf[id_col].to_numpy(), "sums": list(sums)})
-
-        if final:
-            scores = grouped.applyInPandas(pair, ", ".join(f"`{lc}` double" for lc in valid))
-        else:
-            partial = grouped.applyInPandas(pair, f"{id_col} bigint, sums array<double>")
-            summed = partial.groupBy(id_col).agg(
-                F.aggregate(F.collect_list("sums"), F.array_repeat(F.lit(0.0), F.lit(total)),
-                            lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b)).alias("sums"))
-            joined = summed.join(base.select(id_col, *valid), on=id_col, how="inner")
-
-            def score(batches):
-                for p in batches:
-                    sums = np.vstack(p["sums"].to_numpy()) if len(p) else np.zeros((0, total))
-                    own = {lc: p[lc].to_numpy(np.int64) for lc in valid}
-                    yield pd.DataFrame(_scores(sums, own, sizes, offsets, kmax))
-
-            scores = joined.mapInPandas(score, ", ".join(f"`{lc}` double" for lc in valid))
-        means = scores.agg(*[F.avg(F.col(lc)).alias(lc) for lc in valid]).first()
-        for lc in valid:
-            result[lc] = (n, len(counts[lc]), float(means[lc]))
-        return result
+            sums = _cluster_sums(lpdf[list(cols)].to_numpy(np.float64), xr, rpdf["r__copies"].to_numpy(np.float64),
+                                 {lc: rpdf[f"r_{lc}"].to_numpy(np.int64) for lc in valid}, offsets, kmax, total)
+            return pd.concat([lpdf[own].reset_index(drop=True), pd.DataFrame(sums, columns=parts)], axis=1)
+
+        kinds = dict(keyed.dtypes)
+        schema = ", ".join([*[f"`{c}` {kinds[c]}" for c in own], *[f"{c} double" for c in parts]])
+        partial = left.groupBy("lb", "rb").cogroup(right.groupBy("lb", "rb")).applyInPandas(pair, schema)
+        summed = partial.groupBy(*own).agg(*[F.sum(c).alias(c) for c in parts])
+
+        def score(batches):
+            for p in batches:
+                labels = {lc: p[lc].to_numpy(np.int64) for lc in valid}
+                found = _scores(p[parts].to_numpy(np.float64), labels, sizes, offsets, kmax)
+                yield pd.DataFrame({lc: found[lc] * p["_copies"] for lc in valid})
+
+        scores = summed.mapInPandas(score, ", ".join(f"`{lc}` double" for lc in valid))
+        totals = scores.agg(*[F.sum(lc).alias(lc) for lc in valid]).first()
+        return result | {lc: (n, len(counts[lc]), float(totals[lc]) / n) for lc in valid}
     finally:
         base.unpersist()
 

@@ -31,7 +31,7 @@ from strata.sources.models import load_model, load_scaler
 from strata.sources.store import fingerprint, shared_dir
 from strata.sources.tables import file_signature, read_table, read_trips, table_path, write_stage
 
-_STORE_VERSION = "1"
+_STORE_VERSION = "2"
 
 
 # stage store -------------------------------------------------------------------------
@@ -538,9 +538,10 @@ def label_all_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned trip scaled with the stored scaler and given its nearest stored segment."""
     job = ensure(trip_job(spark, data_dir), "segments")
     params = load_scaler(spark, job.store.path("scaler"))
-    labelled = T.label_all(job.read("features"), params, job.stored_model(), job.read("segments"))
+    trips = job.read("features").withColumn("pickup_hour", F.col("hour_of_day"))
+    labelled = T.label_all(trips, params, job.stored_model(), job.read("segments"), carry=["pickup_hour"])
     write_stage(labelled, job.store.path("labelled"))
-    return job.read("labelled")
+    return job.read("labelled").drop("pickup_hour")
 
 
 def _labelled(spark, data_dir):
@@ -612,9 +613,8 @@ def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_hourly_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per pickup hour and segment with each segment's share of the hour."""
-    job, labelled = _labelled(spark, data_dir)
-    hours = job.read("features").select(P.ID, "hour_of_day")
-    counts = (labelled.join(hours, P.ID).groupBy("hour_of_day", "cluster", "segment_label")
+    _, labelled = _labelled(spark, data_dir)
+    counts = (labelled.groupBy(F.col("pickup_hour").alias("hour_of_day"), "cluster", "segment_label")
               .agg(F.count(F.lit(1)).cast("bigint").alias("trips")))
     return counts.withColumn(
         "hour_share_pct", F.col("trips") * 100.0 / F.sum("trips").over(Window.partitionBy("hour_of_day")))

@@ -6,6 +6,7 @@ storing and resuming is the job's business (``strata.plans.segment_job``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -139,13 +140,14 @@ def segment_table(evaluated: DataFrame) -> DataFrame:
     return evaluated.select(*SEGMENT_COLUMNS)
 
 
-def label_all(features: DataFrame, params: ScalerParams, model: ClusterModel, segments: DataFrame) -> DataFrame:
+def label_all(features: DataFrame, params: ScalerParams, model: ClusterModel, segments: DataFrame,
+              carry: Sequence[str] = ()) -> DataFrame:
     """Scale every cleaned trip with the stored scaler and give it the nearest stored centre and its label.
 
     ``segments`` has one row per cluster (k rows), so joining it is a
-    broadcast of k rows.
+    broadcast of k rows. Columns in ``carry`` pass through unscaled.
     """
-    scaled = apply_scaler(features, params, keep=[P.ID])
-    labels = kmeans_assign(scaled, model, keep=[P.ID], with_distance=False)
+    scaled = apply_scaler(features, params, keep=[P.ID, *carry])
+    labels = kmeans_assign(scaled, model, keep=[P.ID, *carry], with_distance=False)
     names = segments.select(F.col("cluster").cast("int").alias("cluster"), "segment_label")
-    return labels.join(F.broadcast(names), "cluster", "left").select(P.ID, "cluster", "segment_label")
+    return labels.join(F.broadcast(names), "cluster", "left").select(P.ID, "cluster", "segment_label", *carry)

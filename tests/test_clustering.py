@@ -50,10 +50,20 @@ def test_silhouette_matches_brute_force_with_singleton(spark):
                                      "id bigint, f0 double, f1 double, f2 double, c int")
     want = brute_silhouette(x, lab)
     _, _, one_block = K.silhouette_multi(labelled, COLS, ["c"], "id")["c"]
-    _, _, many_blocks = K.silhouette_multi(labelled, COLS, ["c"], "id", left_rows=13, right_rows=37)["c"]
+    _, _, many_blocks = K.silhouette_multi(labelled, COLS, ["c"], "id", block_rows=13)["c"]
     assert one_block == pytest.approx(want, abs=1e-9) and many_blocks == pytest.approx(want, abs=1e-9)
 
 
+def test_silhouette_counts_repeated_rows(spark):
+    _, x = blobs(spark, 60)
+    pick = [*range(60), 3, 3, 17]
+    rows = [(i, *map(float, x[i]), int(x[i, 0] > 0)) for i in pick]
+    df = spark.createDataFrame(rows, "id bigint, f0 double, f1 double, f2 double, c int")
+    n, k, found = K.silhouette_multi(df, COLS, ["c"], "id", block_rows=20)["c"]
+    want = brute_silhouette(x[pick], (x[pick, 0] > 0).astype(int))
+    assert (n, k) == (63, 2) and found == pytest.approx(want, abs=1e-6)
+
+
 def test_silhouette_needs_two_to_n_minus_one_clusters(spark):
     df = spark.createDataFrame([(1, 1.0, 0), (2, 2.0, 0)], "id bigint, x double, c int")
     assert K.silhouette(df, ["x"], "c", "id")[2] is None
@@ -87,6 +97,30 @@ def test_inertia_falls_with_k(spark):
     assert all(b <= a * 1.02 for a, b in zip(values, values[1:]))
 
 
+def plus_plus_inertia(x, k, rng):
+    """Inertia of one plain k-means++ run."""
+    c = x[[rng.integers(len(x))]]
+    while len(c) < k:
+        d2 = ((x[:, None] - c[None]) ** 2).sum(2).min(1)
+        c = np.vstack([c, x[rng.choice(len(x), p=d2 / d2.sum())]])
+    c, _ = lloyd_fixed(x, c, 60, 12)
+    return ((x[:, None] - c[None]) ** 2).sum(2).min(1).sum()
+
+
+def test_inertia_is_near_the_best_of_many_runs(spark):
+    df, x = blobs(spark)
+    best = K.best_per_k(K.kmeans_candidates(df, COLS, "id", {k: 20 for k in range(2, 11)}, seed=42))
+    rng = np.random.default_rng(1)
+    for k in range(2, 11):
+        assert best[k].inertia <= 1.02 * min(plus_plus_inertia(x, k, rng) for _ in range(20))
+
+
+def test_refinement_that_does_not_settle_fails(spark):
+    df, _ = blobs(spark)
+    with pytest.raises(RuntimeError, match="still change cluster"):
+        K.kmeans_candidates(df, COLS, "id", {7: 1}, seed=42, max_iter=1, refine=[7], settle_iter=1)
+
+
 def lloyd_fixed(x, start, steps, decimals):
     c = start.copy()
     for _ in range(steps):

@@ -11,6 +11,7 @@ from strata.operators import clustering as K
 from strata.operators.sampling import sample_n
 from strata.plans import trip_jobs as J
 from strata.plans import trip_preset as P
+from strata.plans import trips as T
 from tests.conftest import data_root
 
 
@@ -45,8 +46,12 @@ def test_approximate_quantiles_are_values_of_near_rank(spark, d):
 
 def test_approximate_caps(spark, d):
     exact = {r.column_name: r for r in J.cap_report(spark, d).collect()}
+    deduped = T.deduplicated(J._raw(spark, d)).select(*P.CAPPED).toPandas()
     for r in J.approx_cap_percentile(spark, d).collect():
         assert r.above <= 0.006 * (exact[r.column_name].above / (exact[r.column_name].pct_above / 100.0)) + 1
+        values = np.sort(deduped[r.column_name].dropna().to_numpy())
+        ranks = np.nonzero(values == r.cap)[0] + 1
+        assert len(ranks) and np.min(np.abs(ranks - P.CAP_Q * len(values))) <= 0.001 * len(values) + 1
 
 
 def test_model_laws(spark, d):
@@ -82,7 +87,8 @@ def test_sweep_laws(spark, d):
 
 def test_silhouette_score_range(spark, d):
     r = J.silhouette_score(spark, d).first()
-    assert r.clusters == 7 and -1 <= r.silhouette <= 1 and r.sample_rows == min(20000, r.sample_rows)
+    assert r.clusters == 7 and -1 <= r.silhouette <= 1
+    assert r.sample_rows == min(20000, J.scale_features(spark, d).count())
 
 
 def test_stored_silhouette_equals_a_fresh_one(spark, d):
@@ -125,6 +131,9 @@ def test_all_trips_labels_and_mixes(spark, d):
     assert full.trips.sum() == cleaned and full.share_pct.sum() == pytest.approx(100.0)
     hourly = pdf(J.segment_hourly_mix(spark, d))
     assert np.allclose(hourly.groupby("hour_of_day").hour_share_pct.sum(), 100.0)
+    hours = pdf(J.engineered_features_all(spark, d)).set_index("trip_id").hour_of_day
+    want = labelled.join(hours).groupby(["hour_of_day", "cluster"]).size()
+    assert hourly.set_index(["hour_of_day", "cluster"]).trips.sort_index().to_dict() == want.to_dict()
     borough = pdf(J.segment_borough_mix(spark, d))
     assert borough.trips.sum() == cleaned
     assert np.allclose(borough.groupby(borough.borough.fillna("<none>")).borough_share_pct.sum(), 100.0)
