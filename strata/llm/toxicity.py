@@ -9,6 +9,7 @@ have a word or word beginning are toxic.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +36,8 @@ _SYMBOL[192:] = OTHER  # the first byte of a longer character; the others are dr
 
 _LEET_BYTE = np.isin(np.arange(256), [ord(c) for c in LEET])
 _BETWEEN_BYTE = np.isin(np.arange(256), [ord(c) for c in BETWEEN[1:]])
+# More of the same character than any plain word has.
+RUN = re.compile(r"(.)\1{2,}", re.DOTALL)
 # Word beginnings that count as features, in bytes.
 BEGINNINGS = (4, 5, 6, 7, 8, 9)
 
@@ -70,7 +73,8 @@ class Decoder:
         self.known: dict[str, str] = {}
 
     def restore(self, written: str) -> str:
-        """``decode``, remembering up to 65,536 answers."""
+        """``decode`` with longer runs of a character cut to two, remembering up to 65,536 answers."""
+        written = RUN.sub(r"\1\1", written)
         plain = self.known.get(written)
         if plain is None:
             plain = self.decode(written)
@@ -80,42 +84,52 @@ class Decoder:
 
     def decode(self, written: str) -> str:
         """The likeliest plain spelling (Viterbi over the last two characters)."""
-        best: dict[tuple[int, int], tuple[float, str]] = {(GAP, GAP): (0.0, "")}
+        # Texts are chains of (text before, character), so that long ones are not copied at every step.
+        best: dict[tuple[int, int], tuple[float, tuple | None]] = {(GAP, GAP): (0.0, None)}
         before = ""
         for char in written:
             options = [(c, self.swap) for c in LEET.get(char, "")]
             if char.isalpha():
                 options.append((char, 0.0))
-            step: dict[tuple[int, int], tuple[float, str]] = {}
+            step: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             for (a, b), (score, text) in best.items():
                 if not options or char == before:  # a separator or a repetition may go
                     gone = score + (self.drop if options else 0.0)
-                    if gone > step.get((a, b), (-np.inf, ""))[0]:
+                    if gone > step.get((a, b), (-np.inf, None))[0]:
                         step[a, b] = gone, text
                 for c, cost in options:
                     symbol = ord(c) - 97 if "a" <= c <= "z" else OTHER
-                    value = score + cost + self.model[a if text else GAP][b][symbol]
-                    if value > step.get((b, symbol), (-np.inf, ""))[0]:
-                        step[b, symbol] = value, text + c
+                    value = score + cost + self.model[a][b][symbol]
+                    if value > step.get((b, symbol), (-np.inf, None))[0]:
+                        step[b, symbol] = value, (text, c)
             best, before = step, char
-        return max((score + self.model[a][b][GAP], text) for (a, b), (score, text) in best.items())[1]
+        _, text = max(((score + self.model[a][b][GAP], text) for (a, b), (score, text) in best.items()), key=lambda x: x[0])
+        plain = []
+        while text:
+            text, c = text
+            plain.append(c)
+        return "".join(reversed(plain))
 
 
-def disguised(texts: pa.Array) -> tuple[list[str], np.ndarray]:
-    """Stretches of the texts that may hide a word, in lower case, and the row of each."""
+def disguised(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Stretches of the texts that may hide a word.
+
+    The different ones in lower case; then for each place where one stands, its
+    number and the row.
+    """
     words = split_words(texts, lower_ascii=True)
     data, n = words.data, len(words.data)
     if n < 3:
-        return [], np.zeros(0, np.int64)
+        return [], np.zeros(0, np.int64), np.zeros(0, np.int64)
     letter, leet, between = ~NOT_LETTER[data], _LEET_BYTE[data], _BETWEEN_BYTE[data]
+    written = letter | leet
     mark = np.zeros(n, bool)
-    mark[:-1] |= leet[:-1] & letter[1:]  # 1diot
-    mark[2:] |= letter[2:] & (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2])  # idiooot
-    mark[2:] |= letter[2:] & between[1:-1] & letter[:-2]  # i.d.i.o.t
-    mark[1:-1] |= letter[:-2] & leet[1:-1] & leet[2:]
+    mark[1:] |= written[1:] & written[:-1] & (leet[1:] | leet[:-1])  # 1diot, idio7
+    mark[1:] |= letter[1:] & (data[1:] == data[:-1])  # idioot
+    mark[3:] |= (data[3:] == data[1:-2]) & (data[2:-1] == data[:-3]) & (data[:-3] >= 192)  # the same beyond ASCII
+    mark[1:-1] |= written[:-2] & between[1:-1] & (written | between)[2:]  # i.d.i.o.t
     at = np.searchsorted(words.start, np.flatnonzero(mark), "right") - 1
     at = np.unique(at[(at >= 0)])
-    at = at[words.end[at] - words.start[at] <= 40]
     first, last = at, at
     # Three or more words of one character in a row: i d i o t.
     row = words.text_of()
@@ -126,14 +140,16 @@ def disguised(texts: pa.Array) -> tuple[list[str], np.ndarray]:
     long = end - begin >= 2
     first, last = np.concatenate([first, begin[long]]), np.concatenate([last, end[long]])
     raw = data.tobytes()
-    found = [raw[a:b].decode("utf-8", "replace") for a, b in zip(words.start[first], words.end[last], strict=True)]
-    return found, row[first]
+    start, end = words.start[first], words.end[last]
+    _, some, which = np.unique(span_hashes(BYTE_CODES[data], start, end), return_index=True, return_inverse=True)
+    found = [raw[a:b].decode("utf-8", "replace") for a, b in zip(start[some], end[some], strict=True)]
+    return found, which, row[first]
 
 
 def features(texts: pa.Array, decoder: Decoder) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words and word beginnings, written or restored, and the row of each."""
-    hidden, rows = disguised(texts)
-    plain = pa.array([decoder.restore(w) for w in hidden], pa.string())
+    hidden, which, rows = disguised(texts)
+    plain = pa.array([decoder.restore(w) for w in hidden], pa.string()).take(pa.array(which))
     parts = []
     for words, row_of in ((split_words(texts, True, NOT_LETTER), None), (split_words(plain, True, NOT_LETTER), rows)):
         row = words.text_of() if row_of is None else row_of[words.text_of()]

@@ -204,3 +204,13 @@ def test_toxicity_of_unseen_and_disguised_texts(corpus, insults):
     assert all(found[i] >= 0.5 for i in range(4)) and all(found[i] < 0.5 for i in (8, 9, 10))
 
 
+def test_every_disguise_reaches_the_decoder(corpus, insults):
+    """Made-up disguises: one at the end, a doubled letter, and long ones."""
+    rows, _, decoder, evidence = insults
+    long = "z" + "u" * 60 + "mpel"
+    dotted = "......".join("zumpel") + "." * 30
+    hidden = ["zumpe1", "zuumpel", "grobnnik", long, dotted, "9.r.0.b.n.1.k"]
+    clean = rows[1][1]
+    docs = corpus([(i, f"{clean} {w} {clean}") for i, w in enumerate(hidden)])
+    found = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, decoder, evidence).collect()}
+    assert {w: found[i] >= 0.5 for i, w in enumerate(hidden)} == dict.fromkeys(hidden, True)
