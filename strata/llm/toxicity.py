@@ -38,6 +38,10 @@ _LEET_BYTE = np.isin(np.arange(256), [ord(c) for c in LEET])
 _BETWEEN_BYTE = np.isin(np.arange(256), [ord(c) for c in BETWEEN[1:]])
 # More of the same character than any plain word has.
 RUN = re.compile(r"(.)\1{2,}", re.DOTALL)
+# Letters and digits that can stand alone for a letter: the first byte of each.
+_ALONE_BYTE = np.isin(np.arange(256), [*range(97, 123), *range(192, 256), *(ord(c) for c in LEET if c.isdigit())])
+# Most letters of a word that is put together over a likely word boundary.
+LONGEST = 40
 # Word beginnings that count as features, in bytes.
 BEGINNINGS = (4, 5, 6, 7, 8, 9)
 
@@ -68,22 +72,53 @@ def character_model(docs: DataFrame) -> np.ndarray:
 class Decoder:
     """Restores disguised words under a character model."""
 
-    def __init__(self, model: np.ndarray, swap: float = -1.0, drop: float = -0.5):
-        self.model, self.swap, self.drop = model.tolist(), swap, drop
+    def __init__(self, model: np.ndarray, swap: float = -1.0, drop: float = -0.5, cut: float = -5.0):
+        self.model, self.swap, self.drop, self.cut = model.tolist(), swap, drop, cut
         self.known: dict[str, str] = {}
 
     def restore(self, written: str) -> str:
-        """``decode`` with longer runs of a character cut to two, remembering up to 65,536 answers."""
+        """The plain spelling as a single word."""
+        return self.decode(RUN.sub(r"\1\1", written)).replace(" ", "")
+
+    def words(self, written: str) -> str:
+        """All words that ``written`` may hide, remembering up to 65,536 answers.
+
+        Longer runs of a character are cut to two first.
+        """
         written = RUN.sub(r"\1\1", written)
-        plain = self.known.get(written)
-        if plain is None:
-            plain = self.decode(written)
+        found = self.known.get(written)
+        if found is None:
+            found = " ".join(self.possible_words(self.decode(written).split(" ")))
             if len(self.known) < 1 << 16:
-                self.known[written] = plain
-        return plain
+                self.known[written] = found
+        return found
+
+    def possible_words(self, parts: list[str]) -> list[str]:
+        """Words made of neighbouring ``parts``, whose separators may stand within or between words.
+
+        A word may begin or end where that is not much less likely than going
+        on. Words that run over such a place have up to ``LONGEST`` letters.
+        """
+        plain = "".join(parts)
+        codes = [GAP, GAP, *(ord(c) - 97 if "a" <= c <= "z" else OTHER for c in plain), GAP]
+        model, cuts, at = self.model, [0], 0
+        for part in parts[:-1]:
+            at += len(part)
+            a, b, c, d = codes[at : at + 4]
+            between = model[a][b][GAP] + model[b][GAP][c] + model[GAP][c][d]
+            if between - model[a][b][c] - model[b][c][d] >= self.cut:
+                cuts.append(at)
+        cuts.append(len(plain))
+        found = []
+        for i, begin in enumerate(cuts[:-1]):
+            for j in range(i + 1, len(cuts)):
+                if j > i + 1 and cuts[j] - begin > LONGEST:
+                    break
+                found.append(plain[begin : cuts[j]])
+        return found
 
     def decode(self, written: str) -> str:
-        """The likeliest plain spelling (Viterbi over the last two characters)."""
+        """The likeliest plain letters (Viterbi over the last two characters), with spaces for separators."""
         # Texts are chains of (text before, character), so that long ones are not copied at every step.
         best: dict[tuple[int, int], tuple[float, tuple | None]] = {(GAP, GAP): (0.0, None)}
         before = ""
@@ -93,22 +128,27 @@ class Decoder:
                 options.append((char, 0.0))
             step: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             for (a, b), (score, text) in best.items():
+                if not char.isalnum():  # the next character may begin a word
+                    value, state = (score, (a, b)) if b == GAP else (score + self.model[a][b][GAP], (b, GAP))
+                    if value > step.get(state, (-np.inf, None))[0]:
+                        step[state] = value, text if not text or text[1] == " " else (text, " ")
                 if not options or char == before:  # a separator or a repetition may go
                     gone = score + (self.drop if options else 0.0)
                     if gone > step.get((a, b), (-np.inf, None))[0]:
-                        step[a, b] = gone, text
+                        step[a, b] = gone, text if options or not text or text[1] == " " else (text, " ")
                 for c, cost in options:
                     symbol = ord(c) - 97 if "a" <= c <= "z" else OTHER
                     value = score + cost + self.model[a][b][symbol]
                     if value > step.get((b, symbol), (-np.inf, None))[0]:
                         step[b, symbol] = value, (text, c)
             best, before = step, char
-        _, text = max(((score + self.model[a][b][GAP], text) for (a, b), (score, text) in best.items()), key=lambda x: x[0])
+        ends = ((score + (self.model[a][b][GAP] if b != GAP else 0.0), text) for (a, b), (score, text) in best.items())
+        _, text = max(ends, key=lambda x: x[0])
         plain = []
         while text:
             text, c = text
             plain.append(c)
-        return "".join(reversed(plain))
+        return "".join(reversed(plain)).rstrip()
 
 
 def disguised(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -131,9 +171,11 @@ def disguised(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     at = np.searchsorted(words.start, np.flatnonzero(mark), "right") - 1
     at = np.unique(at[(at >= 0)])
     first, last = at, at
-    # Three or more words of one character in a row: i d i o t.
+    # Three or more words of one letter in a row, with or without punctuation: i d i o t!
     row = words.text_of()
-    single = (words.end - words.start == 1) & (letter | leet)[np.minimum(words.start, n - 1)]
+    before = np.append(0, np.cumsum(_ALONE_BYTE[data]))
+    single = before[words.end] - before[words.start] == 1
+    single |= (words.end - words.start == 1) & leet[words.start]
     joined = single[1:] & single[:-1] & (row[1:] == row[:-1])
     edges = np.diff(np.concatenate([[0], joined.astype(np.int8), [0]]))
     begin, end = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
@@ -149,7 +191,7 @@ def disguised(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
 def features(texts: pa.Array, decoder: Decoder) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words and word beginnings, written or restored, and the row of each."""
     hidden, which, rows = disguised(texts)
-    plain = pa.array([decoder.restore(w) for w in hidden], pa.string()).take(pa.array(which))
+    plain = pa.array([decoder.words(w) for w in hidden], pa.string()).take(pa.array(which))
     parts = []
     for words, row_of in ((split_words(texts, True, NOT_LETTER), None), (split_words(plain, True, NOT_LETTER), rows)):
         row = words.text_of() if row_of is None else row_of[words.text_of()]

@@ -214,3 +214,23 @@ def test_every_disguise_reaches_the_decoder(corpus, insults):
     docs = corpus([(i, f"{clean} {w} {clean}") for i, w in enumerate(hidden)])
     found = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, decoder, evidence).collect()}
     assert {w: found[i] >= 0.5 for i, w in enumerate(hidden)} == dict.fromkeys(hidden, True)
+
+
+def test_spaced_words_are_told_apart(corpus, insults):
+    """Made-up insults, spaced out after a short word or after each other."""
+    rows, _, decoder, evidence = insults
+    clean = rows[1][1]
+    word = clean.split()[0]
+    hidden = ["a z u m p e l", "z u m p e l  g r o b n i k", " ".join(word + "grobnik"), "5 z u m p e l!", "a.z.u.m.p.e.l"]
+    docs = corpus([(i, f"{clean} {w} {clean}") for i, w in enumerate(hidden)])
+    found = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, decoder, evidence).collect()}
+    assert {w: found[i] >= 0.5 for i, w in enumerate(hidden)} == dict.fromkeys(hidden, True)
+
+
+def test_words_within_spaced_letters(corpus):
+    """Made-up sentences around one insult."""
+    docs = corpus([(i, "what a day, you said. only an idiot or a fool would ask you a thing like that in class") for i in range(20)])
+    decoder = toxicity.Decoder(toxicity.character_model(docs))
+    for written in ("a i d i o t", "y o u i d i o t", "i d i o t f o o l", "i i d i o t!", "y.o.u.i.d.1.0.t"):
+        assert "idiot" in decoder.words(written).split(), written
+    assert "ass" not in decoder.words("c l a s s").split()
