@@ -3,8 +3,10 @@
 The standard library's parser streams a page's events. Text between block
 boundaries forms a line with a text-to-tag ratio; the ratios, smoothed with a
 Gaussian along the page, are split by a threshold into content and the rest.
-The smallest element that holds nearly all content is the article, and all its
-lines are kept, short ones included. Elements that HTML or their class names
+An article or main element that holds nearly all content is the article; on
+pages without one it is the smallest element that does. It grows by enclosing
+elements as long as they add only content and headings. All its lines are kept,
+short ones included. Elements that HTML or their class names
 mark as something else (menus, adverts, comments, ...) are left out from the
 start.
 """
@@ -37,6 +39,7 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that an opening tag of the same kind ends.
 CLOSES = {
     "p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -54,15 +57,16 @@ class LineParser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[tuple[str, int, tuple[int, ...]]] = []  # element 0 is the page
         self.stack: list[tuple[str, int, bool]] = []  # tag, number, whether it is left out
         self.text: list[str] = []
         self.articles: set[int] = set()  # numbers of elements that are articles by their tag
+        self.headings: set[int] = set()
         self.tags = self.elements = 0
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.lines.append((text, self.tags, tuple(n for _, n, _ in self.stack)))
+            self.lines.append((text, self.tags, (0, *(n for _, n, _ in self.stack))))
             self.tags = 0
         self.text.clear()
 
@@ -104,6 +108,8 @@ class LineParser(HTMLParser):
             self.stack.append((tag, self.elements, out))
             if tag in ("article", "main"):
                 self.articles.add(self.elements)
+            elif tag in HEADINGS:
+                self.headings.add(self.elements)
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -152,8 +158,17 @@ def main_text(html: str | None, share: float = 0.9) -> str:
     # innermost. One that holds a single line is a paragraph, not an article.
     enough = share * (length * content).sum()
     holders = [e for e, w in weight.items() if w >= enough and (inside[e] > 1 or e in parser.articles)]
-    article = max(holders, default=None)
-    return "\n".join(text for text, _, path in lines if article is None or article in path)
+    known = [e for e in holders if e in parser.articles]
+    article = max(known or holders, default=0)
+    outer = next(path[: path.index(article)] for _, _, path in lines if article in path)
+    if known:  # nothing outside of all article and main elements belongs to it
+        outer = outer[min((i for i, e in enumerate(outer) if e in parser.articles), default=len(outer)) :]
+    belongs = [c or not parser.headings.isdisjoint(path) for c, (_, _, path) in zip(content, lines, strict=True)]
+    for element in reversed(outer):
+        if not all(b or article in path for b, (_, _, path) in zip(belongs, lines, strict=True) if element in path):
+            break
+        article = element
+    return "\n".join(text for text, _, path in lines if article in path)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -112,6 +112,22 @@ def test_main_text_leaves_out_the_rest():
     assert main_text("just text") == "just text"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<main><article><h1>Title</h1><div>{0}</div></article></main>",
+        "<article><p>Title</p><ul><li>{0}</li></ul><p>The end.</p></article>",
+        "<body><div><a href='/'>Home</a></div><div>Log</div><div><h1>Title</h1><div>{0}</div></div></body>",
+        "<div><p>Title</p><section>{0}</section><p>The end.</p></div>",
+    ],
+)
+def test_main_text_keeps_what_surrounds_its_largest_part(page):
+    body = "<p>" + "Many words of a long and quiet paragraph stand here. " * 8 + "</p>"
+    lines = main_text(page.format(body * 4)).split("\n")
+    assert lines[0] == "Title" and len(lines) == 5 + ("The end." in page)
+    assert "The end." not in page or lines[-1] == "The end."
+
+
 def test_extract_text_keeps_rows(spark, corpus):
     pages = spark.createDataFrame([(1, "u", "<p>x</p>"), (1, "u", None)], "page_id long, url string, html string")
     assert sorted(r.text for r in extract_text(pages).collect()) == ["", "x"]
