@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.words import BYTE_CODES, NOT_LETTER, Words, ragged, small_batches, span_hashes, split_words
@@ -150,14 +150,20 @@ def fit_languages(texts: list[str], langs: list[str], steps: int = 15, stretch:
     return LanguageModel(languages, weights.astype(np.float32), np.exp(step))
 
 
-def learn_languages(docs: DataFrame, rows: int = 400, longest: int = 20_000) -> LanguageModel | None:
-    """Fit on up to ``rows`` of ``docs`` (doc_id, text, lang), drawn by a hash of doc_id.
+def learn_languages(docs: DataFrame, rows: int = 100, longest: int = 20_000) -> LanguageModel | None:
+    """Fit on up to ``rows`` of ``docs`` (doc_id, text, lang) per language, drawn by a hash.
 
-    Rows with nulls, without a letter or of more than ``longest`` characters are
-    not drawn. None if nothing is left.
+    So rare languages are learned as well. Rows with nulls, without a letter or
+    of more than ``longest`` characters are not drawn. None if nothing is left.
     """
     able = docs.select("doc_id", "text", "lang").dropna().where(F.length("text") <= longest).where(F.col("text").rlike(r"\p{L}"))
-    sample = able.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(rows).select("text", "lang").collect()
+    able = able.withColumn("drawn", F.xxhash64("doc_id", "text"))
+    sizes = able.groupBy("lang").agg(F.approx_count_distinct("drawn").alias("size"))
+    # Of a large language only about four times the rows, those of the lowest hashes, are ranked.
+    share = F.col("drawn") / 2.0**64 + 0.5
+    few = able.join(F.broadcast(sizes), "lang").where(share * F.col("size") <= 4 * rows + 100)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("drawn", "doc_id", "text"))
+    sample = few.withColumn("rank", rank).where(F.col("rank") <= rows).orderBy("drawn", "doc_id", "text").select("text", "lang").collect()
     return fit_languages([r.text for r in sample], [r.lang for r in sample]) if sample else None
 
 

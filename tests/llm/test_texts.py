@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from strata.llm import decontamination, language, near_duplicates, repeats, toxicity
 from strata.llm.quality_rules import judge
 from strata.llm.words import small_batches, split_words
@@ -175,6 +176,19 @@ def test_languages_of_words_and_documents(corpus):
     assert {r.lang_pred for r in language.label_documents(corpus(rows), None).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    """Made-up languages: eight with three documents each, beside one with 3,000."""
+    rare = {"bb": "azzo", "cc": "ung", "dd": "ikka", "ee": "eaux", "ff": "owsk", "gg": "uju", "hh": "ythe", "ii": "orro"}
+    rows = [(i, f"der hund und die katze {i}", "aa") for i in range(3000)]
+    rows += [(3000 + i, " ".join(stem + end for stem in ("gat", "mel", "pin", "tor")), x) for x, end in rare.items() for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.learn_languages(docs)
+    assert model.languages == ["aa", *rare]
+    found = language.label_documents(docs.where("lang != 'aa'").withColumn("doc_id", F.ascii("lang").cast("long")), model).collect()
+    assert sorted((r.doc_id, r.lang_pred) for r in found) == sorted((ord(x[0]), x) for x in rare for _ in range(3))
+    assert language.learn_languages(docs.limit(0)) is None
+
+
 @pytest.fixture(scope="module")
 def insults(spark, corpus):
     """Made-up documents, a third of them with one of two invented insults."""
