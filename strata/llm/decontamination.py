@@ -23,13 +23,13 @@ from strata.llm.words import NOT_LETTER, small_batches, span_hashes, split_words
 NOT_WORD = NOT_LETTER.copy()
 NOT_WORD[48:58] = False
 
-#: Fewest words of a piece; shorter ones would hit everywhere.
+#: Most words of a piece that are looked up; shorter pieces are looked up whole.
 PIECE = 4
 
 
 def edit_budget(words: int, rate: float) -> int:
-    """Edits allowed in an item: a share of its words, as long as pieces stay long enough."""
-    return max(0, min(int(rate * words), words // PIECE - 1))
+    """Edits allowed in an item: a share of its words, but never all of them."""
+    return max(0, min(int(rate * words), words - 1))
 
 
 def nearest(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -77,7 +77,7 @@ def cut_items(item_ids: list, texts: pa.Array, rate: float) -> Pieces:
     found: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
     for number, (item, budget) in enumerate(zip(items, budgets, strict=True)):
         if len(item):
-            probe = min(PIECE, len(item))
+            probe = min(PIECE, len(item) // (budget + 1))
             for start in np.linspace(0, len(item), budget + 2).astype(int)[:-1]:
                 key = span_hashes(item, np.array([start]), np.array([start + probe]))[0]
                 found[probe].append((int(key), number, int(start)))

@@ -143,6 +143,16 @@ def test_leaks_with_edits_are_found(spark, corpus):
     assert decontamination.find_leaks(corpus(rows), items.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [5, 6, 7, 10, 11, 15, 20])
+def test_a_fifth_of_the_words_may_be_edited(size):
+    words = [f"{chr(97 + i)}word" for i in range(size)]
+    pieces = decontamination.cut_items([1], pa.array([" ".join(words)]), 0.2)
+    for places in itertools.combinations(range(size), size // 5):
+        edited = " ".join("changed" if i in places else w for i, w in enumerate(words))
+        found = decontamination.find_items(pa.array([f"before it {edited} after it"]), pieces)
+        assert [f[:3] for f in found] == [(0, 0, size // 5)], edited
+
+
 def test_chain_probabilities_match_enumeration():
     draw = np.random.default_rng(0)
     for n, k in ((1, 2), (2, 3), (5, 3), (7, 3)):
