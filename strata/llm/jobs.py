@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.byte_pairs import decode_tokens, encode_texts, read_ranks
 from strata.llm.decontamination import find_leaks
 from strata.llm.language import label_documents, learn_languages
 from strata.llm.near_duplicates import near_duplicates
@@ -39,6 +40,17 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+#: How the byte-level tokenizers cut a text into words before they merge.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def byte_pair_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with a multilingual byte-level vocabulary, decode it again, and sum up both."""
+    ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    coded = decode_tokens(encode_texts(table(spark, data_dir, "documents"), ranks, WORD_PATTERN), ranks)
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the whole corpus into sequences of at most 2,048 token ids."""
     pieces = pack_documents(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1)
