@@ -15,8 +15,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions import duration_minutes, null_if_nan
-from strata.operators.common import params_row, rows_of_structs
+from strata.functions import duration_minutes
+from strata.operators.common import rows_of_structs
+from strata.operators.profiling import quantiles
 
 
 @dataclass(frozen=True)
@@ -133,10 +134,7 @@ def duplicate_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def fit_caps(df: DataFrame, cols: Sequence[str], q: float = 0.995) -> dict[str, float | None]:
     """Each column's q quantile over its non-null, non-NaN values, linearly interpolated."""
-    if not cols:
-        return {}
-    row = params_row(df.agg(*[F.percentile(null_if_nan(c), F.lit(q)).alias(c) for c in cols]))
-    return {c: row.get(c) for c in cols}
+    return {c: found[0] for c, found in quantiles(df, cols, [q]).items()} if cols else {}
 
 
 def apply_caps(df: DataFrame, caps: dict[str, float | None]) -> DataFrame:

@@ -3,10 +3,9 @@
 Every statistic family is computed for all requested columns in one
 aggregate, so a profile costs a handful of scans however many columns it
 covers. Doubles are read through ``null_if_nan`` so NaN counts as missing.
-Quantiles are exact and linearly interpolated (Spark's ``percentile``,
-whose state is one count per distinct value, merged across tasks); the
-``approx_*`` variants use ``percentile_approx`` and HyperLogLog for inputs
-where even that is too much.
+Quantiles are exact and linearly interpolated, found by rank without gathering
+a column's values (``strata.operators.quantiles``); the ``approx_*`` variants
+use ``percentile_approx`` and HyperLogLog and take one pass less.
 """
 
 from __future__ import annotations
@@ -26,6 +25,7 @@ from strata.functions import (
     skew_flag,
 )
 from strata.operators.common import params_row, rows_of_structs
+from strata.operators.quantiles import exact_quantiles
 
 
 
@@ -129,13 +129,13 @@ def column_overview(df: DataFrame, id_col: str, approximate: bool = False, rsd:
 def numeric_summary(df: DataFrame, cols: Sequence[str], approximate: bool = False,
                     accuracy: int = 100_000) -> DataFrame:
     """Median, % negative, % zero, p99, min and max of each column over its non-null values."""
-    aggs = []
+    aggs, exact = [], {} if approximate else quantiles(df, cols, [0.5, 0.99])
     for i, c in enumerate(cols):
         v = _num(df, c)
         if approximate:
             q = F.percentile_approx(v, F.array(F.lit(0.5), F.lit(0.99)), accuracy)
         else:
-            q = F.percentile(v, F.array(F.lit(0.5), F.lit(0.99)))
+            q = _literals(exact[c])
         aggs += [
             q.alias(f"_q{i}"),
             F.count(v).alias(f"_n{i}"),
@@ -162,11 +162,15 @@ def numeric_summary(df: DataFrame, cols: Sequence[str], approximate: bool = Fals
 
 def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list[float | None]]:
     """Exact interpolated quantiles of each column, fetched as parameters (one row per column)."""
-    got = {int(r.i): list(r.q) for r in _long(df, cols).groupBy("i").agg(
-        F.percentile("v", F.array(*[F.lit(float(p)) for p in probs])).alias("q")).collect()}
+    got = {int(r.i): list(r.q) for r in exact_quantiles(_long(df, cols), ["i"], probs).collect()}
     return {c: got.get(i, [None] * len(probs)) for i, c in enumerate(cols)}
 
 
+def _literals(values: Sequence[float | None]) -> Column:
+    """Fitted values as an array of doubles."""
+    return F.array(*[F.lit(v).cast("double") for v in values])
+
+
 def histogram(df: DataFrame, cols: Sequence[str], bins: int = 60, trim_q: float | None = None,
               with_median: bool = False) -> DataFrame:
     """Equal-width histograms over each column's [min, max], last bin closed, empty bins as 0.
@@ -183,10 +187,7 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 60, trim_q: float
         caps = quantiles(df, cols, [trim_q])
         cap = F.element_at(F.array(*[F.lit(caps[c][0]).cast("double") for c in cols]), i + 1)
         long = long.select("i", F.when(v <= cap, v).alias("v")).filter(v.isNotNull())
-    aggs = [F.min(v).alias("lo"), F.max(v).alias("hi")]
-    if with_median:
-        aggs.append(F.percentile(v, F.lit(0.5)).alias("med"))
-    b = {int(r.i): r for r in long.groupBy("i").agg(*aggs).collect()}
+    b = {int(r.i): r for r in long.groupBy("i").agg(F.min(v).alias("lo"), F.max(v).alias("hi")).collect()}
     edges = {}
     for k, c in enumerate(cols):
         if k not in b:
@@ -214,9 +215,8 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 60, trim_q: float
     out = frame.join(F.broadcast(counts), ["column_name", "bin"], "left").select(
         "column_name", "bin", "bin_lo", "bin_hi", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
     if with_median:
-        meds = spark.createDataFrame(
-            [(c, float(b[k].med) if k in b and b[k].med is not None else None) for k, c in enumerate(cols)],
-            "column_name string, median double")
+        found = {int(r.i): float(r.q[0]) for r in exact_quantiles(long, ["i"], [0.5]).collect()}
+        meds = spark.createDataFrame([(c, found.get(k)) for k, c in enumerate(cols)], "column_name string, median double")
         out = out.join(F.broadcast(meds), "column_name", "left")
     return out
 
@@ -327,31 +327,25 @@ def iqr_outliers(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFram
     return rows_of_structs(wide, structs)
 
 
-def box_stats(df: DataFrame, cols: Sequence[str], by: str | None = None, max_groups: int = 100_000) -> DataFrame:
+def box_stats(df: DataFrame, cols: Sequence[str], by: str | None = None) -> DataFrame:
     """Quartiles, whiskers (furthest values inside the 1.5-IQR fences, never inside the box) and fliers.
 
-    Grouped by ``by`` when given: the per-group quartiles (one row per group,
-    checked to be at most ``max_groups``) are broadcast back to the rows.
+    Grouped by ``by`` when given, null being a group; there may be any number of groups.
     """
-    keep = [by] if by else []
-    long = _long(df, cols, keep).select(*keep, _named(F.col("i"), cols).alias("column_name"), "v")
-    keys = ([by] if by else []) + ["column_name"]
-    quart = long.groupBy(*keys).agg(
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q")).select(
-        *keys, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    keys = ([by] if by else []) + ["i"]
+    long, q = _long(df, cols, keys[:-1]), F.col("q")
+    quart = exact_quantiles(long, keys, [0.25, 0.5, 0.75]).select(
+        *[F.col(k).alias(f"_{k}") for k in keys], q[0].alias("q1"), q[1].alias("median"), q[2].alias("q3"))
+    same = F.col("i") == F.col("_i")
     if by:
-        groups = df.select(by).distinct().count()
-        if groups > max_groups:
-            raise ValueError(f"{groups} groups exceed the broadcast bound of {max_groups}")
-    fences = quart.select(*keys, (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("f_lo"),
-                          (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("f_hi"))
-    v = F.col("v")
-    whisk = long.join(F.broadcast(fences), keys, "inner").groupBy(*keys).agg(
-        F.min(F.when(v >= F.col("f_lo"), v)).alias("_wl"),
-        F.max(F.when(v <= F.col("f_hi"), v)).alias("_wh"),
-        F.count_if((v < F.col("f_lo")) | (v > F.col("f_hi"))).cast("bigint").alias("fliers"))
-    return quart.join(whisk, keys, "inner").select(
-        *keys, "q1", "median", "q3",
+        same = same & F.col(by).eqNullSafe(F.col(f"_{by}"))
+    v, reach = F.col("v"), 1.5 * (F.col("q3") - F.col("q1"))
+    low, high = F.col("q1") - reach, F.col("q3") + reach
+    found = long.join(quart, same).groupBy(*keys, "q1", "median", "q3").agg(
+        F.min(F.when(v >= low, v)).alias("_wl"), F.max(F.when(v <= high, v)).alias("_wh"),
+        F.count_if((v < low) | (v > high)).cast("bigint").alias("fliers"))
+    return found.select(
+        *keys[:-1], _named(F.col("i"), cols).alias("column_name"), "q1", "median", "q3",
         F.least(F.col("_wl"), F.col("q1")).alias("whisker_low"),
         F.greatest(F.col("_wh"), F.col("q3")).alias("whisker_high"),
         "fliers")
@@ -402,12 +396,12 @@ def busiest_hours(df: DataFrame, ts: str, n: int = 5, count_name: str = "trips")
 
 def describe(df: DataFrame, cols: Sequence[str], decimals: int = 2) -> DataFrame:
     """count, mean, sample std, min, quartiles and max per column, rounded half-even."""
-    aggs = []
+    aggs, quartiles = [], quantiles(df, cols, [0.25, 0.5, 0.75])
     for i, c in enumerate(cols):
         v = _num(df, c)
         aggs += [F.count(v).alias(f"_n{i}"), F.avg(v).alias(f"_m{i}"), F.stddev_samp(v).alias(f"_s{i}"),
                  F.min(v).alias(f"_lo{i}"), F.max(v).alias(f"_hi{i}"),
-                 F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"_q{i}")]
+                 _literals(quartiles[c]).alias(f"_q{i}")]
     wide = df.agg(*aggs)
 
     def r(e):

@@ -11,7 +11,8 @@ Stages, always run in this order whatever order they are asked in:
 
 Each stage reads the stored output of the stage before it, so a stopped job
 resumes from any stage. Outputs are Parquet in ``out_dir`` (shared storage
-on a cluster); reports go to ``out_dir/reports`` as CSV.
+on a cluster), reports CSV in ``out_dir/reports``. Each run adds new versions of
+them, so results of earlier runs can still be read.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ from strata.plans import trip_preset as P
 from strata.plans import trips as T
 from strata.sources.models import ClusterModel, load_model, load_scaler, save_model, save_scaler
 from strata.sources.store import StageStore
-from strata.sources.tables import read_table, read_trips, write_report, write_stage
+from strata.sources.tables import read_table, read_trips, write_stage
 
 STAGE_METHODS = {1: "profile", 2: "clean", 3: "features", 4: "scale", 5: "model_stage", 6: "evaluate"}
 # What each stage needs stored before it can start.
@@ -78,7 +79,7 @@ class SegmentJob:
         return self.store.path(f"reports/{name}")
 
     def _report(self, name: str, df: DataFrame) -> None:
-        write_report(df, self.report_path(name))
+        self.store.report(f"reports/{name}", df)
 
     def _reports(self, reports: dict[str, Callable[[], DataFrame]]) -> None:
         """Build and write independent reports from a few driver threads.
@@ -141,9 +142,8 @@ class SegmentJob:
     def clean(self) -> None:
         """Stage 2: store the cleaned table and the cleaning reports."""
         raw = self.raw()
-        write_stage(T.deduplicated(raw, self.variant), self.store.path("deduped"))
-        res = T.finish_cleaning(self.read("deduped"), self.variant)
-        write_stage(res.cleaned, self.store.path("cleaned"))
+        res = T.clean_trips(raw, self.variant, self.store)
+        self.store.write("cleaned", res.cleaned)
         self._reports({
             "rule_audit": lambda: C.rule_audit(T.with_duration(raw), P.RULES),
             "cleaning_totals": lambda: C.cleaning_totals(
@@ -155,17 +155,17 @@ class SegmentJob:
 
     def features(self) -> None:
         """Stage 3: store the seven features of every cleaned trip."""
-        write_stage(T.engineer_features(self.read("cleaned")), self.store.path("features"))
+        self.store.write("features", T.engineer_features(self.read("cleaned")))
 
     def scale(self) -> None:
         """Stage 4: sample, fit the scaler on the sample, store scaled sample and parameters."""
         sample = T.modelling_sample(self.read("features"), self.sample_size, self.seed)
-        sample_path = self.store.path("sample")
-        write_stage(sample, sample_path)
-        sample = read_table(self.spark, sample_path)
+        self.store.write("sample", sample)
+        sample = self.read("sample")
         params = T.fit_trip_scaler(sample)
-        save_scaler(self.spark, params, self.store.path("scaler"))
-        write_stage(T.scale(sample, params), self.store.path("scaled"))
+        with self.store.new("scaler") as folder:
+            save_scaler(self.spark, params, folder)
+        self.store.write("scaled", T.scale(sample, params))
         self._report("scaling_check", scaling_check(self.read("scaled"), P.FEATURES))
 
     def fit(self, with_sweep: bool) -> tuple[ClusterModel, dict | None]:
@@ -191,9 +191,10 @@ class SegmentJob:
         """
         with_sweep = self.sweep if with_sweep is None else with_sweep
         model, best = self.fit(with_sweep)
-        save_model(self.spark, model, self.store.path("model"))
         scaled = self.read("scaled")
-        write_stage(T.label_rows(scaled, model), self.store.path("labels"))
+        with self.store.new("model") as model_folder, self.store.new("labels") as labels_folder:
+            save_model(self.spark, model, model_folder)
+            write_stage(T.label_rows(scaled, model), labels_folder)
         labels = self.read("labels")
         if with_sweep:
             sub = sample_n(scaled.join(labels, P.ID), self.silhouette_size, P.ID, self.seed)
@@ -201,7 +202,7 @@ class SegmentJob:
                                    keep=[P.ID, *P.FEATURES, "cluster"])
             sil = silhouette_multi(labelled, P.FEATURES, [*[f"k{k}" for k in self.sweep_ks], "cluster"], P.ID)
             rows = [(k, float(best[k].inertia), sil[f"k{k}"][2]) for k in self.sweep_ks]
-            write_report(self.spark.createDataFrame(rows, SWEEP_SCHEMA), self.store.path("sweep"))
+            self.store.report("sweep", self.spark.createDataFrame(rows, SWEEP_SCHEMA))
             self._report("final_silhouette", self.spark.createDataFrame(
                 [sil["cluster"]], "sample_rows bigint, clusters int, silhouette double"))
         assigned = kmeans_assign(scaled, model, keep=[P.ID])
@@ -217,5 +218,5 @@ class SegmentJob:
         load_scaler(self.spark, self.store.path("scaler"))
         self.stored_model()
         labels = self.read("labels")
-        write_stage(T.evaluate(self.read("features"), labels), self.store.path("segments"))
+        self.store.write("segments", T.evaluate(self.read("features"), labels))
         self._report("size_balance", size_balance(cluster_sizes(labels), P.BALANCE_THRESHOLD))

@@ -29,9 +29,9 @@ from strata.plans import trips as T
 from strata.plans.segment_job import SegmentJob
 from strata.sources.models import load_model, load_scaler
 from strata.sources.store import fingerprint, shared_dir
-from strata.sources.tables import file_signature, read_table, read_trips, table_path, write_stage
+from strata.sources.tables import file_signature, hadoop_path, read_table, read_trips, table_path
 
-_STORE_VERSION = "2"
+_STORE_VERSION = "3"
 
 
 # stage store -------------------------------------------------------------------------
@@ -203,21 +203,26 @@ def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.duplicate_count(T.passing_rules(_raw(spark, data_dir)), P.DEDUPE_KEY)
 
 
+def _deduped(spark, data_dir):
+    """The trips between dedupe and caps, as stage 2 stores them."""
+    return ensure(trip_job(spark, data_dir), "cleaned").read("deduped")
+
+
 def cap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 99.5th percentile cap of each capped measure and rows above it."""
-    deduped = T.deduplicated(_raw(spark, data_dir))
+    deduped = _deduped(spark, data_dir)
     return C.cap_report(deduped, C.fit_caps(deduped, P.CAPPED, P.CAP_Q))
 
 
 def approx_cap_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cap report with approximate 99.5th percentile caps (exact counts above them)."""
-    deduped = T.deduplicated(_raw(spark, data_dir))
+    deduped = _deduped(spark, data_dir)
     row = deduped.agg(*[F.percentile_approx(c, F.lit(P.CAP_Q), 100_000).alias(c) for c in P.CAPPED]).first()
     return C.cap_report(deduped, {c: row[c] for c in P.CAPPED})
 
 
 def _capped(spark, data_dir):
-    return T.clean_trips(_raw(spark, data_dir)).capped
+    return T.finish_cleaning(_deduped(spark, data_dir), "script").capped
 
 
 def nonzero_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -540,7 +545,7 @@ def label_all_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     params = load_scaler(spark, job.store.path("scaler"))
     trips = job.read("features").withColumn("pickup_hour", F.col("hour_of_day"))
     labelled = T.label_all(trips, params, job.stored_model(), job.read("segments"), carry=["pickup_hour"])
-    write_stage(labelled, job.store.path("labelled"))
+    job.store.write("labelled", labelled)
     return job.read("labelled").drop("pickup_hour")
 
 
@@ -576,7 +581,7 @@ def late_records(spark: SparkSession, data_dir: str, month: str = "2022-01-01")
     """Records per licensee with a pickup before the month of the file; the records themselves are stored."""
     raw = _raw(spark, data_dir)
     late = F.col(P.PICKUP) < F.lit(month).cast("timestamp_ntz")
-    write_stage(raw.where(late), trip_job(spark, data_dir).store.path("late_records"))
+    trip_job(spark, data_dir).store.write("late_records", raw.where(late))
     counts = raw.groupBy("hvfhs_license_num").agg(
         F.count(F.lit(1)).cast("bigint").alias("records"), F.count_if(late).cast("bigint").alias("late"))
     return counts.withColumn("late_pct", F.col("late") * 100.0 / F.col("records"))
@@ -607,7 +612,7 @@ def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected = checked.join(firsts, same, "left").select(
         *[F.col(c) for c in checked.columns if c != "_rule"], reason.alias("reason"), kept_id.alias("kept_trip_id"))
     job = trip_job(spark, data_dir)
-    write_stage(rejected.where("reason IS NOT NULL"), job.store.path("rejected_trips"))
+    job.store.write("rejected_trips", rejected.where("reason IS NOT NULL"))
     return job.read("rejected_trips").select(P.ID, "reason", "kept_trip_id")
 
 
@@ -687,7 +692,7 @@ def zone_flag_check(spark: SparkSession, data_dir: str) -> DataFrame:
         named = zones.select(F.col("location_id").alias(end), F.col("service_zone").alias(f"{end}_zone"))
         ends = ends.join(named, end, "left")
     flags = {"is_congestion_zone": "Core Zone", "is_airport_trip": "Airports"}
-    trips = engineer_features(spark, data_dir).select(P.ID, *flags).join(ends, P.ID)
+    trips = _features(spark, data_dir).select(P.ID, *flags).join(ends, P.ID)
     counts = []
     for flag, zone in flags.items():
         on = F.col(flag) == 1
@@ -729,7 +734,7 @@ def reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     failed = F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in checks.items()]), lambda x: x.isNotNull())
     job = trip_job(spark, data_dir)
     quarantine = flagged.withColumn("failed_checks", failed).filter(F.size("failed_checks") > 0)
-    write_stage(quarantine.select(*raw.columns, "failed_checks"), job.store.path("quarantine"))
+    job.store.write("quarantine", quarantine.select(*raw.columns, "failed_checks"))
     wide = flagged.agg(F.count(F.lit(1)).alias("_n"), *[F.count_if(c).alias(n) for n, c in checks.items()])
     return wide.select(F.inline(F.array(*[
         F.struct(F.lit(n).alias("check_name"), F.col(n).cast("bigint").alias("failing"),
@@ -813,7 +818,9 @@ def lineitem_skew_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_dir(spark, data_dir):
-    return trip_job(spark, data_dir).store.path("streams")
+    """Where the streams over a trip table keep their progress: one place however many files have arrived."""
+    fs, path = hadoop_path(spark, table_path(data_dir, "trips"))
+    return f"{shared_dir(spark)}/strata-streams/{fingerprint(_STORE_VERSION, fs.makeQualified(path).toString())}"
 
 
 def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,8 @@ from strata.operators.sampling import sample_n
 from strata.operators.scaling import apply_scaler, fit_scaler
 from strata.plans import trip_preset as P
 from strata.sources.models import ClusterModel, ScalerParams
+from strata.sources.store import StageStore
+from strata.sources.tables import read_table
 
 
 def with_duration(raw: DataFrame) -> DataFrame:
@@ -54,16 +56,23 @@ class Cleaned:
     caps: dict
 
 
-def clean_trips(raw: DataFrame, variant: str = "script") -> Cleaned:
+def clean_trips(raw: DataFrame, variant: str = "script", store: StageStore | None = None) -> Cleaned:
     """Stage 2: rules, dedupe, caps at the 99.5th percentile and (script variant) the null drop.
 
     ``variant='script'``: a NULL rule value breaks no rule and rows with any
     NULL are dropped at the end. ``variant='inline'``: a NULL or NaN rule
     value removes the row at once and other NULLs stay.
+
+    Fitting and applying the caps reads the deduplicated trips several times;
+    with a ``store`` they are written there first.
     """
     if variant not in ("script", "inline"):
         raise ValueError(f"unknown cleaning variant {variant!r}")
-    return finish_cleaning(deduplicated(raw, variant), variant)
+    deduped = deduplicated(raw, variant)
+    if store is not None:
+        store.write("deduped", deduped)
+        deduped = read_table(raw.sparkSession, store.path("deduped"))
+    return finish_cleaning(deduped, variant)
 
 
 def finish_cleaning(deduped: DataFrame, variant: str) -> Cleaned:

@@ -9,10 +9,13 @@ that every executor and a restarted driver can read.
 from __future__ import annotations
 
 import hashlib
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from strata.sources.tables import path_exists
+from strata.sources.tables import hadoop_path, path_exists, write_report, write_stage
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -35,23 +38,59 @@ def fingerprint(*parts: object) -> str:
 
 
 class StageStore:
-    """Named stage outputs under one root folder.
+    """Named stage outputs under one root folder, every run's in a folder of its own.
 
-    ``path(name)`` is where stage ``name`` writes; ``has(name)`` tells whether
-    an earlier run left it there (a ``_SUCCESS`` marker or a stored model).
+    Nothing is overwritten: a new version counts from the moment its marker is
+    written, after all of its data, and results that read an earlier version go
+    on reading it. A run that stops half-way leaves the version before in force.
+    Old versions stay until the site clears them.
     """
 
+    MARKER = "_COMPLETE"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def _versions(self, name: str) -> list[str]:
+        folder = f"{self.root}/{name}"
+        fs, path = hadoop_path(self.spark, folder)
+        if not fs.exists(path):
+            return []
+        return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
+
+    def _latest(self, name: str) -> str | None:
+        for version in reversed(self._versions(name)):
+            if path_exists(self.spark, f"{self.root}/{name}/{version}/{self.MARKER}"):
+                return f"{self.root}/{name}/{version}"
+        return None
 
     def has(self, name: str) -> bool:
-        p = self.path(name)
-        markers = {
-            "scaler": [f"{p}/params/_SUCCESS", f"{p}/groups/_SUCCESS"],
-            "model": [f"{p}/centers/_SUCCESS", f"{p}/meta/_SUCCESS"],
-        }.get(name, [f"{p}/_SUCCESS"])
-        return all(path_exists(self.spark, m) for m in markers)
+        """Whether an earlier run stored ``name`` completely."""
+        return self._latest(name) is not None
+
+    def path(self, name: str) -> str:
+        """The folder of the latest complete version of ``name``."""
+        latest = self._latest(name)
+        if latest is None:
+            raise FileNotFoundError(f"no stored {name!r} in {self.root}")
+        return latest
+
+    @contextmanager
+    def new(self, name: str) -> Iterator[str]:
+        """A folder for a new version of ``name``, in force once the block ends without an error."""
+        number = max((int(v.partition("-")[0]) for v in self._versions(name)), default=0) + 1
+        folder = f"{self.root}/{name}/{number:08d}-{uuid.uuid4().hex[:12]}"
+        yield folder
+        fs, marker = hadoop_path(self.spark, f"{folder}/{self.MARKER}")
+        fs.create(marker, False).close()
+
+    def write(self, name: str, df: DataFrame) -> None:
+        """Store a stage's output as Parquet."""
+        with self.new(name) as folder:
+            write_stage(df, folder)
+
+    def report(self, name: str, df: DataFrame) -> None:
+        """Store a small report table as CSV."""
+        with self.new(name) as folder:
+            write_report(df, folder)

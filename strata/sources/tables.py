@@ -102,13 +102,13 @@ def read_trips(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_stage(df: DataFrame, path: str) -> None:
-    """Write a stage's output as Parquet, replacing an earlier one."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a stage's output as Parquet to a new folder."""
+    df.write.parquet(path)
 
 
 def write_report(df: DataFrame, path: str) -> None:
-    """Write a small report table as one CSV file with a header, replacing an earlier one."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    """Write a small report table as one CSV file with a header to a new folder."""
+    df.coalesce(1).write.option("header", True).csv(path)
 
 
 def schema_of(pairs: list[tuple[str, str]]) -> T.StructType:
