@@ -108,3 +108,25 @@ def segment_summary(profile: DataFrame, labels: DataFrame, sizes: DataFrame, mea
     return joined.select(
         by, "segment_label", "share_pct",
         *[round_half_even(f"{c}_mean", decimals).alias(c) for c in mean_cols]).orderBy(by)
+
+
+def with_rand_index(pairs: DataFrame, left: str, right: str, count: str) -> DataFrame:
+    """Add ``ari``, the adjusted Rand index of two labellings, to their contingency table.
+
+    Two labellings that put all rows into one cluster, or each into its own, agree: 1.
+    """
+    def couples(n: Column) -> Column:
+        n = n.cast("double")
+        return n * (n - 1) / 2
+
+    def shared(*keys: str) -> Column:
+        """Pairs of rows that a labelling keeps together, summed over its clusters; taken once per cluster."""
+        size = F.sum(count).over(Window.partitionBy(*keys))
+        return couples(size) * F.col(count) / size
+
+    every = Window.partitionBy(F.lit(1))
+    sums = pairs.withColumns({"_both": couples(F.col(count)), "_left": shared(left), "_right": shared(right)})
+    both, lefts, rights = (F.sum(c).over(every) for c in ("_both", "_left", "_right"))
+    chance = F.try_divide(lefts * rights, couples(F.sum(count).over(every)))
+    ari = F.coalesce(F.try_divide(both - chance, (lefts + rights) / 2 - chance), F.lit(1.0))
+    return sums.withColumn("ari", ari).drop("_both", "_left", "_right")

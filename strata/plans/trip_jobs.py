@@ -22,7 +22,7 @@ from strata.operators import features as FE
 from strata.operators import profiling as PR
 from strata.operators.common import order_index
 from strata.operators.sampling import sample_n
-from strata.operators.scaling import invert_scaler
+from strata.operators.scaling import apply_scaler, invert_scaler
 from strata.operators.scaling import scaling_check as scaled_check
 from strata.plans import trip_preset as P
 from strata.plans import trips as T
@@ -616,6 +616,36 @@ def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read("rejected_trips").select(P.ID, "reason", "kept_trip_id")
 
 
+def segment_stability(spark: SparkSession, data_dir: str, later_from: str = "2022-01-16", k: int = P.FINAL_K,
+                      restarts: int = P.FINAL_RESTARTS) -> DataFrame:
+    """Do the segments return in another period? Trips per pair of segments of two separately fitted models.
+
+    Each period has its own scaler and K-Means over all its trips; then both
+    models label every trip. ``ari``, the adjusted Rand index of the two
+    labellings, is 1 if they agree and about 0 if they are unrelated.
+    """
+    cleaned = _cleaned(spark, data_dir)
+    later = F.col(P.PICKUP) >= F.lit(later_from).cast("timestamp_ntz")
+    rows, fitted = T.engineer_features(cleaned), {}
+    rows = rows.select(P.ID, *[F.col(c).alias(f"raw_{c}") for c in P.FEATURES])
+    for name, period in (("earlier", ~later), ("later", later)):
+        features = T.engineer_features(cleaned.where(period))
+        distinct = features.select(*P.FEATURES).distinct().limit(k).count()
+        if distinct < k:
+            raise ValueError(f"the {name} period has {distinct} distinct trips, fewer than {k} segments")
+        params = T.fit_trip_scaler(features)
+        found = K.kmeans_candidates(T.scale(features, params), P.FEATURES, P.ID, {k: restarts}, P.SEED)
+        fitted[name] = K.best_per_k(found)[k]
+        # Scaled anew for each model; the features themselves are carried along, so nothing is joined.
+        carry = [c for c in rows.columns if c != P.ID]
+        scaled = apply_scaler(rows.select("*", *[F.col(f"raw_{c}").alias(c) for c in P.FEATURES]), params, keep=[P.ID, *carry])
+        model = K.ClusterModel(centers=fitted[name].centers, features=list(P.FEATURES))
+        rows = K.kmeans_assign(scaled, model, keep=[P.ID, *carry], with_distance=False).withColumnRenamed("cluster", f"cluster_{name}")
+    pairs = rows.groupBy("cluster_earlier", "cluster_later").agg(F.count(F.lit(1)).cast("bigint").alias("trips"))
+    return E.with_rand_index(pairs, "cluster_earlier", "cluster_later", "trips").withColumns(
+        {f"inertia_{name}": F.lit(float(model.inertia)) for name, model in fitted.items()})
+
+
 def segment_hourly_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per pickup hour and segment with each segment's share of the hour."""
     _, labelled = _labelled(spark, data_dir)
@@ -852,4 +882,4 @@ def stream_label_trips(spark: SparkSession, data_dir: str) -> DataFrame:
         job.report_path("cap_report")).collect()}
     params = load_scaler(spark, job.store.path("scaler"))
     out = _stream_dir(spark, data_dir)
-    return stream_label(spark, f"{out}/cleaned", out, caps, params, job.stored_model(), job.read("segments"))
+    return stream_label(spark, out, out, caps, params, job.stored_model(), job.read("segments"))

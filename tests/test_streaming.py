@@ -4,6 +4,7 @@ import os
 import tempfile
 import time
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -49,6 +50,26 @@ def test_clean_stream_matches_batch_and_resumes(spark, batch):
     assert rows == expected
 
 
+@pytest.mark.parametrize("batches", [1, 3, 7])
+def test_any_order_of_arrival_gives_the_batch_answer(spark, batch, batches):
+    """Made-up copies of many trips, with other ids and sometimes a missing value, arrive in random order."""
+    raw, _ = batch
+    changed = {"trip_id": "trip_id + 500000 - 1000000 * CAST(trip_id % 2 AS int)", "airport_fee": "nullif(airport_fee, 0)"}
+    copies = raw.where("trip_id % 5 < 2").selectExpr(*[f"{changed.get(c, c)} AS {c}" for c in raw.columns])
+    trips = raw.unionByName(copies)
+    expected = sorted(tuple(r) for r in C.drop_incomplete(T.deduplicated(trips)).collect())
+    table = trips.toArrow()
+    table = table.take(np.random.default_rng(batches).permutation(table.num_rows))
+    src, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    step = -(-table.num_rows // batches)
+    for i in range(batches):
+        pq.write_table(table.slice(i * step, step), os.path.join(src, f"part-{i}.parquet"))
+        if i == batches // 2:
+            S.stream_clean(spark, S.trip_source(spark, src, 1), out)
+    found = S.stream_clean(spark, S.trip_source(spark, src, 1), out)
+    assert sorted(tuple(r) for r in found.collect()) == expected
+
+
 def test_rule_audit_and_hourly_streams(spark, batch):
     raw, _ = batch
     src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
