@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.words import BYTE_CODES, NOT_LETTER, Words, ragged, small_batches, span_hashes, split_words
+from strata.llm.words import BYTE_CODES, NOT_LETTER, Words, ragged, slices, small_batches, span_hashes, split_words
 
 FEATURES = 1 << 18
 UNKNOWN = "und"
@@ -44,9 +44,9 @@ def word_features(words: Words, some: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def chain(emission: np.ndarray, step: np.ndarray, fresh: np.ndarray) -> np.ndarray:
     """Forward messages along many texts end to end; ``fresh`` marks the first word of each.
 
-    The words are laid out in rows that are advanced together. What a row
-    passes on is first kept for every state before it, then resolved from row
-    to row.
+    The words are laid out in rows that are advanced together, twice. First
+    each row finds what it passes on for every state before it, which then
+    gives the state that each row begins with; with those the messages follow.
     """
     n, k = emission.shape
     width = max(1, int(np.sqrt(n)))
@@ -56,36 +56,51 @@ def chain(emission: np.ndarray, step: np.ndarray, fresh: np.ndarray) -> np.ndarr
     new = np.zeros(rows * width, bool)
     new[:n] = fresh
     padded, new = padded.reshape(rows, width, k), new.reshape(rows, width)
-    kept = np.empty((width, rows, k, k), emission.dtype)
-    state = np.broadcast_to(np.eye(k, dtype=emission.dtype), (rows, k, k))
-    for i in range(width):
-        moved = (state.reshape(-1, k) @ step).reshape(rows, k, k)
+
+    def advance(state: np.ndarray, i: int) -> np.ndarray:
+        moved = state @ step
         if new[:, i].any():
             moved = np.where(new[:, i, None, None], state.sum(2, keepdims=True), moved)
-        moved = moved * padded[:, i, None, :]
-        kept[i] = state = moved / moved.sum((1, 2), keepdims=True)
-    entry = np.full((rows, k), 1 / k, emission.dtype)
+        moved *= padded[:, i, None, :]
+        return moved / moved.sum((1, 2), keepdims=True)
+
+    state = np.broadcast_to(np.eye(k, dtype=emission.dtype), (rows, k, k))
+    for i in range(width):
+        state = advance(state, i)
+    entry = np.full((rows, 1, k), 1 / k, emission.dtype)
     for r in range(1, rows):
         passed = entry[r - 1] @ state[r - 1]
         entry[r] = passed / passed.sum()
-    found = np.einsum("rj,crjk->rck", entry, kept).reshape(-1, k)[:n]
-    return found / found.sum(1, keepdims=True)
+    found = np.empty_like(padded)
+    for i in range(width):
+        entry = advance(entry, i)
+        found[:, i] = entry[:, 0]
+    return found.reshape(-1, k)[:n]
 
 
-def marginals(scores: np.ndarray, step: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probability of each language for every word, and the expected transitions within texts."""
+def messages(scores: np.ndarray, step: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Forward and backward messages of every word, and its probability of each language."""
     emission = np.exp(scores - scores.max(1, keepdims=True)).astype(np.float64) + 1e-12
     fresh, last = np.zeros(len(scores), bool), np.zeros(len(scores), bool)
-    at = first[:-1][np.diff(first) > 0]
-    fresh[at] = True
+    fresh[first[:-1][np.diff(first) > 0]] = True
     last[first[1:][np.diff(first) > 0] - 1] = True
     forward = chain(emission, step, fresh)
     backward = chain(emission[::-1], step.T, last[::-1])[::-1]
-    found = forward * backward / emission
-    pairs = np.flatnonzero(~fresh)
+    found = forward * backward
+    found /= emission
+    found /= found.sum(1, keepdims=True)
+    return forward, backward, found
+
+
+def marginals(scores: np.ndarray, step: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of each language for every word, and the expected transitions within texts."""
+    forward, backward, found = messages(scores, step, first)
+    inner = np.ones(len(scores), bool)
+    inner[first[:-1][np.diff(first) > 0]] = False
+    pairs = np.flatnonzero(inner)
     joint = forward[pairs - 1][:, :, None] * step * backward[pairs][:, None, :]
     joint /= joint.sum((1, 2), keepdims=True)
-    return found / found.sum(1, keepdims=True), joint.sum(0)
+    return found, joint.sum(0)
 
 
 @dataclass
@@ -108,7 +123,7 @@ class LanguageModel:
         words = split_words(texts, True, NOT_LETTER)
         if len(words) == 0:
             return words, np.zeros((0, len(self.languages)))
-        return words, marginals(self.scores(words), self.step, words.first)[0]
+        return words, messages(self.scores(words), self.step, words.first)[2]
 
 
 def fit_languages(texts: list[str], langs: list[str], steps: int = 15, stretch: int = 30, rate: float = 0.3) -> LanguageModel:
@@ -174,14 +189,19 @@ def label_documents(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     that of the next one. Texts that are null or have no letter are ``und``
     with score 0, as are all texts without a model. Ties go to the first
     language by name. Repeated rows agree; an empty table gives no rows;
-    further columns are ignored.
+    further columns are ignored. A text of over 2 MB is labelled in parts of
+    that size, whose neighbouring words do not see each other.
     """
 
     def label(batches):
         for batch in small_batches(batches):
-            words, found = model.label(batch.column("text"))
-            text, size = words.text_of(), np.maximum(1, np.diff(words.first))
-            share = np.stack([np.bincount(text, found[:, i], batch.num_rows) for i in range(found.shape[1])], 1) / size[:, None]
+            share, size = np.zeros((batch.num_rows, len(model.languages))), np.zeros(batch.num_rows)
+            for texts, rows in slices(batch.column("text")):
+                words, found = model.label(texts)
+                text = rows[words.text_of()]
+                size += np.bincount(text, minlength=batch.num_rows)
+                share += np.stack([np.bincount(text, found[:, i], batch.num_rows) for i in range(found.shape[1])], 1)
+            share /= np.maximum(1, size)[:, None]
             ranked = np.sort(np.append(share, np.zeros((len(share), 1)), 1), 1)
             names = pa.array(model.languages).take(pa.array(share.argmax(1)))
             yield pa.RecordBatch.from_arrays(

@@ -31,7 +31,7 @@ class TokenEncoder:
     pieces remembered between batches.
     """
 
-    def __init__(self, path: str, end_id: int, keep: int = 1_000_000):
+    def __init__(self, path: str, end_id: int, keep: int = 500_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.end = array("I", [end_id]).tobytes()
@@ -67,6 +67,7 @@ class TokenEncoder:
         after, before = np.ones(len(data), bool), np.ones(len(data), bool)
         after[:-1] = blank[1:]
         before[1:] = blank[:-1]
+        after[at[1:][at[1:] > 0] - 1] = True  # what follows a text is another one
         cut = blank & (~after | ~before)
         cut[at[:-1][at[:-1] < len(data)]] = True
         starts = np.flatnonzero(cut)

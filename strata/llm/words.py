@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +59,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterable[pa.RecordBatch], size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches with a ``text`` column into ones of about ``size`` bytes of text, or a single text.
 
     The numpy arrays made from a batch take several times its size.
@@ -72,6 +73,27 @@ def small_batches(batches: Iterable[pa.RecordBatch], size: int = 8 << 20) -> Ite
             row = end
 
 
+def slices(texts: pa.Array, size: int = 2 << 20) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The texts of a batch in parts of about ``size`` bytes, with the row of each.
+
+    Only a text that is longer than that is cut, after a character that is no letter.
+    """
+    data, at = text_bytes(texts)
+    if len(data) <= 2 * size:
+        yield texts, np.arange(len(texts))
+        return
+    for row, (start, end) in enumerate(pairwise(at.tolist())):
+        while end - start > size:
+            breaks = np.flatnonzero(NOT_LETTER[data[start : start + size]])
+            # Within one endless word, before the first byte of a character.
+            cut = start + (int(breaks[-1]) + 1 if len(breaks) else size)
+            while data[cut] & 0xC0 == 0x80:
+                cut -= 1
+            yield pa.array([data[start:cut].tobytes().decode()]), np.array([row])
+            start = cut
+        yield pa.array([data[start:end].tobytes().decode()]), np.array([row])
+
+
 @dataclass
 class Words:
     """Words of a batch of texts: byte positions, and the number of the first word of each text."""
@@ -130,17 +152,20 @@ def span_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
 
 
 _POWERS: dict[int, np.ndarray] = {}
+#: Longer tables are made anew for a very long text and freed with it.
+_KEPT_POWERS = 1 << 21
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """``base ** 0 .. base ** (n - 1)`` modulo 2**64; kept between batches."""
+    """``base ** 0 .. base ** (n - 1)`` modulo 2**64."""
     have = _POWERS.get(base)
     if have is None or len(have) < n:
         size = 1 << max(10, (n - 1).bit_length())
         have = np.ones(1, np.uint64)
         while len(have) < size:
             have = np.concatenate([have, have * np.uint64(pow(base, len(have), 1 << 64))])
-        _POWERS[base] = have
+        if size <= _KEPT_POWERS:
+            _POWERS[base] = have
     return have[:n]
 
 

@@ -2,12 +2,17 @@
 
 import hashlib
 import os
+import random
+import time
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from strata.llm.packing import LevelPacker, pack_documents
 from strata.llm.storage import new_folder
 from strata.llm.token_planes import from_planes, read_tokens, to_planes, write_tokens
+from strata.llm.tokens import TokenEncoder
 from strata.llm.web_archive import payload_chunks, read_archives, write_archives
 from strata.llm.web_text import extract_text, main_text
 from tokenizers import Tokenizer
@@ -41,6 +46,16 @@ def test_token_files_round_trip(spark, corpus, prose, tokenizers_dir):
         start += len(ids)
 
 
+def test_a_batch_of_texts_is_encoded_like_each_alone(tokenizers_dir):
+    draw = random.Random(6)
+    texts = ["".join(draw.choices("ab's  \n\t\r1é.\u2003", k=draw.randint(0, 12))) + draw.choice(["", " ", "\n\n", " \t "]) for _ in range(4000)]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        path = os.path.join(tokenizers_dir, name)
+        ids, at = TokenEncoder(path, 9).encode(pa.array(texts))
+        expected = expected_ids(enumerate(texts), path, 9)
+        assert [ids[a:b].tolist() for a, b in pairwise(at)] == [expected[i] for i in range(len(texts))]
+
+
 def test_token_files_of_no_rows(spark, corpus, tokenizers_dir):
     folder = new_folder(spark, "test")
     write_tokens(corpus([]), folder, os.path.join(tokenizers_dir, "byte_bpe_50k.json"), end_id=2)
@@ -132,3 +147,28 @@ def test_extract_text_keeps_rows(spark, corpus):
     pages = spark.createDataFrame([(1, "u", "<p>x</p>"), (1, "u", None)], "page_id long, url string, html string")
     assert sorted(r.text for r in extract_text(pages).collect()) == ["", "x"]
     assert extract_text(pages.limit(0)).count() == 0
+
+
+ARTICLE = "<h1>Title</h1>" + "".join(f"<p>{'words of an article ' * 12}{i}.</p>" for i in range(6))
+AROUND = '<div class="sidebar"><a href="x">A link</a></div><div id="comments"><div class="comment"><p>' + "A reader said so. " * 30 + "</p></div></div>"
+
+
+@pytest.mark.parametrize("wrapper", ['div class="site has-sidebar"', 'div class="post comments-open"', 'form action="x"', "div"])
+def test_an_article_survives_its_wrapper(wrapper):
+    page = f"<html><body><nav>Menu</nav><{wrapper}>{ARTICLE}{AROUND}</{wrapper.split()[0]}><footer>End</footer></body></html>"
+    lines = main_text(page).split("\n")
+    assert lines == ["Title", *(f"{'words of an article ' * 12}{i}." for i in range(6))]
+
+
+def test_a_page_of_a_form_alone_has_no_article():
+    assert main_text("<body><form><h2>Log in</h2><p>Name and password</p></form></body>") == ""
+
+
+@pytest.mark.parametrize("part", ["<div>", "<b>", '<div class="ad">', "<p><b>", "</i>", "<b></i>"])
+def test_unclosed_tags_take_time_in_proportion(part):
+    def seconds(n):
+        start = time.thread_time()
+        main_text(part * n + "text")
+        return time.thread_time() - start
+
+    assert seconds(80_000) < 10 * seconds(20_000) + 0.5
