@@ -2,6 +2,10 @@
 
 Each stage reads what its predecessor stored: quality rules, near-duplicate
 removal, removal of repeated passages, benchmark decontamination, packing.
+
+In every stage a null text counts as empty, rows with equal or null doc_id are
+judged together (one that stays keeps the others), a table without rows stays
+empty, and further columns pass unchanged, whatever their names.
 """
 
 from __future__ import annotations
@@ -22,27 +26,30 @@ from strata.llm.storage import new_folder, ship_package
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return judge(docs).where("kept").select(*docs.columns)
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    return judge(rows).where("kept").select("row.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies."""
     ship_package(spark)
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages that occur earlier; those with nothing left go."""
     ship_package(spark)
-    left = cut_repeats(docs).where("n_words > n_removed")
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    others = F.struct(*[c for c in docs.columns if c != "text"])
+    left = cut_repeats(docs.select("doc_id", "text", others.alias("row"))).where("n_words > n_removed")
+    now = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return left.select(*[(now[c] if c in now else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a benchmark item."""
-    leaks = find_leaks(docs, table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    leaks = find_leaks(docs, table(spark, data_dir, "benchmark")).select(F.col("doc_id").alias("leaking_id")).distinct()
+    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("leaking_id")), "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
