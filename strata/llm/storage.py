@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 import zipfile
@@ -14,10 +15,12 @@ from pyspark.sql import SparkSession
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path for a new folder below the session's ``spark.checkpoint.dir``.
 
-    Where that setting is missing (a local session without a cluster) a new
-    temporary folder stands in for it.
+    In a local session without that setting a new temporary folder stands in for
+    it. On a cluster the other machines could not read that, so there it fails.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and not re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at storage shared by the cluster")
     if not root:
         root = tempfile.mkdtemp(prefix="strata-")
         spark.conf.set("spark.checkpoint.dir", root)
@@ -43,10 +46,16 @@ def create_file(folder: str, stem: str, suffix: str):
 
 
 _SHIPPED: set[str] = set()
+#: Bytes of rows that a task hands to Python at a time; what is made of them takes many times as much.
+ARROW_BYTES = 8 << 20
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Give the executors this package, once per application, so that it need not be installed there."""
+    """Give the executors this package, once per application, so that it need not be installed there.
+
+    The session then also passes rows to Python in batches of ``ARROW_BYTES``.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BYTES)
     context = spark.sparkContext
     if context.applicationId not in _SHIPPED:
         package = Path(__file__).resolve().parents[1]
