@@ -30,10 +30,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.llm.storage import create_file, file_system, new_folder
+from strata.llm.storage import file_system, new_folder
 from strata.llm.words import ragged
 
 _BUCKETS = 1 << 15
+_PORTION = 1 << 18
 #: Folding takes time with the square of a word's length; longer ones are merged with a heap.
 LONGEST = 64
 #: Characters of text whose words are numbered together. Fewer make more words travel, more take more memory.
@@ -61,10 +62,10 @@ def word_ids(word: str | Column, ranks: Mapping[bytes, int]) -> Column:
     for token, rank in ranks.items():
         text = token.decode("latin-1")
         tables[crc32(text.encode()) % _BUCKETS][text] = rank
-    word = F.col(word) if isinstance(word, str) else word
-    size = F.length(word)
 
-    def fold(table: Column) -> Column:
+    def fold(table: Column, word: Column) -> Column:
+        size = F.length(word)
+
         def rank(part: Column) -> Column:
             return F.element_at(F.get(table, (F.crc32(part.cast("binary")) % _BUCKETS).cast("int")), part)
 
@@ -86,7 +87,10 @@ def word_ids(word: str | Column, ranks: Mapping[bytes, int]) -> Column:
         return F.when(rank(word).isNotNull(), F.array(rank(word))).otherwise(merged)
 
     literal = F.from_json(F.lit(json.dumps(tables)), "array<map<string,int>>")
-    return F.when(size == 0, F.array().cast("array<int>")).otherwise(_let(literal, fold))
+    word = F.col(word) if isinstance(word, str) else word
+    # Bound as values, as what a fold refers to is computed again at each step.
+    merged = _let(literal, lambda table: _let(word, lambda word: fold(table, word)))
+    return F.when(F.length(word) == 0, F.array().cast("array<int>")).otherwise(merged)
 
 
 class _Batch:
@@ -107,13 +111,14 @@ class _Batch:
         self.lengths.append(len(self.codes) - before)
         self.chars += len(text)
 
-    def store(self, folder: str, name: str, merge: tiktoken.Encoding, kind: str) -> pa.RecordBatch:
-        """Write the numbers to a file; give its name and the words, those too long to fold with their ids."""
-        path, stream = create_file(folder, name, ".parquet")
+    def store(self, path: str, merge: tiktoken.Encoding, kind: str) -> pa.RecordBatch:
+        """Write the numbers to a file and give the words, those too long to fold with their ids."""
         ends = np.cumsum([0, *self.lengths])
         codes = pa.LargeListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(self.codes, np.uint32).view(np.int32)))
         table = pa.table({"doc_id": pa.array(self.doc_ids, pa.int64()), "codes": codes})
-        with stream:
+        files, inner = file_system(path)
+        files.create_dir(inner.rpartition("/")[0], recursive=True)
+        with files.open_output_stream(inner) as stream:
             pq.write_table(table, stream, compression="zstd", use_dictionary=False, use_byte_stream_split=["codes.list.element"])
         words = pa.array(self.number, pa.string())
         ids: list[bytes | None] = [None] * len(words)
@@ -121,7 +126,6 @@ class _Batch:
             ids[i] = np.array(merge.encode_ordinary(words[i].as_py()), kind).tobytes()
         return pa.RecordBatch.from_pydict({
             "number": pa.array(range(len(words)), pa.int32()), "word": words, "ids": pa.array(ids, pa.binary()),
-            "file": pa.array([path] + [None] * (len(words) - 1), pa.string()),
         })
 
 
@@ -137,12 +141,13 @@ def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str) -> D
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, batch, count = regex.compile(pattern), _Batch(), 0
-        task = TaskContext.get().partitionId()
+        task = TaskContext.get().taskAttemptId()  # so a task that runs again has files of its own
         merge = tiktoken.Encoding("word", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
 
         def end() -> pa.RecordBatch:
-            words = batch.store(f"{folder}/codes", f"{task}-{count}", merge, f">u{width}")
-            return words.append_column("batch", pa.array([task << 24 | count] * len(words), pa.int64()))
+            name = task << 20 | count
+            words = batch.store(f"{folder}/codes/{name}.parquet", merge, f">u{width}")
+            return words.append_column("batch", pa.array([name] * len(words), pa.int64()))
 
         for rows in batches:
             for doc_id, text in zip(rows.column("doc_id").to_pylist(), rows.column("text"), strict=True):
@@ -154,7 +159,7 @@ def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str) -> D
             yield end()
 
     # Stored, as every batch must meet the very numbers that its file was written with.
-    numbered = docs.select("doc_id", "text").mapInArrow(number, "number int, word string, ids binary, file string, batch long")
+    numbered = docs.select("doc_id", "text").mapInArrow(number, "number int, word string, ids binary, batch long")
     numbered.write.option("compression", "zstd").parquet(f"{folder}/words")
     stored = spark.read.parquet(f"{folder}/words")
 
@@ -165,19 +170,22 @@ def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str) -> D
     # Only the first of equal words is encoded; the others take its ids.
     first = stored.withColumn("before", F.lag("batch").over(same))
     encoded = first.withColumn("ids", F.when(F.col("before").isNull(), packed))
-    encoded = encoded.withColumn("ids", F.first("ids").over(same)).select("batch", "number", "file", "ids")
+    encoded = encoded.withColumn("ids", F.first("ids").over(same)).select("batch", "number", "ids")
 
     def fill(words: pa.Table) -> pa.Table:
         words = words.sort_by("number")
         parts = words.column("ids").to_pylist()
-        files, inner = file_system(words.column("file")[0].as_py())
+        files, inner = file_system(f"{folder}/codes/{words.column('batch')[0].as_py()}.parquet")
         with files.open_input_file(inner) as stored_codes:
             table = pq.read_table(stored_codes)
         codes = table.column("codes").combine_chunks()
         length = np.fromiter(map(len, parts), np.int64, len(parts)) // width
         joined = np.frombuffer(b"".join(parts), f">u{width}").astype("<u4")
         order = codes.values.to_numpy()
-        found = joined[ragged((np.cumsum(length) - length)[order], length[order])]
+        first = np.cumsum(length) - length
+        # In portions, as the positions take several times the memory of the ids.
+        portions = [order[i : i + _PORTION] for i in range(0, len(order), _PORTION)]
+        found = np.concatenate([joined[:0], *(joined[ragged(first[p], length[p])] for p in portions)])
         ends = np.append(0, np.cumsum(length[order]))[codes.offsets.to_numpy()]
         data = pa.LargeBinaryArray.from_buffers(
             pa.large_binary(), len(codes), [None, pa.py_buffer(ends * 4), pa.py_buffer(found)]
