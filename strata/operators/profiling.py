@@ -24,6 +24,7 @@ from strata.functions import (
     round_half_even,
     skew_flag,
 )
+from strata.operators.comoments import co_moments
 from strata.operators.common import params_row, rows_of_structs
 from strata.operators.quantiles import exact_quantiles
 
@@ -261,27 +262,16 @@ def skew_kurtosis(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def _pair_r(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r of every unordered pair (i <= j), as (col_a, col_b, i, j, r) rows.
 
-    Each row's values are exploded into one (pair, x, y) row per pair and
-    aggregated per pair with the numerically stable ``regr_*`` moments, which
-    skip rows where either side is NULL. One scan; each task emits one
-    partial state per pair.
+    Rows where either side is missing do not count for a pair. One scan; each
+    task sends one state per pair.
     """
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    first = F.array(*[F.lit(i) for i, _ in pairs])
-    second = F.array(*[F.lit(j) for _, j in pairs])
-    p = F.col("p")
-    long = _values(df, cols).select("_v", F.explode(F.sequence(F.lit(1), F.lit(len(pairs)))).alias("p")).select(
-        F.element_at(first, p).alias("i"), F.element_at(second, p).alias("j"),
-        F.element_at("_v", F.element_at(first, p) + 1).alias("x"),
-        F.element_at("_v", F.element_at(second, p) + 1).alias("y"))
-    x, y = F.col("x"), F.col("y")
-    moments = long.groupBy("i", "j").agg(
-        F.regr_sxx(y, x).alias("_sxx"), F.regr_syy(y, x).alias("_syy"), F.regr_sxy(y, x).alias("_sxy"))
-    sxx, syy = F.col("_sxx"), F.col("_syy")
+    moments = co_moments(df, [_num(df, c) for c in cols])
+    sxx, syy = F.col("sxx"), F.col("syy")
     r = F.when(F.col("i") == F.col("j"), F.when(sxx > 0, F.lit(1.0))).otherwise(
-        clamp_unit(F.try_divide(F.col("_sxy"), F.sqrt(sxx * syy))))
+        clamp_unit(F.try_divide(F.col("sxy"), F.sqrt(sxx * syy))))
     names = df.sparkSession.createDataFrame(
-        [(i, j, cols[i], cols[j]) for i, j in pairs], "i int, j int, col_a string, col_b string")
+        [(i, j, cols[i], cols[j]) for i in range(len(cols)) for j in range(i, len(cols))],
+        "i int, j int, col_a string, col_b string")
     return names.join(F.broadcast(moments), ["i", "j"], "left").select("i", "j", "col_a", "col_b", r.alias("r"))
 
 
