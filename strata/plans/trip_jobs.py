@@ -21,6 +21,8 @@ from strata.operators import evaluation as E
 from strata.operators import features as FE
 from strata.operators import profiling as PR
 from strata.operators.common import order_index
+from strata.operators.intervals import overlaps_by_hour
+from strata.operators.quantiles import exact_quantiles
 from strata.operators.sampling import sample_n
 from strata.operators.scaling import apply_scaler, invert_scaler
 from strata.operators.scaling import scaling_check as scaled_check
@@ -577,6 +579,27 @@ def segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("fare_total") / F.col("trips")).alias("fare_per_trip"), "tips_total", "driver_pay_total")
 
 
+def trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips each licensee has on the road at once, per calendar hour: the least fleet it needs."""
+    cleaned = ensure(trip_job(spark, data_dir), "cleaned").read("cleaned")
+    return overlaps_by_hour(cleaned, "hvfhs_license_num", P.PICKUP, P.DROPOFF)
+
+
+def zone_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile of the minutes from request to pickup, per pickup zone and hour of day."""
+    cleaned = ensure(trip_job(spark, data_dir), "cleaned").read("cleaned")
+    wait, place = C.duration_minutes("request_datetime", P.PICKUP), ["PULocationID", "hour_of_day"]
+    trips = _raw(spark, data_dir).join(cleaned.select(P.ID), P.ID, "left_semi").select(
+        "PULocationID", F.hour(P.PICKUP).alias("hour_of_day"), wait.alias("wait"))
+    counts = trips.groupBy(*place).agg(F.count(F.lit(1)).alias("trips"), F.count("wait").alias("waits"))
+    waits = exact_quantiles(trips, place, [0.5, 0.9], "wait").select(*place, "q")
+    zones = read_table(spark, table_path(data_dir, "zones")).select(
+        F.col("location_id").alias("PULocationID"), F.nullif(F.trim("zone"), F.lit("")).alias("zone"))
+    return counts.join(waits, place, "left").join(zones, "PULocationID", "left").select(
+        "PULocationID", "zone", "hour_of_day", "trips", "waits",
+        F.col("q")[0].alias("wait_median"), F.col("q")[1].alias("wait_p90"))
+
+
 def late_records(spark: SparkSession, data_dir: str, month: str = "2022-01-01") -> DataFrame:
     """Records per licensee with a pickup before the month of the file; the records themselves are stored."""
     raw = _raw(spark, data_dir)
@@ -872,6 +895,12 @@ def stream_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit(spark, trip_source(spark, table_path(data_dir, "trips")), _stream_dir(spark, data_dir))
 
 
+def profile_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of the raw measures per pickup day and over all days; a new file is profiled without reading old ones."""
+    from strata.streaming.trips import stream_profile, trip_source
+    return stream_profile(spark, trip_source(spark, table_path(data_dir, "trips")), _stream_dir(spark, data_dir))
+
+
 def stream_label_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment of every streamed clean trip from the caps, scaler and centres of the batch run."""
     from strata.streaming.trips import stream_label

@@ -342,6 +342,30 @@ BASE_LICENSE_CHECK_SQL = """SELECT t.dispatching_base_num, CAST(count(*) AS BIGI
        CAST(count_if(t.hvfhs_license_num = b.license_num) AS BIGINT) AS matching
 FROM trips t LEFT JOIN bases b ON b.base_num = t.dispatching_base_num GROUP BY t.dispatching_base_num"""
 
+TRIPS_UNDER_WAY_SQL = f"""WITH {_CLEANED},
+parts AS (SELECT hvfhs_license_num, pickup_datetime AS p, dropoff_datetime AS d,
+            unnest(generate_series(date_trunc('hour', pickup_datetime),
+                                   date_trunc('hour', dropoff_datetime - INTERVAL 1 MICROSECOND), INTERVAL 1 HOUR)) AS hour_start
+          FROM cleaned),
+cut AS (SELECT hvfhs_license_num, hour_start, date_trunc('hour', p) = hour_start AS started,
+          greatest(p, hour_start) AS a, least(d, hour_start + INTERVAL 1 HOUR) AS b FROM parts),
+busy AS (SELECT x.hvfhs_license_num, x.hour_start, x.a, count(*) AS n
+         FROM (SELECT DISTINCT hvfhs_license_num, hour_start, a FROM cut) x
+         JOIN cut y ON x.hvfhs_license_num = y.hvfhs_license_num AND x.hour_start = y.hour_start AND y.a <= x.a AND x.a < y.b
+         GROUP BY ALL),
+peaks AS (SELECT hvfhs_license_num, hour_start, max(n) AS peak FROM busy GROUP BY ALL)
+SELECT hvfhs_license_num, hour_start, CAST(count_if(started) AS BIGINT) AS started, CAST(any_value(peak) AS BIGINT) AS peak,
+       sum(epoch_us(b) - epoch_us(a)) / 3600e6 AS mean_under_way
+FROM cut JOIN peaks USING (hvfhs_license_num, hour_start) GROUP BY hvfhs_license_num, hour_start"""
+
+ZONE_WAIT_TIMES_SQL = f"""WITH {_CLEANED},
+w AS (SELECT PULocationID, CAST(hour(pickup_datetime) AS INTEGER) AS hour_of_day,
+        (epoch_us(pickup_datetime) - epoch_us(request_datetime)) / 60e6 AS wait
+      FROM trips WHERE trip_id IN (SELECT trip_id FROM cleaned))
+SELECT PULocationID, any_value(nullif(trim(zone), '')) AS zone, hour_of_day, CAST(count(*) AS BIGINT) AS trips,
+       CAST(count(wait) AS BIGINT) AS waits, quantile_cont(wait, 0.5) AS wait_median, quantile_cont(wait, 0.9) AS wait_p90
+FROM w LEFT JOIN zones ON location_id = PULocationID GROUP BY PULocationID, hour_of_day"""
+
 _LINE = ["l_quantity", "l_extendedprice", "l_discount", "l_tax"]
 
 LINEITEM_NUMERIC_SUMMARY_SQL = f"""WITH {_quantiles('lineitem', _LINE)}
@@ -395,6 +419,8 @@ ORACLES = {
     "scaling_check": SCALING_CHECK_SQL,
     "reference_check": REFERENCE_CHECK_SQL,
     "base_license_check": BASE_LICENSE_CHECK_SQL,
+    "trips_under_way": TRIPS_UNDER_WAY_SQL,
+    "zone_wait_times": ZONE_WAIT_TIMES_SQL,
     "lineitem_numeric_summary": LINEITEM_NUMERIC_SUMMARY_SQL,
     "orders_weekday_volume": ORDERS_WEEKDAY_VOLUME_SQL,
     "lineitem_skew_correlation": LINEITEM_SKEW_CORRELATION_SQL,

@@ -16,6 +16,8 @@ restart neither loses nor repeats a record.
 * Hourly volume and the rule audit are streaming aggregations in complete
   mode; their state is one row per calendar hour or per rule, however many
   records pass, and late records simply update their own hour.
+* Profiles store the sketches of each micro-batch per pickup day. A reader merges
+  them, so no record is read twice however often the profile is asked for.
 * Labelling streams the cleaned output and applies the caps, scaler and
   centres stored by a batch run. It leaves out the same replaced trips.
 """
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 from strata.operators import cleaning as C
 from strata.operators.clustering import kmeans_assign
 from strata.operators.scaling import apply_scaler
+from strata.operators.sketches import merged_profile, sketch_measures
 from strata.plans import trip_preset as P
 from strata.plans import trips as T
 from strata.sources.models import ClusterModel, ScalerParams
@@ -137,6 +140,19 @@ def stream_rule_audit(spark: SparkSession, source: DataFrame, out_dir: str) -> D
     return spark.createDataFrame(rows, "rule_no int, removed bigint, seen bigint")
 
 
+def stream_profile(spark: SparkSession, source: DataFrame, out_dir: str) -> DataFrame:
+    """Profile of the raw measures per pickup day and over all days, from the stored sketches of all batches."""
+    path, day = f"{out_dir}/profiles", F.col(P.PICKUP).cast("date").cast("string")
+
+    def sketch_batch(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(sketch_measures(T.with_duration(batch), P.PROFILE_NUMERIC, day), path, batch_id)
+
+    _run(source.writeStream.foreachBatch(sketch_batch), f"{out_dir}/_checkpoint_profiles")
+    if path_exists(spark, path):
+        return merged_profile(spark.read.parquet(path))
+    return merged_profile(sketch_measures(T.with_duration(spark.createDataFrame([], schema_of(TRIP_SCHEMA))), P.PROFILE_NUMERIC, day))
+
+
 def stream_label(spark: SparkSession, clean_dir: str, out_dir: str, caps: dict[str, float],
                  params: ScalerParams, model: ClusterModel, segments: DataFrame) -> DataFrame:
     """Label the trips that ``stream_clean`` wrote to ``clean_dir`` with stored caps, scaler and centres."""

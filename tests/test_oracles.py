@@ -23,7 +23,8 @@ JOBS = {
     "engineered_features_all": J.engineered_features_all, "feature_rates": J.feature_rates,
     "sample_trips": J.sample_trips, "scale_features": J.scale_features, "scaler_params": J.scaler_params,
     "scaling_check": J.scaling_check, "reference_check": J.reference_check,
-    "base_license_check": J.base_license_check, "lineitem_numeric_summary": J.lineitem_numeric_summary,
+    "base_license_check": J.base_license_check, "trips_under_way": J.trips_under_way,
+    "zone_wait_times": J.zone_wait_times, "lineitem_numeric_summary": J.lineitem_numeric_summary,
     "orders_weekday_volume": J.orders_weekday_volume, "lineitem_skew_correlation": J.lineitem_skew_correlation,
 }
 

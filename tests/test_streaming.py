@@ -84,3 +84,29 @@ def test_rule_audit_and_hourly_streams(spark, batch):
     for r in hourly.collect():
         by_hour[r.window_start.hour] = by_hour.get(r.window_start.hour, 0) + r.trips
     assert by_hour == {r.hour: r.trips for r in PR.volume_by_hour(raw, P.PICKUP).collect()}
+
+
+def test_profile_of_deliveries_merges_without_reading_them_again(spark, batch):
+    raw, _ = batch
+    src, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    split_files(3, src)
+    S.stream_profile(spark, S.trip_source(spark, src, 1), out)
+    # A delivery that is gone can no longer be read, only its sketches can.
+    os.truncate(os.path.join(src, "part-000.parquet"), 0)
+    pq.write_table(pq.read_table(os.path.join(data_root(), "sf0.001", "trips.parquet")).slice(0, 100), os.path.join(src, "part-9.parquet"))
+    found = {(r.period, r.column_name): r for r in S.stream_profile(spark, S.trip_source(spark, src, 1), out).collect()}
+    trips = T.with_duration(raw).unionByName(T.with_duration(spark.createDataFrame(raw.toArrow().slice(0, 100)))).toPandas()
+    days = trips[P.PICKUP].dt.strftime("%Y-%m-%d")
+    assert {p for p, _ in found} == {"all", *days}
+    for (period, column), row in found.items():
+        values = trips[column][(days == period) | (period == "all")].astype(float)
+        some = np.sort(values.dropna())
+        assert (row.records, row.nulls) == (len(values), len(values) - len(some))
+        if len(some) == 0:
+            assert (row.distinct_estimate, row.min, row["median"], row.p99, row.max) == (0, None, None, None, None)
+            continue
+        assert (row.min, row.max) == (some[0], some[-1])
+        assert row.distinct_estimate == pytest.approx(len(np.unique(some)), rel=0.1)
+        for q, value in ((0.5, row["median"]), (0.99, row.p99)):
+            assert (some < value).sum() <= (q + 0.002) * len(some)
+            assert (some <= value).sum() >= (q - 0.002) * len(some)
