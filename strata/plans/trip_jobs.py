@@ -26,6 +26,7 @@ from strata.operators.quantiles import exact_quantiles
 from strata.operators.sampling import sample_n
 from strata.operators.scaling import apply_scaler, invert_scaler
 from strata.operators.scaling import scaling_check as scaled_check
+from strata.operators.separation import separation
 from strata.plans import trip_preset as P
 from strata.plans import trips as T
 from strata.plans.segment_job import SegmentJob
@@ -579,6 +580,16 @@ def segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("fare_total") / F.col("trips")).alias("fare_per_trip"), "tips_total", "driver_pay_total")
 
 
+def segment_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How clearly each segment stands apart from the others, over all cleaned trips."""
+    job = ensure(trip_job(spark, data_dir), "segments")
+    scaled = apply_scaler(job.read("features"), load_scaler(spark, job.store.path("scaler")), keep=[P.ID])
+    placed = K.kmeans_assign(scaled, job.stored_model(), keep=[P.ID, *P.FEATURES], with_distance=False)
+    names = job.read("segments").select(F.col("cluster").cast("int").alias("cluster"), "segment_label")
+    return separation(placed, P.FEATURES, "cluster", P.ID).join(names, "cluster", "left").select(
+        "cluster", "segment_label", F.col("rows").alias("trips"), "silhouette", "misplaced_pct")
+
+
 def trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips each licensee has on the road at once, per calendar hour: the least fleet it needs."""
     cleaned = ensure(trip_job(spark, data_dir), "cleaned").read("cleaned")
