@@ -11,7 +11,9 @@ costs the tasks it was running.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import corrected_skewness, md5_order_key
@@ -21,6 +23,7 @@ from strata.operators import evaluation as E
 from strata.operators import features as FE
 from strata.operators import profiling as PR
 from strata.operators.common import order_index
+from strata.operators.demand import fit_demand, hourly_counts
 from strata.operators.intervals import overlaps_by_hour
 from strata.operators.quantiles import exact_quantiles
 from strata.operators.sampling import sample_n
@@ -596,6 +599,28 @@ def trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlaps_by_hour(cleaned, "hvfhs_license_num", P.PICKUP, P.DROPOFF)
 
 
+def demand_forecast(spark: SparkSession, data_dir: str, split: str = "2022-01-25 00:00:00") -> DataFrame:
+    """Expected trips per pickup zone for each hour of the week after ``split``, learned from the weeks before.
+
+    The learned week is stored as ``demand_model``. The report ``demand_error``
+    holds the forecast's error beside that of repeating the week before.
+    """
+    job, start = ensure(trip_job(spark, data_dir), "cleaned"), datetime.fromisoformat(split)
+    trips = _raw(spark, data_dir).select(P.ID, P.PICKUP, F.col("PULocationID").alias("location_id"))
+    trips = trips.join(job.read("cleaned").select(P.ID), P.ID, "left_semi")
+    zones = read_table(spark, table_path(data_dir, "zones")).select("location_id")
+    job.store.write("demand_model", fit_demand(trips, zones, "location_id", P.PICKUP, start))
+    found = job.read("demand_model").join(
+        hourly_counts(trips, "location_id", P.PICKUP, start, 1), ["location_id", "hour"], "left").na.fill(0, ["n"])
+
+    def error(guess: str) -> Column:
+        return F.sqrt(F.avg((F.col(guess) - F.col("n")) ** 2))
+
+    job.store.report("demand_error", found.agg(error("expected").alias("forecast"), error("last_week").alias("week_before")))
+    hour_start = F.lit(split).cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("hour"))
+    return found.select("location_id", hour_start.alias("hour_start"), F.col("n").alias("actual"), F.col("expected").alias("forecast"))
+
+
 def zone_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 90th percentile of the minutes from request to pickup, per pickup zone and hour of day."""
     cleaned = ensure(trip_job(spark, data_dir), "cleaned").read("cleaned")
