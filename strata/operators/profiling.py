@@ -226,8 +226,8 @@ def _values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Each row's measures as one ``array<double>`` (NaN read as NULL), each computed once.
 
     Long forms are built from this array by exploding an index and looking
-    values up, so the generated code stays small however many columns (or
-    pairs of columns) are summarised.
+    values up, so the generated code stays small however many columns are
+    summarised.
     """
     return df.select(F.array(*[_num(df, c) for c in cols]).alias("_v"))
 
