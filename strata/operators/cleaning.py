@@ -148,15 +148,22 @@ def apply_caps(df: DataFrame, caps: dict[str, float | None]) -> DataFrame:
     return out
 
 
-def cap_report(df: DataFrame, caps: dict[str, float | None]) -> DataFrame:
-    """Per capped column: the cap, rows strictly above it and their % of all rows."""
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, (c, cap) in enumerate(caps.items()):
-        v = F.col(c)
-        above = F.count_if(~F.isnan(v) & (v > F.lit(cap))) if cap is not None else F.lit(0)
-        aggs.append(above.cast("bigint").alias(f"_a{i}"))
-    wide = df.agg(*aggs)
-    structs = [
+def row_count() -> Column:
+    """All rows, the denominator of the reports that follow."""
+    return F.count(F.lit(1)).alias("_n")
+
+
+def cap_counts(caps: dict[str, float | None]) -> list[Column]:
+    """Aggregates of rows strictly above each cap."""
+    def above(c: str, cap: float | None) -> Column:
+        return F.count_if(~F.isnan(c) & (F.col(c) > F.lit(cap))) if cap is not None else F.count_if(F.lit(False))
+
+    return [above(c, cap).cast("bigint").alias(f"_a{i}") for i, (c, cap) in enumerate(caps.items())]
+
+
+def cap_rows(counted: DataFrame, caps: dict[str, float | None]) -> DataFrame:
+    """The cap report from the one row of its counts."""
+    return rows_of_structs(counted, [
         F.struct(
             F.lit(c).alias("column_name"),
             F.lit(cap).cast("double").alias("cap"),
@@ -164,48 +171,59 @@ def cap_report(df: DataFrame, caps: dict[str, float | None]) -> DataFrame:
             F.try_divide(F.col(f"_a{i}") * 100.0, F.col("_n")).alias("pct_above"),
         )
         for i, (c, cap) in enumerate(caps.items())
-    ]
-    return rows_of_structs(wide, structs)
+    ])
+
+
+def cap_report(df: DataFrame, caps: dict[str, float | None]) -> DataFrame:
+    """Per capped column: the cap, rows strictly above it and their % of all rows."""
+    return cap_rows(df.agg(row_count(), *cap_counts(caps)), caps)
+
+
+def nonzero_counts(cols: Sequence[str]) -> list[Column]:
+    """Aggregates of rows with a value above 0."""
+    return [F.count_if(F.col(c) > 0).cast("bigint").alias(f"_z{i}") for i, c in enumerate(cols)]
+
+
+def nonzero_rows(counted: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """The report on values above 0 from the one row of its counts."""
+    return rows_of_structs(counted, [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.col(f"_z{i}").alias("nonzero"),
+            F.try_divide(F.col(f"_z{i}") * 100.0, F.col("_n")).alias("pct"),
+        )
+        for i, c in enumerate(cols)
+    ])
 
 
 def nonzero_report(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count and % of all rows with a value above 0; NULL counts in the denominator only."""
-    aggs = [F.count(F.lit(1)).alias("_n")] + [
-        F.count_if(F.col(c) > 0).cast("bigint").alias(f"_z{i}") for i, c in enumerate(cols)
-    ]
-    wide = df.agg(*aggs)
-    return rows_of_structs(
-        wide,
-        [
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"_z{i}").alias("nonzero"),
-                F.try_divide(F.col(f"_z{i}") * 100.0, F.col("_n")).alias("pct"),
-            )
-            for i, c in enumerate(cols)
-        ],
-    )
+    return nonzero_rows(df.agg(row_count(), *nonzero_counts(cols)), cols)
 
 
-def null_report(df: DataFrame) -> DataFrame:
-    """Null counts (NaN included) of the columns that have any, in column order."""
-    types = dict(df.dtypes)
-
-    def is_missing(c: str) -> Column:
+def null_counts(df: DataFrame) -> list[Column]:
+    """Aggregates of missing values (NaN included) per column."""
+    def is_missing(c: str, kind: str) -> Column:
         v = F.col(c)
-        return (v.isNull() | F.isnan(v)) if types[c] in ("double", "float") else v.isNull()
-
-    wide = df.agg(*[F.count_if(is_missing(c)).cast("bigint").alias(f"_m{i}") for i, c in enumerate(df.columns)])
-    long = rows_of_structs(
-        wide,
-        [
-            F.struct(F.lit(c).alias("column_name"), F.col(f"_m{i}").alias("nulls"), F.lit(i).alias("_pos"))
-            for i, c in enumerate(df.columns)
-        ],
-    )
+        return (v.isNull() | F.isnan(v)) if kind in ("double", "float") else v.isNull()
+
+    return [F.count_if(is_missing(c, t)).cast("bigint").alias(f"_m{i}") for i, (c, t) in enumerate(df.dtypes)]
+
+
+def null_rows(counted: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """The report on missing values from the one row of its counts."""
+    long = rows_of_structs(counted, [
+        F.struct(F.lit(c).alias("column_name"), F.col(f"_m{i}").alias("nulls"), F.lit(i).alias("_pos"))
+        for i, c in enumerate(cols)
+    ])
     return long.filter(F.col("nulls") > 0).orderBy("_pos").drop("_pos")
 
 
+def null_report(df: DataFrame) -> DataFrame:
+    """Null counts (NaN included) of the columns that have any, in column order."""
+    return null_rows(df.agg(*null_counts(df)), df.columns)
+
+
 def drop_incomplete(df: DataFrame) -> DataFrame:
     """Drop rows holding a NULL or NaN in any column."""
     return df.na.drop(how="any")
@@ -232,8 +250,22 @@ def cleaning_totals(input_df: DataFrame, rules: Sequence[Rule], keys: Sequence[s
         F.max("removed_by_rules").alias("removed_by_rules"),
         F.max("duplicates").alias("duplicates"),
     )
+    return _totals(both)
+
+
+def totals_of_audit(audit: DataFrame, kept: int) -> DataFrame:
+    """``cleaning_totals`` from the rule audit and the number of rows that the dedupe kept."""
+    return _totals(audit.agg(
+        F.sum(F.col("removed")).alias("removed_by_rules"), F.min("remaining").alias("_passed"),
+    ).select(
+        (F.col("removed_by_rules") + F.col("_passed")).alias("input_rows"), "removed_by_rules",
+        (F.col("_passed") - F.lit(kept)).cast("bigint").alias("duplicates"),
+    ))
+
+
+def _totals(counted: DataFrame) -> DataFrame:
     removed = F.col("removed_by_rules") + F.col("duplicates")
-    return both.select(
+    return counted.select(
         "input_rows",
         "removed_by_rules",
         "duplicates",

@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import cleaning as C
@@ -140,17 +140,30 @@ class SegmentJob:
         })
 
     def clean(self) -> None:
-        """Stage 2: store the cleaned table and the cleaning reports."""
-        raw = self.raw()
-        res = T.clean_trips(raw, self.variant, self.store)
+        """Stage 2: store the cleaned table and the cleaning reports.
+
+        The reports on caps, positive values and nulls are counted while the
+        table is written; only the rule audit reads the raw trips once more.
+        """
+        raw, watch = self.raw(), T.Watch()
+        res = T.clean_trips(raw, self.variant, self.store, watch)
         self.store.write("cleaned", res.cleaned)
+
+        def counts(seen: Observation) -> DataFrame:
+            return self.spark.createDataFrame([Row(**seen.get)])
+
+        before, after = counts(watch.before_caps), counts(watch.after_caps)
+        audit = C.rule_audit(T.with_duration(raw), P.RULES)
+        audit = self.spark.createDataFrame(audit.collect(), audit.schema)
+        # The inline variant also drops rows with unknown values, which are no duplicates.
+        totals = C.totals_of_audit(audit, watch.before_caps.get["_n"]) if self.variant == "script" else C.cleaning_totals(
+            T.with_duration(C.drop_columns(raw, P.RAW_DROP)), P.RULES, P.DEDUPE_KEY)
         self._reports({
-            "rule_audit": lambda: C.rule_audit(T.with_duration(raw), P.RULES),
-            "cleaning_totals": lambda: C.cleaning_totals(
-                T.with_duration(C.drop_columns(raw, P.RAW_DROP)), P.RULES, P.DEDUPE_KEY),
-            "cap_report": lambda: C.cap_report(res.deduped, res.caps),
-            "nonzero_report": lambda: C.nonzero_report(res.capped, P.NONZERO),
-            "null_report": lambda: C.null_report(res.capped),
+            "rule_audit": lambda: audit,
+            "cleaning_totals": lambda: totals,
+            "cap_report": lambda: C.cap_rows(before, res.caps),
+            "nonzero_report": lambda: C.nonzero_rows(after, P.NONZERO),
+            "null_report": lambda: C.null_rows(after, res.capped.columns),
         })
 
     def features(self) -> None:

@@ -7,9 +7,9 @@ storing and resuming is the job's business (``strata.plans.segment_job``).
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from strata.operators import cleaning as C
@@ -46,6 +46,18 @@ def deduplicated(raw: DataFrame, variant: str = "script") -> DataFrame:
     return C.dedupe(passing_rules(raw, variant), P.DEDUPE_KEY, order_by=P.ID).select(*P.CLEANED_COLUMNS)
 
 
+@dataclass
+class Watch:
+    """Counts of the cleaning reports, taken while the cleaned table is written.
+
+    The caps and the null drop move no rows between tasks, so each row counts
+    once even when a task runs again.
+    """
+
+    before_caps: Observation = field(default_factory=Observation)
+    after_caps: Observation = field(default_factory=Observation)
+
+
 @dataclass
 class Cleaned:
     """The cleaned trips with the intermediate frames the cleaning reports read."""
@@ -56,7 +68,8 @@ class Cleaned:
     caps: dict
 
 
-def clean_trips(raw: DataFrame, variant: str = "script", store: StageStore | None = None) -> Cleaned:
+def clean_trips(raw: DataFrame, variant: str = "script", store: StageStore | None = None,
+                watch: Watch | None = None) -> Cleaned:
     """Stage 2: rules, dedupe, caps at the 99.5th percentile and (script variant) the null drop.
 
     ``variant='script'``: a NULL rule value breaks no rule and rows with any
@@ -64,22 +77,29 @@ def clean_trips(raw: DataFrame, variant: str = "script", store: StageStore | Non
     value removes the row at once and other NULLs stay.
 
     Fitting and applying the caps reads the deduplicated trips several times;
-    with a ``store`` they are written there first.
+    with a ``store`` they are written there first. A ``watch`` needs that store
+    and receives its counts from the first action on ``cleaned``.
     """
     if variant not in ("script", "inline"):
         raise ValueError(f"unknown cleaning variant {variant!r}")
     deduped = deduplicated(raw, variant)
+    if watch is not None and store is None:
+        raise ValueError("counts can only be taken over stored deduplicated trips")
     if store is not None:
         store.write("deduped", deduped)
         deduped = read_table(raw.sparkSession, store.path("deduped"))
-    return finish_cleaning(deduped, variant)
+    return finish_cleaning(deduped, variant, watch)
 
 
-def finish_cleaning(deduped: DataFrame, variant: str) -> Cleaned:
+def finish_cleaning(deduped: DataFrame, variant: str, watch: Watch | None = None) -> Cleaned:
     """What follows the dedupe: caps and (script variant) the null drop."""
     caps = C.fit_caps(deduped, P.CAPPED, P.CAP_Q)
     capped = C.apply_caps(deduped, caps)
-    cleaned = C.drop_incomplete(capped) if variant == "script" else capped
+    counted = capped
+    if watch is not None:
+        counted = C.apply_caps(deduped.observe(watch.before_caps, C.row_count(), *C.cap_counts(caps)), caps).observe(
+            watch.after_caps, C.row_count(), *C.nonzero_counts(P.NONZERO), *C.null_counts(capped))
+    cleaned = C.drop_incomplete(counted) if variant == "script" else counted
     return Cleaned(cleaned=cleaned, deduped=deduped, capped=capped, caps=caps)
 
 
