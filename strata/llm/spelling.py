@@ -7,6 +7,10 @@ character is the pair of the nodes before and after it. Words that share such a
 pair differ in that character alone, and a word that has the pair without a
 skip is the one left when the character is deleted. So near words meet in an
 equi-join of integer pairs, and never more of them than there are letters.
+
+All tables here grow with the vocabulary and pack well in files, so they look
+small enough to send to every task when they are not. Joins are therefore merge
+joins by name.
 """
 
 from __future__ import annotations
@@ -66,7 +70,7 @@ def _number_nodes(words: DataFrame, folder: str) -> DataFrame:
     nodes = parts.groupBy("end", "part").agg(F.count(one).alias("words")).where("words > 1")
     # Stored, as the numbers depend on how the nodes are dealt out.
     nodes.select("end", "part", (F.monotonically_increasing_id() + 1).alias("node")).write.parquet(f"{folder}/nodes")
-    joined = parts.join(words.sparkSession.read.parquet(f"{folder}/nodes"), ["end", "part"])
+    joined = parts.join(words.sparkSession.read.parquet(f"{folder}/nodes").hint("merge"), ["end", "part"])
     entry = F.struct("at", "node")
     return joined.groupBy("id").agg(
         F.map_from_entries(F.collect_list(F.when(~F.col("end"), entry))).alias("before"),
@@ -93,7 +97,7 @@ def near_words(words: DataFrame, folder: str) -> DataFrame:
 
     skips = F.transform(F.sequence(F.lit(0), size - 1), lambda i: pair(i, 1))
     wholes = F.transform(F.sequence(F.lit(0), size), lambda i: pair(i, 0))
-    pairs = words.join(_number_nodes(words, folder), "id").select("id", "n", F.inline(F.concat(skips, wholes)))
+    pairs = words.join(_number_nodes(words, folder).hint("merge"), "id").select("id", "n", F.inline(F.concat(skips, wholes)))
     met = F.count(F.lit(1)).over(Window.partitionBy("prefix", "suffix"))
     pairs = pairs.where("prefix IS NOT NULL AND suffix IS NOT NULL").withColumn("met", met).where("met > 1")
     groups = pairs.groupBy("prefix", "suffix").agg(F.collect_list(F.struct("id", "n", "skip", "counts")).alias("members"))
@@ -120,7 +124,7 @@ def _roots(forms: DataFrame, longest: int, folder: str) -> DataFrame:
     found = spark.read.parquet(f"{folder}/roots-0")
     for round_ in range(1, math.ceil(math.log2(max(1, longest))) + 1):
         further = found.select(F.col("id").alias("root"), F.col("root").alias("next"))
-        found = found.join(further, "root", "left").select("id", F.coalesce("next", "root").alias("root"))
+        found = found.join(further.hint("merge"), "root", "left").select("id", F.coalesce("next", "root").alias("root"))
         found.write.parquet(f"{folder}/roots-{round_}")
         found = spark.read.parquet(f"{folder}/roots-{round_}")
     return found
@@ -143,7 +147,7 @@ def group_spellings(docs: DataFrame, shortest: int = 5, fewest: int = 3, ratio:
     ordered.withColumn("id", F.monotonically_increasing_id()).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
     best_n = -F.col("best.less_n")
-    near = words.join(near_words(words, folder), "id", "left").select(
+    near = words.join(near_words(words, folder).hint("merge"), "id", "left").select(
         "id", "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(best_n >= ratio * F.col("n"), F.col("best.id")).alias("form_id"),
     )
@@ -153,7 +157,7 @@ def group_spellings(docs: DataFrame, shortest: int = 5, fewest: int = 3, ratio:
     most = near.agg(F.max("n")).first()[0] or 1
     roots = _roots(near.where("form_id IS NOT NULL").select("id", F.col("form_id").alias("form")), int(math.log(most, ratio)) + 1, folder)
     forms = words.select(F.col("id").alias("form_id"), F.col("word").alias("form"), F.col("n").alias("form_n"))
-    ends = roots.join(words.select(F.col("id").alias("root"), F.col("word").alias("root_word")), "root").select("id", "root_word")
-    return near.join(forms, "form_id", "left").join(ends, "id", "left").select(
+    ends = roots.join(words.select(F.col("id").alias("root"), F.col("word").alias("root_word")).hint("merge"), "root").select("id", "root_word")
+    return near.join(forms.hint("merge"), "form_id", "left").join(ends.hint("merge"), "id", "left").select(
         "word", "form", F.coalesce("root_word", "word").alias("root"), "n", "n_near", "form_n"
     )

@@ -104,3 +104,14 @@ def test_spellings_equal_a_search_of_all_edits(corpus):
     assert found == {(w, form[w], root(w), n[w], len(near[w]), n.get(form[w])) for w in n}
     assert any(root(w) != form[w] for w in n if form[w])
     assert group_spellings(corpus([(1, None)])).count() == 0
+
+
+def test_spelling_sends_no_table_to_all_tasks(spark):
+    words = ["letter", "lettre", "leter", "letters", "number", "numbr", "numbers"]
+    docs = spark.createDataFrame([(w,) for n, w in enumerate(words, 3) for _ in range(n * n)], "text string")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1k")
+    try:
+        found = {r.word: (r.form, r.root, r.n) for r in group_spellings(docs).collect()}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert found["leter"] == (None, "leter", 25) and found["numbr"] == (None, "numbr", 64) and len(found) == len(words)
