@@ -19,3 +19,8 @@ def packed(spark, tmp_path_factory):
 def test_histogram_with_median(packed):
     found = PR.histogram(packed, ["x"], bins=5, with_median=True).collect()
     assert [(r["count"], r.median) for r in found] == [(ROWS // 5, 2.0)] * 5
+
+
+def test_describe(packed):
+    found = PR.describe(packed, ["x"]).first()
+    assert (found["count"], found.mean, found.q25, found.q50, found.q75) == (ROWS, 2.0, 1.0, 2.0, 3.0)
