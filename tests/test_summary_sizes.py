@@ -24,3 +24,8 @@ def test_histogram_with_median(packed):
 def test_describe(packed):
     found = PR.describe(packed, ["x"]).first()
     assert (found["count"], found.mean, found.q25, found.q50, found.q75) == (ROWS, 2.0, 1.0, 2.0, 3.0)
+
+
+def test_describe_derived_columns(packed):
+    found = PR.describe(packed.selectExpr("x / 8 AS y", "-x AS z"), ["y", "z"], 3).collect()
+    assert [(r.q25, r.q50, r.q75) for r in found] == [(0.125, 0.25, 0.375), (-3.0, -2.0, -1.0)]
