@@ -29,3 +29,8 @@ def test_describe(packed):
 def test_describe_derived_columns(packed):
     found = PR.describe(packed.selectExpr("x / 8 AS y", "-x AS z"), ["y", "z"], 3).collect()
     assert [(r.q25, r.q50, r.q75) for r in found] == [(0.125, 0.25, 0.375), (-3.0, -2.0, -1.0)]
+
+
+def test_trimmed_histogram(packed):
+    found = PR.histogram(packed, ["x"], bins=4, trim_q=0.7).collect()
+    assert [r["count"] for r in found] == [ROWS // 5] * 4
