@@ -34,3 +34,8 @@ def test_describe_derived_columns(packed):
 def test_trimmed_histogram(packed):
     found = PR.histogram(packed, ["x"], bins=4, trim_q=0.7).collect()
     assert [r["count"] for r in found] == [ROWS // 5] * 4
+
+
+def test_outliers(packed):
+    found = PR.iqr_outliers(packed, ["x"]).first()
+    assert (found.q1, found.q3, found.outliers) == (1.0, 3.0, 0)
