@@ -39,3 +39,8 @@ def test_trimmed_histogram(packed):
 def test_outliers(packed):
     found = PR.iqr_outliers(packed, ["x"]).first()
     assert (found.q1, found.q3, found.outliers) == (1.0, 3.0, 0)
+
+
+def test_numeric_summary(packed):
+    found = PR.numeric_summary(packed, ["x"]).first()
+    assert (found.median, found.p99, found.pct_zero) == (2.0, 4.0, 20.0)
