@@ -44,3 +44,8 @@ def test_outliers(packed):
 def test_numeric_summary(packed):
     found = PR.numeric_summary(packed, ["x"]).first()
     assert (found.median, found.p99, found.pct_zero) == (2.0, 4.0, 20.0)
+
+
+def test_numeric_summary_of_decimals(packed):
+    found = PR.numeric_summary(packed.selectExpr("CAST(x / 4 AS decimal(12, 2)) AS d"), ["d"]).first()
+    assert (found.median, found.p99, found.max) == (0.5, 1.0, 1.0)
