@@ -49,3 +49,8 @@ def test_numeric_summary(packed):
 def test_numeric_summary_of_decimals(packed):
     found = PR.numeric_summary(packed.selectExpr("CAST(x / 4 AS decimal(12, 2)) AS d"), ["d"]).first()
     assert (found.median, found.p99, found.max) == (0.5, 1.0, 1.0)
+
+
+def test_box_stats(packed):
+    found = PR.box_stats(packed, ["x"]).first()
+    assert (found.q1, found.median, found.q3, found.whisker_low, found.whisker_high) == (1.0, 2.0, 3.0, 0.0, 4.0)
