@@ -54,3 +54,7 @@ def test_numeric_summary_of_decimals(packed):
 def test_box_stats(packed):
     found = PR.box_stats(packed, ["x"]).first()
     assert (found.q1, found.median, found.q3, found.whisker_low, found.whisker_high) == (1.0, 2.0, 3.0, 0.0, 4.0)
+
+
+def test_quantiles_of_several_columns(packed):
+    assert PR.quantiles(packed.selectExpr("x", "x + 1 AS y"), ["x", "y"], [0.5]) == {"x": [2.0], "y": [3.0]}
