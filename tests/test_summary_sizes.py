@@ -2,6 +2,7 @@
 
 import pytest
 from strata.operators import profiling as PR
+from strata.operators.cleaning import fit_caps
 
 ROWS = 1_200_000
 
@@ -58,3 +59,7 @@ def test_box_stats(packed):
 
 def test_quantiles_of_several_columns(packed):
     assert PR.quantiles(packed.selectExpr("x", "x + 1 AS y"), ["x", "y"], [0.5]) == {"x": [2.0], "y": [3.0]}
+
+
+def test_caps(packed):
+    assert fit_caps(packed, ["x"], 0.995) == {"x": 4.0}
