@@ -63,3 +63,7 @@ def test_quantiles_of_several_columns(packed):
 
 def test_caps(packed):
     assert fit_caps(packed, ["x"], 0.995) == {"x": 4.0}
+
+
+def test_caps_with_missing_values(packed):
+    assert fit_caps(packed.selectExpr("nullif(x, 4.0D) AS x"), ["x"], 0.995) == {"x": 3.0}
