@@ -180,3 +180,13 @@ def test_sample_is_layout_free_and_nested(spark):
     assert a == b == [r.trip_id for r in keys[:300]]
     assert small == a[:120]
     assert sample_n(df, 10_000, "trip_id").count() == 5000
+
+
+def test_equally_near_centres_share_no_row(spark):
+    # Rows in the middle between centres, and two equal centres: the lower cluster takes them.
+    x = np.array([[0.0, 0.0], [1.0, 0.0], [2.0, 0.0], [1.0, 3.0]])
+    centers = np.array([[[0.0, 0.0], [2.0, 0.0], [2.0, 0.0]], [[2.0, 0.0], [0.0, 0.0], [1.0, 3.0]]])
+    counts, errors, sums = K._cluster_totals(x, K._dists_by_cluster(x, centers))
+    assert counts.T.tolist() == [[3, 1, 0], [2, 1, 1]]
+    assert errors.T.tolist() == [[11.0, 0.0, 0.0], [1.0, 0.0, 0.0]]
+    assert sums[:, 0].tolist() == [[2.0, 3.0], [2.0, 0.0], [0.0, 0.0]]
