@@ -190,3 +190,11 @@ def test_equally_near_centres_share_no_row(spark):
     assert counts.T.tolist() == [[3, 1, 0], [2, 1, 1]]
     assert errors.T.tolist() == [[11.0, 0.0, 0.0], [1.0, 0.0, 0.0]]
     assert sums[:, 0].tolist() == [[2.0, 3.0], [2.0, 0.0], [0.0, 0.0]]
+
+
+def test_distances_of_two_blocks_serve_both(spark):
+    rng = np.random.default_rng(6)
+    a, b = rng.normal(size=(7, 3)), rng.normal(size=(5, 3))
+    of_a, of_b = K._distance_sums(a, b, np.ones((7, 1)), np.eye(5))
+    want = np.sqrt(((a[:, None] - b[None]) ** 2).sum(2))
+    assert np.allclose(of_a, want) and np.allclose(of_b[:, 0], want.sum(0))
