@@ -198,3 +198,12 @@ def test_distances_of_two_blocks_serve_both(spark):
     of_a, of_b = K._distance_sums(a, b, np.ones((7, 1)), np.eye(5))
     want = np.sqrt(((a[:, None] - b[None]) ** 2).sum(2))
     assert np.allclose(of_a, want) and np.allclose(of_b[:, 0], want.sum(0))
+
+
+def test_rows_are_packed_once_for_all_passes(spark):
+    df, x = blobs(spark)
+    data = K._prepare(df, COLS, "id")
+    assert data.columns == ["ids", "x"]
+    found = np.concatenate([np.frombuffer(r.x).reshape(-1, 3)[np.argsort(np.frombuffer(r.ids, np.int64))] for r in data.collect()])
+    assert np.array_equal(found, x)
+    data.unpersist()
