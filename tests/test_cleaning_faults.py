@@ -3,6 +3,7 @@
 import datetime as dt
 
 from strata.plans import trips as T
+from strata.sources.store import StageStore
 from strata.sources.tables import TRIP_SCHEMA
 
 
@@ -87,3 +88,12 @@ def test_input_is_unchanged(spark):
     before = sorted(df.collect())
     T.clean_trips(df).cleaned.count()
     assert sorted(df.collect()) == before
+
+
+def test_few_repeated_keys_leave_the_other_trips_in_place(spark, tmp_path):
+    rows = [trip(i) for i in range(60)]
+    rows += [trip(3, trip_id=900), trip(7, trip_id=-1), trip(8, trip_id=901, trip_miles=None), trip(8, trip_id=902, trip_miles=None)]
+    deduped = T.deduplicated(trips(spark, rows), store=StageStore(spark, str(tmp_path)))
+    assert sorted(r.trip_id for r in deduped.collect()) == sorted({*range(60), -1, 901} - {7})
+    plan = deduped._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
