@@ -17,7 +17,7 @@ _WIDE_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u
 
 _PORTION = 8192
 #: Bytes of text to encode at a time; the arrays made on the way take many times as much.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 4 << 20
 
 
 class TokenEncoder:
@@ -31,7 +31,7 @@ class TokenEncoder:
     pieces remembered between batches.
     """
 
-    def __init__(self, path: str, end_id: int, keep: int = 500_000):
+    def __init__(self, path: str, end_id: int, keep: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.end = array("I", [end_id]).tobytes()
@@ -48,7 +48,7 @@ class TokenEncoder:
 
     def _lookup(self, pieces: list[str]) -> list[bytes]:
         known = self.known
-        found = [known.get(p) for p in pieces]
+        found = list(map(known.get, pieces))
         missing = [i for i, ids in enumerate(found) if ids is None]
         for i, ids in zip(missing, self._encode([pieces[i] for i in missing]), strict=True):
             found[i] = ids
