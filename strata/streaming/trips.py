@@ -98,7 +98,9 @@ def stream_clean(spark: SparkSession, source: DataFrame, out_dir: str) -> DataFr
             _write_batch(C.drop_incomplete(new.select(*P.CLEANED_COLUMNS)), cleaned_path, batch_id)
             _write_batch(new.where("_kept IS NOT NULL").select(F.col("_kept").alias(P.ID)), replaced_path, batch_id)
             # Last, so that a batch which fails half-way is done again against the same keys.
-            _write_batch(new.select("pickup_date", *P.DEDUPE_KEY, P.ID), keys_path, batch_id, ["pickup_date"])
+            # The keys of a day meet first: else every task would write a file for each day.
+            keys = new.select("pickup_date", *P.DEDUPE_KEY, P.ID).hint("rebalance", "pickup_date")
+            _write_batch(keys, keys_path, batch_id, ["pickup_date"])
         finally:
             new.unpersist()
             firsts.unpersist()

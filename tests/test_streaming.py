@@ -110,3 +110,12 @@ def test_profile_of_deliveries_merges_without_reading_them_again(spark, batch):
         for q, value in ((0.5, row["median"]), (0.99, row.p99)):
             assert (some < value).sum() <= (q + 0.002) * len(some)
             assert (some <= value).sum() >= (q - 0.002) * len(some)
+
+
+def test_a_batch_writes_the_keys_of_a_day_to_one_file(spark, tmp_path):
+    source = tmp_path / "trips"
+    source.mkdir()
+    split_files(4, source)
+    S.stream_clean(spark, S.trip_source(spark, str(source)), str(tmp_path / "out"))
+    files = [len(list(day.rglob("*.parquet"))) for day in (tmp_path / "out/keys").glob("pickup_date=*")]
+    assert len(files) > 1 and set(files) == {1}
