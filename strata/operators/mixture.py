@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ ship_with_tasks(__name__)
 #: Added to each variance, so that no group shrinks to a point.
 LEAST_VARIANCE = 0.001
 _PORTION = 4096
+#: Rows of the sample in a task. A stored sample is one file, which one task would read alone.
+_SAMPLE_ROWS = 32_768
 
 
 @dataclass(frozen=True)
@@ -33,7 +36,7 @@ class Clusters:
 
     centers: np.ndarray
 
-    def weigh(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def weigh(self, x: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.eye(len(self.centers))[nearest(x, self.centers)[0]], np.full(len(x), -np.inf)
 
 
@@ -45,20 +48,26 @@ class Mixture:
     mean: np.ndarray
     covariance: np.ndarray
 
-    def weigh(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's probability of every group, and its log-likelihood."""
+    @cached_property
+    def factors(self) -> np.ndarray:
+        """What a row's ``_terms`` are multiplied with to give its log-likelihood in every group."""
         n = self.covariance.shape[1]
-        factor = np.linalg.cholesky(self.covariance)
-        white = (x[None, :, :n] - self.mean[:, None, :n]) @ np.linalg.inv(factor).transpose(0, 2, 1)
-        spread = np.log(np.diagonal(factor, axis1=1, axis2=2)).sum(1) + n / 2 * math.log(2 * math.pi)
-        flags, rate = x[:, n:], np.clip(self.mean[:, n:], 1e-300, 1)
-        other = np.clip(1 - self.mean[:, n:], 1e-300, 1)
-        log = np.log(np.maximum(self.share, 1e-300)) - spread - (white**2).sum(2).T / 2
-        log += flags @ np.log(rate).T + (1 - flags) @ np.log(other).T
-        top = log.max(1)
-        part = np.exp(log - top[:, None])
+        normal, precise = self.mean[:, :n], np.linalg.inv(self.covariance)
+        pull = (precise @ normal[:, :, None])[:, :, 0]
+        rate, other = (np.log(np.clip(r, 1e-300, 1)) for r in (self.mean[:, n:], 1 - self.mean[:, n:]))
+        alone = np.log(np.maximum(self.share, 1e-300)) + other.sum(1) - (
+            np.linalg.slogdet(self.covariance)[1] + n * math.log(2 * math.pi) + (pull * normal).sum(1)) / 2
+        return np.column_stack([alone, pull, rate - other, precise.reshape(len(alone), n * n) / -2]).T
+
+    def weigh(self, x: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's probability of every group, and its log-likelihood."""
+        part = terms @ self.factors
+        top = part.max(1)
+        part -= top[:, None]
+        np.exp(part, out=part)
         total = part.sum(1)
-        return part / total[:, None], top + np.log(total)
+        part /= total[:, None]
+        return part, top + np.log(total)
 
     def to_frame(self, spark: SparkSession, cols: Sequence[str]) -> DataFrame:
         """One row per group: segment, share, a mean per column, and the covariance row by row."""
@@ -84,6 +93,11 @@ def _rows(batch: pa.RecordBatch, cols: Sequence[str]) -> Iterator[np.ndarray]:
         yield x[i : i + _PORTION]
 
 
+def _terms(x: np.ndarray, n: int) -> np.ndarray:
+    """A one, the values, and the products of the first ``n`` of them, for each row."""
+    return np.column_stack([np.ones(len(x)), x, (x[:, :n, None] * x[:, None, :n]).reshape(len(x), n * n)])
+
+
 def _round(data: DataFrame, cols: Sequence[str], n: int, models: dict[int, Clusters | Mixture]) -> dict[int, tuple[Mixture, float]]:
     """For every model the next one, and the mean log-likelihood of the rows under the given one."""
     width = 2 + len(cols) + n * n  # rows, log-likelihood, sums, products of the normal columns
@@ -93,10 +107,9 @@ def _round(data: DataFrame, cols: Sequence[str], n: int, models: dict[int, Clust
         sums: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
             for x in _rows(batch, cols):
-                products = (x[:, :n, None] * x[:, None, :n]).reshape(len(x), n * n)
-                terms = np.column_stack([np.ones(len(x)), x, products])
+                terms = _terms(x, n)
                 for number, model in models.items():
-                    part, likelihood = model.weigh(x)
+                    part, likelihood = model.weigh(x, terms)
                     for group, total in enumerate(part.T @ terms):
                         first = likelihood.sum() if group == 0 else 0.0
                         found = np.concatenate([[total[0], first], total[1:]])
@@ -110,7 +123,7 @@ def _round(data: DataFrame, cols: Sequence[str], n: int, models: dict[int, Clust
     schema = f"model int, segment int, {', '.join(f'{c} double' for c in names)}"
     added = data.mapInArrow(run, schema).groupBy("model", "segment").agg(*[F.sum(c).alias(c) for c in names])
     totals: dict[int, list] = {}
-    for row in added.orderBy("model", "segment").collect():
+    for row in sorted(added.collect()):
         totals.setdefault(row.model, []).append(row[2:])
     return {number: _model(np.array(rows), len(cols), n) for number, rows in totals.items()}
 
@@ -156,6 +169,8 @@ def fit_mixture(df: DataFrame, sample: DataFrame, normal: Sequence[str], flags:
     cols, n = [*normal, *flags], len(normal)
     starts = [Clusters(c.centers) for c in kmeans_candidates(sample, cols, id_col, {k: restarts}, seed)]
 
+    spread = sample.repartition(max(1, math.ceil(sample.count() / _SAMPLE_ROWS)), id_col)
+
     def climbed(rows: DataFrame, starts: Sequence[Clusters | Mixture], least_gain: float) -> tuple[Mixture, float]:
         data = rows.select(*[F.col(c).cast("double").alias(c) for c in cols]).na.drop().persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -163,14 +178,16 @@ def fit_mixture(df: DataFrame, sample: DataFrame, normal: Sequence[str], flags:
         finally:
             data.unpersist()
 
-    return climbed(df, [climbed(sample, starts, 1e-3)[0]], 1e-4)
+    return climbed(df, [climbed(spread, starts, 1e-3)[0]], 1e-4)
 
 
 def most_probable(df: DataFrame, model: Mixture, cols: Sequence[str], id_col: str) -> DataFrame:
     """Each row's most probable segment and its probability; both null where a value is missing."""
+    n = model.covariance.shape[1]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            part = np.concatenate([np.zeros((0, len(model.share))), *(model.weigh(x)[0] for x in _rows(batch, cols))])
+            part = np.concatenate([np.zeros((0, len(model.share))), *(model.weigh(x, _terms(x, n))[0] for x in _rows(batch, cols))])
             missing = np.isnan(part).any(1)
             yield pa.RecordBatch.from_arrays([
                 batch.column(id_col), pa.array(part.argmax(1).astype(np.int32), mask=missing), pa.array(part.max(1), mask=missing),

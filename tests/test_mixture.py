@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators import mixture
 from strata.operators.mixture import LEAST_VARIANCE, Mixture, fit_mixture, most_probable
 
 COLS = ["a", "b", "flag"]
@@ -77,3 +78,16 @@ def test_missing_values_and_too_few_rows(spark, frame):
     same = frame.select("id", F.lit(1.0).alias("a"), F.lit(1.0).alias("b"), F.lit(0.0).alias("flag"))
     with pytest.raises(ValueError, match="distinct"):
         fit_mixture(same, same, COLS[:2], COLS[2:], "id", k=2, restarts=1)
+
+
+def test_a_sample_in_one_file_is_shared_out(frame, monkeypatch):
+    tasks, climb = [], mixture.climb
+
+    def watched(data, *args):
+        tasks.append(data.rdd.getNumPartitions())
+        return climb(data, *args)
+
+    monkeypatch.setattr(mixture, "climb", watched)
+    monkeypatch.setattr(mixture, "_SAMPLE_ROWS", 300, raising=False)
+    fit_mixture(frame, frame.coalesce(1), COLS[:2], COLS[2:], "id", k=2, restarts=2)
+    assert tasks == [4, 5]
